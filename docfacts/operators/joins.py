@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 # A key with more rows than this is spread over several tasks.
 ROWS_PER_TASK = 1_000_000
 
+# The most that a measured table of keys may weigh and still be sent to every executor.
+MAX_BROADCAST_BYTES = 256 * 2**20
+
 _MAX_SALTED_KEYS = 100_000
-_MAX_BROADCAST_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -18,14 +20,14 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(keys: DataFrame, max_bytes: int = _MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(keys: DataFrame) -> DataFrame:
     """Measure a table of keys and mark it for broadcast if it fits; otherwise leave it to shuffle.
 
     The extra pass pays where it spares the other side of the join a shuffle of whole documents.
     """
     width = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
     size = keys.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(keys) if size <= max_bytes else keys
+    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
 
 
 def lookup_join(
