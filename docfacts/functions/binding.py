@@ -1,8 +1,10 @@
-"""Bind values in expressions, so that each is computed or transferred only once."""
+"""Bind values in expressions, so that each is built, sent or computed only once."""
 
 import json
 from collections.abc import Callable
+from functools import lru_cache, wraps
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,11 +19,20 @@ def literal(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def built_once(build: Callable) -> Callable:
+    """Remember the expressions that a function builds from hashable arguments.
+
+    A large expression takes thousands of calls into the JVM, which a stream would otherwise repeat
+    for every micro-batch.
+    """
+    remembered = lru_cache(maxsize=32)(lambda context, *arguments: build(*arguments))
+    return wraps(build)(lambda *arguments: remembered(SparkContext.getOrCreate(), *arguments))
+
+
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Like ``withColumn``, but later filters on the column cannot compute it a second time.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it. The
     output of a generator stops that, while filters on other columns still reach the scan.
     """
-    others = [column for column in rows.columns if column != name]
-    return rows.select(*others, F.explode(F.array(value)).alias(name))
+    return rows.withColumn(name, F.explode(F.array(value)))

@@ -18,30 +18,35 @@ from pyspark.sql.types import (
 )
 
 from docfacts.functions import dates
-from docfacts.functions.binding import let, with_computed
+from docfacts.functions.binding import built_once, let, with_computed
 
 # Variant types whose text stands in for a string. Integers beyond 64 bits arrive as decimals.
 _TEXT_LIKE = ["STRING", "BOOLEAN", "BIGINT"]
 _LONG_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add the text's value as a variant: null unless the text is exactly one valid JSON value.
+def with_parsed_json(rows: DataFrame, name: str, source: str) -> DataFrame:
+    """Add the variant that the column ``source`` spells: null unless that is exactly one JSON value.
 
     Of a repeated key the last value counts. Spark offers that only as a session setting, which is
     switched on here; without it, such an object would be rejected.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return with_computed(rows, name, _parsed(source))
+
+
+@built_once
+def _parsed(source: str) -> Column:
     # The parser stops after the first value and ignores the rest. Wrapped as [text, seal], it only
     # reaches the seal as the second item if the text held one value and nothing else.
-    seal = F.xxhash64(text).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    seal = F.xxhash64(source).cast("string")
+    wrapped = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
 
     def unwrap(pair: Column) -> Column:
         sealed = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == seal)
         return F.when(sealed, F.get(pair, 0))
 
-    return with_computed(rows, name, let(array_items(wrapped), unwrap))
+    return let(array_items(wrapped), unwrap)
 
 
 def array_items(value: Column) -> Column:

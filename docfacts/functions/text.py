@@ -1,19 +1,17 @@
 """Words, tokens, sentences, pages and chunks of a text.
 
-In these patterns ``\\s`` is ASCII white space only: U+0009 to U+000D and the space.
+White space means ASCII white space: U+0009 to U+000D and the space.
 """
 
-import re
-from collections.abc import Iterable
+import operator
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from docfacts.functions.binding import let
 
-# A line end, or a space or tab that follows closing punctuation. The character class comes first
-# so that the look-behind is tried at white space only.
-_SENTENCE_BREAK = r"[\r\n \t](?<=[\r\n]|[.!?][ \t])"
+_SENTENCE = r"(?=[^ \t\r\n])(?:[^.!?\r\n]+|[.!?](?![ \t]))*+[.!?]?"
 
 
 def null_if_empty(text: Column) -> Column:
@@ -26,6 +24,21 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(r"\S+"), 0)
 
 
+def single_spaced(text: Column, more_spaces: str = "") -> Column:
+    """The text with one space between its words and none around them.
+
+    The characters of ``more_spaces`` count as white space too.
+    """
+    unusual = "\t\n\v\f\r" + more_spaces
+
+    def tidy(value: Column) -> Column:
+        # Most texts need no change, and these searches cost far less than the regular expression.
+        untidy = reduce(operator.or_, (value.contains(gap) for gap in ["  ", *unusual]))
+        return F.when(untidy, F.regexp_replace(value, f"[ {unusual}]+", " ")).otherwise(value)
+
+    return F.trim(let(text, tidy))
+
+
 def tokens(text: Column) -> Column:
     """The runs of letters and decimal digits, in any script, of the lower-cased text."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{Nd}]+"), 0)
@@ -44,21 +57,13 @@ def tokens_and_bigrams(text: Column) -> Column:
 
 def normalized(text: Column) -> Column:
     """The text in lower case, with single spaces between its words and none around them."""
-    return F.trim(F.regexp_replace(F.lower(text), r"\s(?:\s+|(?<! ))", " "))
+    return single_spaced(F.lower(text))
 
 
 def sentences(text: Column) -> Column:
-    """Cut at line ends and after ``.``, ``!`` or ``?`` before a space or tab; trim the pieces."""
-    pieces = F.split(text, _SENTENCE_BREAK)
-    return F.transform(pieces, lambda piece: F.btrim(piece, F.lit(" \t")))
-
-
-def contains_any(text: Column, terms: Iterable[str]) -> Column:
-    """Whether a term occurs literally, ASCII case aside, and touches no ASCII letter or digit."""
-    literals = sorted({re.escape(term) for term in terms if term})
-    if not literals:
-        return F.lit(False)
-    return text.rlike(f"(?<![A-Za-z0-9])(?i:{'|'.join(literals)})(?![A-Za-z0-9])")
+    """The trimmed pieces between line ends, also cut after ``.!?`` before a space or tab."""
+    pieces = F.regexp_extract_all(text, F.lit(_SENTENCE), 0)
+    return F.transform(pieces, lambda piece: F.rtrim(piece, F.lit(" \t")))
 
 
 def form_feed_pages(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Group embeddings by direction with k-means."""
 
 from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import Normalizer
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,27 +10,30 @@ from pyspark.sql import functions as F
 from docfacts.functions import vectors
 from docfacts.functions.binding import literal
 from docfacts.operators.search import with_usable_embedding
+from docfacts.sources.scratch import checkpoint
 
 _SEED = 7
 
 
-def with_directions(rows: DataFrame) -> DataFrame:
-    """Add the ``embedding`` scaled to length 1: as the array ``direction`` and as ``features``."""
-    directed = rows.withColumn("direction", vectors.unit(F.col("embedding")))
-    return directed.withColumn("features", array_to_vector(F.col("direction")))
+def directions(passages: DataFrame) -> DataFrame:
+    """``(passage_id, features)``: each embedding scaled to length 1, as a Spark ML vector."""
+    raw = passages.select("passage_id", array_to_vector(F.col("embedding")).alias("raw"))
+    return Normalizer(inputCol="raw", outputCol="features").transform(raw).drop("raw")
 
 
-def fit_k_means(rows: DataFrame, k: int, iterations: int) -> KMeansModel:
+def fit_k_means(rows: DataFrame, k: int, iterations: int, start: str = "k-means||") -> KMeansModel:
     """Cluster the ``features`` of at least one row. Few distinct rows give fewer than ``k`` centres."""
-    estimator = KMeans(k=k, maxIter=iterations, tol=1e-3, seed=_SEED, predictionCol="cluster_id")
+    estimator = KMeans(
+        k=k, maxIter=iterations, tol=1e-2, initMode=start, seed=_SEED, predictionCol="cluster_id"
+    )
     return estimator.fit(rows.select("features"))
 
 
 def cluster_passages(
     passages: DataFrame, k: int = 20, iterations: int = 30, dimensions: int = vectors.DIMENSIONS
 ) -> DataFrame:
-    """Give each passage a ``cluster_id``, and the ``distance`` of its direction from the cluster's mean."""
-    points = with_directions(with_usable_embedding(passages, dimensions))
+    """Give each passage a ``cluster_id``, and the ``distance`` of its direction from that cluster's mean."""
+    points = checkpoint(directions(with_usable_embedding(passages, dimensions)))
     if points.isEmpty():
         return points.select("passage_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     assigned = fit_k_means(points, k, iterations).transform(points)
@@ -37,6 +41,5 @@ def cluster_passages(
     means = dict(assigned.groupBy("cluster_id").agg(Summarizer.mean(F.col("features"))).collect())
     by_id = [means[i].tolist() if i in means else None for i in range(k)]
     mean = F.get(literal(by_id, "array<array<double>>"), F.col("cluster_id"))
-    return assigned.select(
-        "passage_id", "cluster_id", vectors.distance(F.col("direction"), mean).alias("distance")
-    )
+    distance = vectors.distance(vector_to_array(F.col("features")), mean)
+    return assigned.select("passage_id", "cluster_id", distance.alias("distance"))

@@ -1,8 +1,11 @@
 """Hold the answers of classifiers and extractors against the documents themselves."""
 
-from pyspark.sql import DataFrame
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from docfacts.functions.binding import let
 from docfacts.operators.answers import class_page_numbers, latest_classifications
 from docfacts.operators.joins import lookup_join
 from docfacts.operators.lexicons import Rules
@@ -17,41 +20,48 @@ def check_citations(records: DataFrame, documents: DataFrame) -> DataFrame:
     Records meet their document as whole rows, so no row is made per mention and page. The other
     pages are searched only for a mention that the cited page does not confirm.
     """
-    description, cited = F.col("mention.risk_description"), F.col("cited_page")
     claims = records.select("parse_id", "file_url", "ai_risk_mentions")
-    mentions = (
+    checks = F.transform(mention_list(), lambda mention: _checked(mention, F.col("pages")))
+    return (
         lookup_join(claims, documents.select("file_url", "pages"), ["file_url"])
-        .select("*", F.posexplode(mention_list()).alias("mention_index", "mention"))
-        .withColumn(
-            "cited_page", F.regexp_extract("mention.citation", _CITED_PAGE, 1).try_cast("int")
-        )
-    )
-    confirmed = F.exists(
-        "pages",
-        lambda page: page["page_number"].eqNullSafe(cited) & page["page_text"].contains(description),
-    )
-    holding = F.filter("pages", lambda page: page["page_text"].contains(description))
-    page = F.when(confirmed, cited).otherwise(F.get(holding, 0)["page_number"])
-    found = F.col("found_page")
-    verdict = (
-        F.when(F.coalesce(description, F.lit("")) == "", "no_description")
-        .when(F.coalesce(F.array_size("pages"), F.lit(0)) == 0, "no_source")
-        .when(found == cited, "confirmed")
-        .when(found.isNotNull(), "elsewhere")
-        .otherwise("not_quoted")
-    )
-    return mentions.withColumn("found_page", F.when(description != "", page)).select(
-        "parse_id", "mention_index", "file_url", cited, verdict.alias("verdict"), found
+        .select("parse_id", "file_url", F.posexplode(checks).alias("mention_index", "check"))
+        .select("parse_id", "mention_index", "file_url", "check.*")
     )
 
 
+def _checked(mention: Column, pages: Column) -> Column:
+    """``(cited_page, verdict, found_page)`` for one mention."""
+    description = mention["risk_description"]
+
+    def holds(page: Column) -> Column:
+        return page["page_text"].contains(description)
+
+    def locate(cited: Column) -> Column:
+        confirmed = F.exists(pages, lambda page: page["page_number"].eqNullSafe(cited) & holds(page))
+        first = F.get(F.filter(pages, holds), 0)["page_number"]
+        return F.when(description != "", F.when(confirmed, cited).otherwise(first))
+
+    def judge(cited: Column, found: Column) -> Column:
+        verdict = (
+            F.when(description.isNull() | (description == ""), "no_description")
+            .when(pages.isNull() | (F.size(pages) == 0), "no_source")
+            .when(found == cited, "confirmed")
+            .when(found.isNotNull(), "elsewhere")
+            .otherwise("not_quoted")
+        )
+        return F.struct(cited.alias("cited_page"), verdict.alias("verdict"), found.alias("found_page"))
+
+    number = F.get(F.regexp_extract_all(mention["citation"], F.lit(_CITED_PAGE), 1), 0)
+    return let(number.try_cast("int"), lambda cited: let(locate(cited), partial(judge, cited)))
+
+
 def classifier_agreement(pages: DataFrame, classifications: DataFrame, rules: Rules) -> DataFrame:
     """Per class, a confusion matrix of the word lists against the service's latest answers."""
-    text, names = F.col("page_text"), [each.name for each in rules.classes]
+    names = [each.name for each in rules.classes]
     # Both sides are reduced to one entry per class before they meet; page text is not shuffled.
-    by_rules = F.array(*(rules.satisfies(text, each) for each in rules.classes))
+    by_rules = rules.memberships(F.col("page_text"))
     by_service = F.array(*map(class_page_numbers, names))
-    judged = pages.select("file_url", "page_number", by_rules.cast("array<boolean>").alias("rules"))
+    judged = pages.select("file_url", "page_number", by_rules.alias("rules"))
     listed = latest_classifications(classifications).select(
         "file_url", by_service.cast("array<array<int>>").alias("listed")
     )

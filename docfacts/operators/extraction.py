@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docfacts.functions.binding import with_computed
+from docfacts.functions.binding import built_once, with_computed
 from docfacts.functions.text import null_if_empty, sentences
 from docfacts.operators.lexicons import Rules
 from docfacts.operators.pages import select_pages
@@ -15,6 +15,9 @@ from docfacts.schemas import FILING, HEADER_FIELDS, RISK_PAGE_CLASS
 
 EXTRACTOR_FAILED = "extractor_failed"
 
+# The word lists that the sentences of a risk page are searched for.
+_SENTENCE_LEXICONS = ("ai", "risk", "category", "severity", "strategy", "investment")
+
 # A whole line like "Acme Inc. (ACM); Form 10-Q; Filed 2025-05-02; FY2025 Q1", with one group for
 # each header field.
 HEADER_LINE = (
@@ -36,26 +39,10 @@ def extract_filings(
     ``file_url``, the fields of ``FILING``, and the failures that came in.
     """
     read = _with_header(documents, rules, context_pages)
-    read = with_computed(read, "statements", _ai_statements(F.col("risk_pages"), rules))
-    read = with_computed(read, "ai_risk_mentions", _mentions(F.col("statements"), rules))
-
-    def speaks_of(lexicon: str) -> Column:
-        return F.exists("statements", lambda each: rules.has_term(each["sentence"], lexicon))
-
-    def names_category(category: str) -> Column:
-        return F.exists("ai_risk_mentions", lambda each: each["risk_category"].eqNullSafe(category))
-
-    count = F.size("ai_risk_mentions")
-    fields = {
-        **_header_fields(),
-        "ai_risk_mentioned": count > 0,
-        "num_ai_risk_mentions": count,
-        "ai_strategy_mentioned": speaks_of("strategy"),
-        "ai_investment_mentioned": speaks_of("investment"),
-        "ai_competition_mentioned": names_category("Competitive"),
-        "regulatory_ai_risk": names_category("Regulatory"),
-    }
-    return read.withColumns(fields).select("file_url", *FILING.names, "reason", "detail")
+    read = with_computed(read, "statements", _ai_statements(rules))
+    read = with_computed(read, "ai_risk_mentions", _mentions(rules))
+    records = read.withColumns(_header_fields() | _tallies(rules))
+    return records.select("file_url", *FILING.names, "reason", "detail")
 
 
 def extract_headers(documents: DataFrame, rules: Rules, context_pages: Sequence[int]) -> DataFrame:
@@ -75,10 +62,19 @@ def extract_headers(documents: DataFrame, rules: Rules, context_pages: Sequence[
 
 def _with_header(documents: DataFrame, rules: Rules, context_pages: Sequence[int]) -> DataFrame:
     """Add ``risk_pages`` and ``header``; drop the readable documents without a risk page."""
-    risk_pages = F.filter("pages", lambda page: rules.in_classes(page["page_text"], RISK_PAGE_CLASS))
-    read = with_computed(documents, "risk_pages", risk_pages)
+    read = with_computed(documents, "risk_pages", _risk_pages(rules))
     read = read.where(F.col("reason").isNotNull() | (F.size("risk_pages") > 0))
+    return with_computed(read, "header", _first_header(tuple(context_pages)))
+
+
+@built_once
+def _risk_pages(rules: Rules) -> Column:
+    return F.filter("pages", lambda page: rules.in_classes(page["page_text"], RISK_PAGE_CLASS))
+
 
+@built_once
+def _first_header(context_pages: tuple[int, ...]) -> Column:
+    """``(page_number, line)`` of the first header line on the context pages and ``risk_pages``."""
     searched = F.col("risk_pages")
     if context_pages:
         context = F.filter("pages", lambda page: page["page_number"].isin(*context_pages))
@@ -90,9 +86,10 @@ def _with_header(documents: DataFrame, rules: Rules, context_pages: Sequence[int
             F.regexp_extract(page["page_text"], HEADER_LINE, 0).alias("line"),
         ),
     )
-    return with_computed(read, "header", F.array_min(F.filter(lines, lambda at: at["line"] != "")))
+    return F.array_min(F.filter(lines, lambda header: header["line"] != ""))
 
 
+@built_once
 def _header_fields() -> dict[str, Column]:
     return {
         name: null_if_empty(F.regexp_extract("header.line", HEADER_LINE, group))
@@ -100,31 +97,59 @@ def _header_fields() -> dict[str, Column]:
     }
 
 
-def _ai_statements(pages: Column, rules: Rules) -> Column:
-    """The sentences with an ``ai`` term, in reading order, as ``(page_number, sentence)``."""
+@built_once
+def _ai_statements(rules: Rules) -> Column:
+    """The sentences of ``risk_pages`` with an ``ai`` term, as ``(page_number, sentence, found)``."""
 
     def on_page(page: Column) -> Column:
-        about_ai = F.filter(sentences(page["page_text"]), lambda text: rules.has_term(text, "ai"))
         return F.transform(
-            about_ai,
-            lambda text: F.struct(page["page_number"].alias("page_number"), text.alias("sentence")),
+            sentences(page["page_text"]),
+            lambda text: F.struct(
+                page["page_number"].alias("page_number"),
+                text.alias("sentence"),
+                rules.scan(text, _SENTENCE_LEXICONS).alias("found"),
+            ),
         )
 
-    return F.flatten(F.transform(pages, on_page))
+    scanned = F.flatten(F.transform("risk_pages", on_page))
+    return F.filter(scanned, lambda each: rules.has_term(each["found"], "ai"))
 
 
-def _mentions(statements: Column, rules: Rules) -> Column:
+@built_once
+def _mentions(rules: Rules) -> Column:
+    """The ``statements`` with a ``risk`` term, as mentions."""
     return F.transform(
-        F.filter(statements, lambda each: rules.has_term(each["sentence"], "risk")),
+        F.filter("statements", lambda each: rules.has_term(each["found"], "risk")),
         lambda each: F.struct(
-            rules.label(each["sentence"], "category").alias("risk_category"),
+            rules.label(each["found"], "category").alias("risk_category"),
             each["sentence"].alias("risk_description"),
-            rules.label(each["sentence"], "severity").alias("severity_indicator"),
+            rules.label(each["found"], "severity").alias("severity_indicator"),
             F.concat(F.lit("p. "), each["page_number"].cast("string")).alias("citation"),
         ),
     )
 
 
+@built_once
+def _tallies(rules: Rules) -> dict[str, Column]:
+    """The count and the flags that follow from ``statements`` and ``ai_risk_mentions``."""
+
+    def speaks_of(lexicon: str) -> Column:
+        return F.exists("statements", lambda each: rules.has_term(each["found"], lexicon))
+
+    def names_category(category: str) -> Column:
+        return F.exists("ai_risk_mentions", lambda each: each["risk_category"].eqNullSafe(category))
+
+    count = F.size("ai_risk_mentions")
+    return {
+        "ai_risk_mentioned": count > 0,
+        "num_ai_risk_mentions": count,
+        "ai_strategy_mentioned": speaks_of("strategy"),
+        "ai_investment_mentioned": speaks_of("investment"),
+        "ai_competition_mentioned": names_category("Competitive"),
+        "regulatory_ai_risk": names_category("Regulatory"),
+    }
+
+
 def extract_custom(
     documents: DataFrame,
     rules: Rules,

@@ -1,7 +1,7 @@
 """The caller's page classes and word lists, compiled into Spark expressions."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Collection, Iterable
 from dataclasses import dataclass
 from functools import reduce
 from itertools import groupby
@@ -9,7 +9,8 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from docfacts.functions.text import contains_any
+from docfacts.functions.binding import let, literal
+from docfacts.functions.terms import evidence_for, find_terms
 
 # Rules are configuration and become part of the query plan, which limits how many there can be.
 _MAX_RULE_ROWS = 20_000
@@ -21,7 +22,7 @@ class PageClass:
 
     name: str
     description: str
-    lexicons: Sequence[str | None] = ()
+    lexicons: tuple[str | None, ...] = ()
 
 
 @dataclass(frozen=True)
@@ -37,42 +38,61 @@ class Term:
 class Rules:
     """Page classes, and terms in order of precedence."""
 
-    classes: Sequence[PageClass]
-    terms: Sequence[Term]
+    classes: tuple[PageClass, ...]
+    terms: tuple[Term, ...]
 
     @classmethod
     def from_tables(cls, class_specs: DataFrame, terms: DataFrame) -> "Rules":
         """Read classes, and terms ``(term_id, lexicon, term, label)``; lower ids take precedence."""
         rows = sorted(_configuration(terms), key=lambda row: row.term_id)
-        return cls(read_page_classes(class_specs), [Term(r.lexicon, r.term, r.label) for r in rows])
+        ordered = tuple(Term(row.lexicon, row.term, row.label) for row in rows)
+        return cls(read_page_classes(class_specs), ordered)
 
-    def has_term(self, text: Column, lexicon: str | None) -> Column:
-        """Whether the text contains a term of the lexicon."""
-        return contains_any(text, (term.text for term in self.terms if term.lexicon == lexicon))
+    def scan(self, text: Column, lexicons: Collection[str | None]) -> Column:
+        """The terms of these lexicons that the text contains. The methods below take it as ``found``."""
+        return find_terms(text, (term.text for term in self.terms if term.lexicon in lexicons))
 
-    def label(self, text: Column, lexicon: str) -> Column:
-        """The label of the lexicon's foremost term that the text contains; null without one."""
+    def has_term(self, found: Column, lexicon: str | None) -> Column:
+        """Whether a term of the lexicon was found."""
+        return self._shows(found, (term for term in self.terms if term.lexicon == lexicon))
+
+    def label(self, found: Column, lexicon: str) -> Column:
+        """The label of the lexicon's foremost term that was found; null without one."""
         terms = (term for term in self.terms if term.lexicon == lexicon)
         choice = F.when(F.lit(False), F.lit(None).cast("string"))
         for label, run in groupby(terms, key=lambda term: term.label):
-            choice = choice.when(contains_any(text, (term.text for term in run)), label)
+            choice = choice.when(self._shows(found, run), label)
         return choice
 
-    def satisfies(self, text: Column, page_class: PageClass) -> Column:
-        """Whether the text has a term of each of the class's lexicons. Without lexicons, never."""
-        tests = [self.has_term(text, lexicon) for lexicon in page_class.lexicons]
-        return reduce(operator.and_, tests) if tests else F.lit(False)
+    def memberships(self, text: Column, names: Collection[str] | None = None) -> Column:
+        """For each class, or each named one, whether the text has a term of all its lexicons.
+
+        A class without lexicons is never satisfied. The text is scanned once for all classes.
+        """
+        classes = [each for each in self.classes if names is None or each.name in names]
+
+        def satisfied(found: Column, page_class: PageClass) -> Column:
+            tests = [self.has_term(found, lexicon) for lexicon in page_class.lexicons]
+            return reduce(operator.and_, tests) if tests else F.lit(False)
+
+        return let(
+            self.scan(text, {lexicon for each in classes for lexicon in each.lexicons}),
+            lambda found: F.array(*(satisfied(found, each) for each in classes)),
+        ).cast("array<boolean>")
 
     def in_classes(self, text: Column, *names: str) -> Column:
-        """Whether the text satisfies any of the classes with these names."""
-        tests = (self.satisfies(text, known) for known in self.classes if known.name in names)
-        return reduce(operator.or_, tests, F.lit(False))
+        """Whether the text belongs to any of the classes with these names."""
+        return F.array_contains(self.memberships(text, names), True)
+
+    def _shows(self, found: Column, wanted: Iterable[Term]) -> Column:
+        evidence = evidence_for((term.text for term in wanted), (term.text for term in self.terms))
+        return F.arrays_overlap(found, literal(evidence, "array<string>"))
 
 
-def read_page_classes(class_specs: DataFrame) -> list[PageClass]:
+def read_page_classes(class_specs: DataFrame) -> tuple[PageClass, ...]:
     """The rows ``(page_class, description, lexicons)`` as page classes, by name."""
     rows = sorted(_configuration(class_specs), key=lambda row: row.page_class)
-    return [PageClass(row.page_class, row.description, tuple(row.lexicons)) for row in rows]
+    return tuple(PageClass(row.page_class, row.description, tuple(row.lexicons)) for row in rows)
 
 
 def _configuration(table: DataFrame) -> list[Row]:
@@ -84,9 +104,10 @@ def _configuration(table: DataFrame) -> list[Row]:
 
 def classify_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     """One row ``(file_url, page_number, page_class)`` per page and class that it satisfies."""
-    text = F.col("page_text")
-    names = F.array(*(F.when(rules.satisfies(text, each), each.name) for each in rules.classes))
-    labelled = pages.select(
-        "file_url", "page_number", F.explode(names.cast("array<string>")).alias("page_class")
+    names = literal([each.name for each in rules.classes], "array<string>")
+    verdicts = F.posexplode(rules.memberships(F.col("page_text"))).alias("position", "is_member")
+    return (
+        pages.select("file_url", "page_number", verdicts)
+        .where("is_member")
+        .select("file_url", "page_number", F.get(names, F.col("position")).alias("page_class"))
     )
-    return labelled.where(F.col("page_class").isNotNull())

@@ -42,26 +42,24 @@ def apply_model(
 ) -> DataFrame:
     """Add the columns ``output`` and ``error``. A null input skips the model and gives two nulls.
 
-    If a batch raises, or returns something that is not of ``output_type``, its inputs are tried one
-    by one, and those that still fail get an ``error``. A model that cannot be loaded fails the job.
+    If a batch raises, its inputs are tried one by one. Those that still raise, or whose output is
+    not of ``output_type``, get an ``error``. A model that cannot be loaded fails the job.
     """
     if isinstance(output_type, str):
         output_type = DataType.fromDDL(output_type)
-    arrow_type = to_arrow_type(output_type)
+    result_type = StructType().add("output", output_type).add("error", "string")
+    arrow_type = to_arrow_type(result_type)
     load, batch_size = model.load, model.batch_size
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predictor = cache(lambda: load(_task_device()))
         for column in columns:
-            present = column.is_valid().to_numpy(zero_copy_only=False)
-            inputs = column.drop_null()
-            results = [_results(pa.array([], arrow_type))]
+            inputs, results = column.drop_null().to_pylist(), []
             for start in range(0, len(inputs), batch_size):
-                batch = inputs.slice(start, batch_size).to_pylist()
-                results += _predict(predictor(), batch, arrow_type)
-            yield pa.concat_arrays(results).take(pa.array(present.cumsum() - 1, mask=~present))
+                results += _predict(predictor(), inputs[start : start + batch_size])
+            present = column.is_valid().to_numpy(zero_copy_only=False)
+            yield _to_arrow(results, arrow_type).take(pa.array(present.cumsum() - 1, mask=~present))
 
-    result_type = StructType().add("output", output_type).add("error", "string")
     # Marked so that the optimiser never evaluates it twice for one row.
     call = F.arrow_udf(run, result_type).asNondeterministic()
     return rows.withColumn("_result", call(model_input)).select(*rows.columns, "_result.*")
@@ -72,22 +70,29 @@ def _task_device() -> str:
     return f"cuda:{gpus.addresses[0]}" if gpus else "cpu"
 
 
-def _results(outputs: pa.Array, error: str | None = None) -> pa.StructArray:
-    errors = pa.repeat(pa.scalar(error, pa.string()), len(outputs))
-    return pa.StructArray.from_arrays([outputs, errors], ["output", "error"])
+def _failure(error: Exception) -> tuple[None, str]:
+    return None, f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+
+
+def _predict(predictor: Predictor, batch: list) -> list[tuple]:
+    """One ``(output, error)`` per input."""
+    try:
+        return [(output, None) for _, output in zip(batch, predictor(batch), strict=True)]
+    except Exception as error:
+        if len(batch) == 1:
+            return [_failure(error)]
+        return [_predict(predictor, [item])[0] for item in batch]
 
 
-def _predict(predictor: Predictor, batch: list, arrow_type: pa.DataType) -> list[pa.StructArray]:
+def _to_arrow(results: list[tuple], arrow_type: pa.DataType) -> pa.Array:
+    """Convert the results together; if that fails, halve them until the unfit ones stand alone."""
     try:
-        outputs = pa.array(list(predictor(batch)), arrow_type)
-        if len(outputs) != len(batch):
-            raise ValueError(f"{len(outputs)} outputs for {len(batch)} inputs")
-        return [_results(outputs)]
+        return pa.array(results, arrow_type)
     except Exception as error:
-        if len(batch) > 1:
-            return [_predict(predictor, [item], arrow_type)[0] for item in batch]
-        message = f"{type(error).__name__}: {error}".encode(errors="replace").decode()
-        return [_results(pa.nulls(1, arrow_type), message)]
+        if len(results) == 1:
+            return pa.array([_failure(error)], arrow_type)
+        halves = results[: len(results) // 2], results[len(results) // 2 :]
+        return pa.concat_arrays([_to_arrow(half, arrow_type) for half in halves])
 
 
 def map_documents(

@@ -80,9 +80,8 @@ def ask_model(
     )
     prompt = F.concat(F.lit(preamble), "text", F.lit(DOCUMENT_END))
     replies = apply_model(parts, prompt, model, "string")
-    replies = json_values.with_parsed_json(
-        replies, "payload", F.regexp_replace("output", _CODE_FENCE, "$1")
-    )
+    replies = replies.withColumn("unfenced", F.regexp_replace("output", _CODE_FENCE, "$1"))
+    replies = json_values.with_parsed_json(replies, "payload", "unfenced")
     record = payload_record(F.col("payload"))
     failure = F.when(F.col("error").isNotNull(), _failure(MODEL_FAILED, "error")).when(
         json_values.object_fields(record).isNull(), _failure(UNPARSEABLE, "output")

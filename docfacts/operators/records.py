@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from docfacts.functions import json_values, urls
-from docfacts.functions.binding import with_computed
+from docfacts.functions.binding import built_once, with_computed
 from docfacts.schemas import FILING, FILING_CONTEXT, MENTION, MENTION_ROW, required_fields
 
 NO_RESULT = "no_result"
@@ -27,12 +27,12 @@ def read_payloads(results: DataFrame) -> DataFrame:
 
     Where that fails, ``reason`` is ``no_result`` or ``unparseable`` and ``detail`` is the raw text.
     """
-    raw = F.get("structured_data", 0)
+    raw = results.withColumn("detail", F.get("structured_data", 0))
     invalid = F.col("payload").isNull()
-    return json_values.with_parsed_json(results, "payload", raw).withColumns(
+    return json_values.with_parsed_json(raw, "payload", "detail").withColumns(
         {
             "reason": F.when(~has_payload(), NO_RESULT).when(invalid, UNPARSEABLE),
-            "detail": F.when(invalid, raw),
+            "detail": F.when(invalid, F.col("detail")),
         }
     )
 
@@ -72,10 +72,14 @@ def parse_records(results: DataFrame, schema: StructType = FILING) -> DataFrame:
 
     Missing and unfit values are null; no defaults apply.
     """
-    parsed = read_payloads(results)
-    record = json_values.typed(payload_record(F.col("payload")), schema)
+    parsed = with_computed(read_payloads(results), "record", _typed_record(schema))
     kept = [name for name in results.columns if name != "structured_data"]
-    return with_computed(parsed, "record", record).select(*kept, "record.*", "reason", "detail")
+    return parsed.select(*kept, "record.*", "reason", "detail")
+
+
+@built_once
+def _typed_record(schema: StructType) -> Column:
+    return json_values.typed(payload_record(F.col("payload")), schema)
 
 
 def result_outcomes(results: DataFrame) -> DataFrame:
@@ -121,7 +125,7 @@ def reread_records(filings: DataFrame) -> DataFrame:
 
 def salvage_records(filings: DataFrame) -> DataFrame:
     """Filing rows of unknown origin as records: JSON that is no valid list gives no mentions."""
-    parsed = json_values.with_parsed_json(filings, "ai_risk_mentions", F.col("ai_risk_mentions"))
+    parsed = json_values.with_parsed_json(filings, "ai_risk_mentions", "ai_risk_mentions")
     return parsed.withColumn(
         "ai_risk_mentions", json_values.typed(F.col("ai_risk_mentions"), _MENTION_LIST)
     )
@@ -129,7 +133,7 @@ def salvage_records(filings: DataFrame) -> DataFrame:
 
 def with_listed_mentions(filings: DataFrame) -> DataFrame:
     """Add ``listed_mentions``, the length of a filing row's JSON list; null if it is no valid list."""
-    parsed = json_values.with_parsed_json(filings, "_list", F.col("ai_risk_mentions"))
+    parsed = json_values.with_parsed_json(filings, "_list", "ai_risk_mentions")
     length = F.array_size(json_values.array_items(F.col("_list")))
     return parsed.select(*filings.columns, length.alias("listed_mentions"))
 

@@ -134,7 +134,6 @@ def _first_k(hits: pa.Table, k: int, one_per_page: bool) -> pa.Table:
     return hits.take(ranked.groupby("question_id").head(k).index.to_numpy())
 
 
-def unit_rows(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
-    """Equally long, non-zero vectors as the rows of a matrix, each scaled to length 1."""
-    matrix = pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+def as_matrix(vectors: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    """Equally long vectors as the rows of a matrix of doubles."""
+    return pc.list_flatten(vectors).to_numpy().astype(np.float64).reshape(len(vectors), -1)

@@ -10,7 +10,7 @@ from docfacts.functions import vectors
 from docfacts.functions.binding import with_computed
 from docfacts.functions.text import tokens
 from docfacts.operators.joins import lookup_join
-from docfacts.operators.scoring import best_passages, unit_rows
+from docfacts.operators.scoring import as_matrix, best_passages
 from docfacts.sources.scratch import checkpoint
 
 # Hits are ranked by their scores at this many decimal places.
@@ -40,7 +40,11 @@ def vector_search(
 
 
 def _cosines(questions: pa.Table, passages: pa.Table) -> np.ndarray:
-    return unit_rows(questions["embedding"]) @ unit_rows(passages["embedding"]).T
+    def unit_rows(rows: pa.Table) -> np.ndarray:
+        matrix = as_matrix(rows["embedding"])
+        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+
+    return unit_rows(questions) @ unit_rows(passages).T
 
 
 def filtered_search(

@@ -17,8 +17,8 @@ def _with_features(rows: DataFrame, text: str, n_features: int) -> DataFrame:
 def train_classifier(
     examples: DataFrame,
     n_classes: int,
-    n_features: int = 2**16,
-    iterations: int = 30,
+    n_features: int = 2**15,
+    iterations: int = 12,
     penalty: float = 1e-3,
 ) -> LogisticRegressionModel:
     """Fit a model to rows ``(text, label)``, with labels from 0 to ``n_classes - 1``."""

@@ -5,10 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.operators.records import mention_rows, salvage_records
+from docfacts.operators.joins import broadcast_if_small
+from docfacts.operators.records import mention_rows, salvage_records, with_listed_mentions
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.parallel import concurrently
-from docfacts.schemas import FILING_CONTEXT
+from docfacts.sources.scratch import staged
 from docfacts.sources.tables import Load, Table
 
 
@@ -19,11 +20,20 @@ def backfill_mentions(database: FilingsDatabase) -> Load:
     """
     database.finish_interrupted()
     key = ["file_url", "mention_index"]
-    # Copies of a filing row are merged before their lists are parsed and expanded.
-    filings = database.filings.read().select(*FILING_CONTEXT, "file_url", "ai_risk_mentions")
-    listed = mention_rows(salvage_records(filings.dropna(subset="ai_risk_mentions").distinct()))
+    filings = database.filings.read()
+    # The gaps are found from positions alone, so only the lists of files with gaps are expanded.
+    expected = (
+        with_listed_mentions(filings)
+        .where(F.col("listed_mentions") > 0)
+        .groupBy("file_url")
+        .agg((F.max("listed_mentions") - 1).alias("last"))
+        .select("file_url", F.explode(F.sequence(F.lit(0), "last")).alias("mention_index"))
+    )
     present = database.mentions.read().select(*key).distinct()
-    return database.mentions.append(listed.join(present, key, "left_anti").distinct())
+    with staged(expected.join(present, key, "left_anti")) as gaps:
+        affected = broadcast_if_small(gaps.select("file_url").distinct())
+        listed = mention_rows(salvage_records(filings.join(affected, "file_url", "left_semi")))
+        return database.mentions.append(listed.distinct().join(gaps, key, "left_semi"))
 
 
 def remove_copies(database: FilingsDatabase) -> None:

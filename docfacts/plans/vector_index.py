@@ -7,20 +7,22 @@ passages. A question is compared with the cells' centres, and then with the near
 import math
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.functions import vectors
 from docfacts.functions.binding import literal
-from docfacts.operators.clustering import fit_k_means, with_directions
+from docfacts.operators.clustering import directions, fit_k_means
 from docfacts.operators.joins import lookup_join
 from docfacts.operators.plugins import Model, apply_model
 from docfacts.operators.ranking import top_per_group
+from docfacts.operators.scoring import as_matrix
 from docfacts.operators.search import with_usable_embedding
 from docfacts.sources.scratch import checkpoint
 
 _MAX_CELLS = 4_096
-_TRAINING_PASSAGES_PER_CELL = 256
+_TRAINING_PASSAGES_PER_CELL = 48
 
 # However few cells are probed, more are added until they hold this many passages per wanted hit.
 _CANDIDATES_PER_HIT = 30
@@ -29,6 +31,18 @@ _CELLS = "cell INT, n_passages BIGINT, centre ARRAY<DOUBLE>"
 _ENTRIES = "cell INT, passage_id BIGINT, embedding ARRAY<FLOAT>, length DOUBLE"
 
 
+def _place_centres(passages: DataFrame, dimensions: int) -> np.ndarray:
+    """The cells' centres, as rows of length 1. A sample of the passages is enough to place them."""
+    n_passages = passages.count()
+    if n_passages == 0:
+        return np.empty((0, dimensions), np.float32)
+    n_cells = min(max(math.isqrt(n_passages), 2), _MAX_CELLS)
+    sample = passages.sample(min(1.0, n_cells * _TRAINING_PASSAGES_PER_CELL / n_passages), seed=0)
+    model = fit_k_means(directions(sample), n_cells, iterations=6, start="random")
+    centres = np.array(model.clusterCenters(), np.float32)
+    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+
+
 class VectorIndex:
     """An index in a folder, with the Parquet tables ``cells`` and ``entries``."""
 
@@ -43,28 +57,25 @@ class VectorIndex:
         cls, passages: DataFrame, folder: str, dimensions: int = vectors.DIMENSIONS
     ) -> "VectorIndex":
         """Index every passage with a usable embedding, in a new folder."""
-        spark = passages.sparkSession
-        points = with_directions(with_usable_embedding(passages, dimensions))
-        if n_passages := points.count():
-            n_cells = min(max(math.isqrt(n_passages), 2), _MAX_CELLS)
-            # A sample is enough to place the centres; every passage is then assigned to one.
-            share = min(1.0, n_cells * _TRAINING_PASSAGES_PER_CELL / n_passages)
-            model = fit_k_means(points.sample(share, seed=0), n_cells, iterations=8)
-            points, centres = model.transform(points), [c.tolist() for c in model.clusterCenters()]
-        else:
-            points, centres = points.withColumn("cluster_id", F.lit(0)), []
+        usable = with_usable_embedding(passages, dimensions).select("passage_id", "embedding")
+        centres = _place_centres(usable, dimensions)
+
+        @F.arrow_udf("cell INT, length DOUBLE")
+        def placed(embeddings: pa.Array) -> pa.Array:
+            matrix = as_matrix(embeddings)
+            cells = (matrix.astype(np.float32) @ centres.T).argmax(axis=1).astype(np.int32)
+            return pa.StructArray.from_arrays([cells, np.linalg.norm(matrix, axis=1)], ["cell", "length"])
 
+        entries = usable.withColumn("place", placed.asNondeterministic()("embedding"))
+        entries = checkpoint(entries.select("passage_id", "embedding", "place.*"))
         # Files hold ranges of cells, which lets a search skip the others. The passage id in the
         # range lets a crowded cell span several files.
-        length = vectors.norm(F.col("embedding")).alias("length")
-        entries = points.select(F.col("cluster_id").alias("cell"), "passage_id", "embedding", length)
-        entries = checkpoint(entries)
         ordered = entries.repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
         ordered.write.parquet(f"{folder}/entries")
-        centre = F.get(literal(centres, "array<array<double>>"), F.col("cell"))
+        centre = F.get(literal(centres.tolist(), "array<array<double>>"), F.col("cell"))
         cells = entries.groupBy("cell").agg(F.count("*").alias("n_passages"))
         cells.withColumn("centre", centre).write.parquet(f"{folder}/cells")
-        return cls(spark, folder, dimensions)
+        return cls(passages.sparkSession, folder, dimensions)
 
     def search(self, questions: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
         """``(question_id, hit_rank, passage_id, similarity)``, with true cosines.
@@ -93,7 +104,6 @@ class VectorIndex:
         cells = self.cells.collect()
         ids, sizes = np.array([(c.cell, c.n_passages) for c in cells], np.int64).reshape(-1, 2).T
         centres = np.array([c.centre for c in cells]).reshape(-1, self.dimensions)
-        centres /= np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
         probes = probes or math.ceil(1.5 * math.sqrt(len(cells)))
 
         def nearest_cells(direction: list[float]) -> list[int]:

@@ -24,10 +24,10 @@ _WORD_LISTS = {
 }
 
 AI_RISK_RULES = Rules(
-    [PageClass(RISK_PAGE_CLASS, "Risk factors that arise from AI.", ("ai", "risk"))],
-    [
+    (PageClass(RISK_PAGE_CLASS, "Risk factors that arise from AI.", ("ai", "risk")),),
+    tuple(
         Term(lexicon, text, label)
         for (lexicon, label), texts in _WORD_LISTS.items()
         for text in texts.split(", ")
-    ],
+    ),
 )
