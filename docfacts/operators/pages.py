@@ -33,7 +33,6 @@ def parse_documents(
     and those for which no reader is given, must be UTF-8 text with form feeds between the pages.
     """
     content, texts = F.col("content"), F.col("texts")
-    pending = F.col("reason").isNull()
     carried = [name for name in files.columns if name not in ("content", "reason", "detail")]
     state = files if "reason" in files.columns else as_fetched(files)
     state = state.withColumn("texts", F.lit(None).cast("array<string>"))
@@ -42,9 +41,9 @@ def parse_documents(
     if ocr:
         textless = F.coalesce(F.size(F.array_compact(texts)), F.lit(0)) == 0
         scanned = formats.is_image(content) | (formats.is_pdf(content) & textless)
-        state = _read(state, pending & scanned, ocr, UNREADABLE_SCAN)
+        state = _read(state, scanned, ocr, UNREADABLE_SCAN)
 
-    plain = F.when(pending, form_feed_pages(formats.utf8_text(content)))
+    plain = F.when(F.col("reason").isNull(), form_feed_pages(formats.utf8_text(content)))
     state = with_computed(state, "pages", _numbered(F.coalesce(texts, plain)))
     unread = F.when(content.isNull(), NO_CONTENT).when(F.col("pages").isNull(), NOT_UTF8)
     return state.select(*carried, "pages", F.coalesce("reason", unread).alias("reason"), "detail")
@@ -57,8 +56,8 @@ def _read(state: DataFrame, chosen: Column, reader: Model, failure: str) -> Data
     texts = F.when(~chosen, F.col("texts")).when(~raised, F.coalesce("output", F.array()))
     changes = {
         "texts": texts,
-        "reason": F.coalesce("reason", F.when(raised, failure)),
-        "detail": F.coalesce("detail", "error"),
+        "reason": F.when(~chosen, F.col("reason")).when(raised, failure),
+        "detail": F.when(~chosen, F.col("detail")).otherwise(F.col("error")),
     }
     return read.withColumns(changes).drop("output", "error")
 

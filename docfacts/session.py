@@ -10,6 +10,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.session.timeZone": "UTC",
         # Split the partition of a hot join key even if the next step then has to shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Recording the Python call site of every column operation doubles the time to build a plan.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        # Iterative and streaming jobs cycle through more generated classes than the default 100.
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName("docfacts").config(map=defaults | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()

@@ -4,6 +4,7 @@ import pytest
 
 from docfacts.operators import joins
 from docfacts.session import build_session
+from tests.odd_tables import write_odd_tables
 from tests.support import configured
 
 
@@ -31,6 +32,13 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("odd"))
+    write_odd_tables(spark, folder)
+    return folder
+
+
 @pytest.fixture
 def at_scale(spark, monkeypatch):
     """Make small tables take the paths of large ones: nothing is small, and many keys are hot."""

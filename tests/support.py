@@ -3,11 +3,18 @@
 import json
 import math
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from docfacts.sources.inputs import INPUT_SCHEMAS
+from docfacts.sources.tables import Table
 
 
 @contextmanager
@@ -23,6 +30,21 @@ def configured(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def failing_once(table_name):
+    """Make the next write to the table with this name raise an ``OSError``."""
+    write, pending = Table._write, [table_name]
+
+    def unreliable_write(table, *arguments):
+        if table.name in pending:
+            raise OSError(f"cannot write {pending.pop()}")
+        return write(table, *arguments)
+
+    with patch.object(Table, "_write", unreliable_write):
+        yield
+    assert not pending
+
+
 def run_duckdb(statement, data_dir, **replaced):
     """The statement's result over the input tables, of which some may be replaced by Arrow tables."""
     with duckdb.connect() as connection:
@@ -34,6 +56,29 @@ def run_duckdb(statement, data_dir, **replaced):
         return pa.table(connection.sql(statement))
 
 
+def frame(spark, schema, rows):
+    """A DataFrame of a few rows, given as tuples or as dicts in which missing keys are null."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def input_table(spark, name, rows):
+    """A DataFrame with the schema of one of the input tables."""
+    return frame(spark, INPUT_SCHEMAS[name], rows)
+
+
+def evaluate(spark, expression, values, data_type="string"):
+    """The results of a function from Column to Column for each of the values."""
+    rows = frame(spark, f"value {data_type}", [(value,) for value in values])
+    return rows.select(expression(rows["value"])).toArrow()[0].to_pylist()
+
+
+def at(minutes):
+    """An instant, by its distance from a fixed midnight."""
+    return datetime(2026, 4, 1, tzinfo=UTC) + timedelta(minutes=minutes)
+
+
 def tuples(rows, *columns):
     """A DataFrame's or Arrow table's rows as tuples of plain values, in their order."""
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
@@ -75,3 +120,11 @@ def physical_plan(rows):
     """The plan that Spark would run, as text."""
     with configured(rows.sparkSession, {"spark.sql.maxMetadataStringLength": "2000"}):
         return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def unit_vectors(data_dir, table):
+    """The usable embeddings of a table, scaled to length 1, by the id in its first column."""
+    rows = tuples(pq.read_table(f"{data_dir}/{table}.parquet"))
+    vectors = {row[0]: np.array(row[-1] or [], float) for row in rows}
+    usable = {key: v for key, v in vectors.items() if len(v) == 64 and np.isfinite(v).all() and v.any()}
+    return {key: vector / np.linalg.norm(vector) for key, vector in usable.items()}

@@ -140,3 +140,8 @@ def compare(spark, job, data_dir):
 @each_job
 def test_sample_tables(spark, data_root, job):
     assert compare(spark, job, f"{data_root}/sf0.01") > 0
+
+
+@each_job
+def test_odd_tables_on_the_paths_of_large_ones(spark, odd_dir, at_scale, job):
+    assert compare(spark, job, odd_dir) > 0
