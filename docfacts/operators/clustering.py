@@ -21,12 +21,10 @@ def directions(passages: DataFrame) -> DataFrame:
     return Normalizer(inputCol="raw", outputCol="features").transform(raw).drop("raw")
 
 
-def fit_k_means(rows: DataFrame, k: int, iterations: int, start: str = "k-means||") -> KMeansModel:
+def fit_k_means(rows: DataFrame, k: int, iterations: int, **settings) -> KMeansModel:
     """Cluster the ``features`` of at least one row. Few distinct rows give fewer than ``k`` centres."""
-    estimator = KMeans(
-        k=k, maxIter=iterations, tol=1e-2, initMode=start, seed=_SEED, predictionCol="cluster_id"
-    )
-    return estimator.fit(rows.select("features"))
+    estimator = KMeans(k=k, maxIter=iterations, tol=1e-2, seed=_SEED, **settings)
+    return estimator.setPredictionCol("cluster_id").fit(rows.select("features"))
 
 
 def cluster_passages(

@@ -1,15 +1,18 @@
 """Joins that hold up when one key has a large share of the rows, or one side is far smaller."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
-ROWS_PER_TASK = 1_000_000
+from docfacts.functions.binding import literal
+
+# However large its share of a table, a key with at most this many rows is left to one task.
+MIN_HOT_ROWS = 10_000
 
 # The most that a measured table of keys may weigh and still be sent to every executor.
 MAX_BROADCAST_BYTES = 256 * 2**20
 
-_MAX_SALTED_KEYS = 100_000
 _ROW_OVERHEAD_BYTES = 64
 
 
@@ -20,14 +23,24 @@ def is_small(rows: DataFrame) -> bool:
     return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
 
 
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    """Measure a table of keys and mark it for broadcast if it fits; otherwise leave it to shuffle.
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def filter_by_keys(
+    rows: DataFrame, keys: DataFrame, on: list[str] | list[Column], how: str = "left_semi"
+) -> DataFrame:
+    """A semi- or anti-join that leaves a large table where it lies, if its ``keys`` are few enough.
 
-    The extra pass pays where it spares the other side of the join a shuffle of whole documents.
+    The keys are measured in a pass of their own. They are broadcast if they fit; otherwise both
+    sides are shuffled as usual.
     """
-    width = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-    size = keys.agg(F.sum(width)).first()[0] or 0
-    return F.broadcast(keys) if size <= MAX_BROADCAST_BYTES else keys
+    if not is_small(rows):
+        width = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+        if (keys.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
+            keys = F.broadcast(keys)
+    return rows.join(keys, on, how)
 
 
 def lookup_join(
@@ -40,43 +53,52 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
-    A small lookup is broadcast by Spark, and then skew does not matter. Otherwise the rows of each
-    hot key are divided among as many salts as they need, and only the lookup rows of hot keys are
-    repeated. A caller that knows a bound on the number of rows saves that count with ``n_rows``.
+    A small lookup is broadcast by Spark, and then skew does not matter. Otherwise the keys are
+    counted first. The rows of a hot key are divided among as many salts as they need, and only the
+    lookup rows of such keys are repeated. ``n_rows``, a bound on the number of rows, saves that
+    count where it is too low for any key to be hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would show the repeated lookup rows")
-    if (n_rows is not None and n_rows <= ROWS_PER_TASK) or is_small(lookup):
+    harmless = (n_rows is not None and n_rows <= MIN_HOT_ROWS) or is_small(lookup)
+    if harmless or not (hot := _salts_of_hot_keys(rows, keys)):
         return rows.join(lookup, keys, how)
 
-    # Two numbers for each of a bounded count of keys. Keys beyond the bound join unsalted.
-    hot = F.broadcast(
-        rows.groupBy(F.xxhash64(*keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / ROWS_PER_TASK).cast("int").alias("_salts"))
-        .where(F.col("_salts") > 1)
-        .orderBy(F.desc("_salts"), "_key")
-        .limit(_MAX_SALTED_KEYS)
-    )
+    salts_by_hash = literal(hot, "array<struct<_hash: bigint, _salts: int>>")
+    hot_keys = F.broadcast(rows.sparkSession.tvf.inline(salts_by_hash))
     salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn("_key", F.xxhash64(*keys)).join(hot, "_key", "left")
-        return marked.withColumn("_salt", salt).drop("_key", "_salts")
+        marked = side.withColumn("_hash", F.xxhash64(*keys)).join(hot_keys, "_hash", "left")
+        return marked.withColumn("_salt", salt).drop("_hash", "_salts")
 
+    # Equal keys must hash alike, whatever type each side holds them in.
+    lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
     # The partition number divides even identical rows, and a retried task arrives at it again.
     left = salted(rows, F.pmod(F.spark_partition_id(), salts))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> list[dict]:
+    """The keys that would fill more than a quarter of an average task, and the salts each needs.
+
+    There can be no more of them than four times the number of tasks.
+    """
+    n_shares = 4 * shuffle_partitions(rows)
+    counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
+    candidates = counts.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count"))
+    largest = dict(candidates.take(n_shares + 1))
+    share = max(largest.pop(None, 0) / n_shares, MIN_HOT_ROWS)
+    return [{"_hash": key, "_salts": math.ceil(n / share)} for key, n in largest.items() if n > share]
+
+
 def narrow_to(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """Prepare a table for a join with a batch, so that its other rows are scanned but not shuffled.
 
     The result holds at least the stored rows whose key is in the batch.
     """
-    if is_small(stored):
-        return stored
-    return stored.join(broadcast_if_small(batch.select(*keys).distinct()), keys, "left_semi")
+    return stored if is_small(stored) else filter_by_keys(stored, batch.select(*keys).distinct(), keys)
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:

@@ -39,7 +39,7 @@ def parse_documents(
     if pdf_reader:
         state = _read(state, formats.is_pdf(content), Model.of(pdf_reader), UNREADABLE_PDF)
     if ocr:
-        textless = F.coalesce(F.size(F.array_compact(texts)), F.lit(0)) == 0
+        textless = F.coalesce(F.array_size(F.array_compact(texts)), F.lit(0)) == 0
         scanned = formats.is_image(content) | (formats.is_pdf(content) & textless)
         state = _read(state, scanned, ocr, UNREADABLE_SCAN)
 

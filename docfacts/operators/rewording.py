@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from docfacts.functions.text import tokens
 from docfacts.operators.joins import lookup_join
-from docfacts.sources.scratch import checkpoint
+from docfacts.sources.scratch import checkpoint, staged
 
 # The texts that have a token near their start form a bucket, within their company.
 _BUCKET = ["company_name", "token"]
@@ -20,7 +20,7 @@ _BUCKET = ["company_name", "token"]
 BLOCK_SIZE = 2_000
 
 # Frequencies are kept for this many of the commonest tokens; all others count as equally rare.
-_COMMON_TOKENS = 100_000
+_COMMON_TOKENS = 20_000
 
 # Keeps a bound that is exactly a whole number from being lost to floating-point error.
 _SLACK = 1e-9
@@ -57,11 +57,13 @@ def match_rewordings(
     quick = checkpoint(_best_partners(quick, threshold))
     # The texts that are left are compared with all of their buckets.
     unsettled = new.join(quick, F.col("new.text_id") == F.col("new_id"), "left_anti")
-    thorough = _best_partners(_bucket_pairs(unsettled, old, n_entries), threshold)
+    with staged(_grids(unsettled, old)) as grids:
+        thorough = _best_partners(_bucket_pairs(unsettled, old, grids), threshold)
+        partners = checkpoint(quick.unionByName(thorough))
 
     new_texts = texts.select(F.col("text_id").alias("new_id"), "company_name", "risk_description")
     old_texts = texts.select("text_id", "risk_description").toDF("old_id", "earlier_description")
-    matches = checkpoint(quick.unionByName(thorough)).join(new_texts, "new_id")
+    matches = partners.join(new_texts, "new_id")
     return lookup_join(matches, old_texts, ["old_id"], "inner", n_rows=n_entries).select(
         "company_name", "risk_description", "earlier_description", "similarity"
     )
@@ -93,19 +95,31 @@ def _tokenized(texts: DataFrame) -> DataFrame:
     return texts.drop("tokens").join(ordered, "text_id")
 
 
-def _bucket_pairs(new: DataFrame, old: DataFrame, n_entries: int) -> DataFrame:
-    """Join the two sides by bucket, with every large bucket spread over a grid of blocks."""
+def _grids(new: DataFrame, old: DataFrame) -> DataFrame:
+    """The large buckets, each with the number of blocks on either side."""
+
+    def needed(side: str) -> Column:
+        count = F.count(f"{side}.text_id")
+        return F.greatest(F.ceil(count / BLOCK_SIZE), F.lit(1)).alias(f"{side}_blocks")
 
-    def blocks(entries: DataFrame, side: str) -> DataFrame:
-        count = F.ceil(F.count("*") / BLOCK_SIZE).cast("int")
-        return entries.groupBy(*_BUCKET).agg(count.alias(f"{side}_blocks"))
+    return (
+        new.unionByName(old, allowMissingColumns=True)
+        .groupBy(*_BUCKET)
+        .agg(needed("new"), needed("old"))
+        .where(F.col("new_blocks") * F.col("old_blocks") > 1)
+    )
+
+
+def _bucket_pairs(new: DataFrame, old: DataFrame, grids: DataFrame) -> DataFrame:
+    """Join the two sides by bucket, with every large bucket spread over a grid of blocks."""
 
-    grid = blocks(new, "new").join(blocks(old, "old"), _BUCKET)
+    def blocks(side: str) -> Column:
+        return F.coalesce(f"{side}_blocks", F.lit(1))
 
     def placed(entries: DataFrame, side: str, other: str) -> DataFrame:
-        own = F.pmod(F.hash(f"{side}.text_id"), F.col(f"{side}_blocks"))
-        every = F.explode(F.sequence(F.lit(0), F.col(f"{other}_blocks") - 1))
-        return lookup_join(entries, grid, _BUCKET, "inner", n_rows=n_entries).select(
+        own = F.pmod(F.hash(f"{side}.text_id"), blocks(side))
+        every = F.explode(F.sequence(F.lit(0), blocks(other) - 1))
+        return lookup_join(entries, grids, _BUCKET).select(
             *_BUCKET, side, own.alias(f"{side}_block"), every.alias(f"{other}_block")
         )
 

@@ -1,4 +1,4 @@
-"""Exact top-k search: score passages where they lie, and shuffle only each partition's best.
+"""Top-k search: score passages where they lie, and shuffle only each partition's best.
 
 Exact search has to score every passage for every question. Doing that as one matrix per Arrow batch
 keeps those pairs from ever becoming rows.
@@ -18,6 +18,9 @@ from docfacts.operators.ranking import earliest_per_key, top_per_group
 # From questions and passages to their matrix of scores, with -inf where a passage is no answer.
 Scorer = Callable[[pa.Table, pa.Table], np.ndarray]
 
+# From questions and a batch of passages to the parts of both that are to be scored together.
+Pairing = Callable[[pa.Table, pa.Table], Iterable[tuple[pa.Table, pa.Table]]]
+
 # Up to this many questions are sent to every task. More are searched in blocks of this size.
 QUESTIONS_PER_BLOCK = 20_000
 PASSAGES_PER_BLOCK = 200_000
@@ -36,11 +39,13 @@ def best_passages(
     *,
     decimals: int,
     one_per_page: bool = False,
+    pairing: Pairing | None = None,
 ) -> DataFrame:
     """``(question_id, hit_rank, passage_id, page_url, score)`` for each question's ``k`` best hits.
 
     Scores are compared at ``decimals`` places, so floating-point noise decides nothing; ties go to
-    the lower ``passage_id``. With ``one_per_page``, only a page's best passage competes.
+    the lower ``passage_id``. With ``one_per_page``, only a page's best passage competes. A
+    ``pairing`` limits which passages each question is scored against.
     """
 
     def search(asked: pa.Table, batches: Iterable[pa.RecordBatch]) -> pa.Table:
@@ -50,8 +55,9 @@ def best_passages(
             if one_per_page:
                 batch = batch.sort_by("page_url")
             found = [
-                _contenders(some, batch, scorer(some, batch), k, decimals, one_per_page)
-                for some in _slices([asked], _MATRIX_ROWS)
+                _contenders(some, part, scorer(some, part), k, decimals, one_per_page)
+                for interested, part in (pairing(asked, batch) if pairing else [(asked, batch)])
+                for some in _slices([interested], _MATRIX_ROWS)
             ]
             best = _first_k(pa.concat_tables([best, *found]), k, one_per_page)
         return best

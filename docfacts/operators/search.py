@@ -33,13 +33,15 @@ def vector_search(
     return best_passages(
         with_usable_embedding(questions, dimensions).select("question_id", "embedding"),
         with_usable_embedding(passages, dimensions).select("passage_id", "page_url", "embedding"),
-        _cosines,
+        cosines,
         k,
         decimals=COSINE_DECIMALS,
     ).withColumnRenamed("score", "similarity")
 
 
-def _cosines(questions: pa.Table, passages: pa.Table) -> np.ndarray:
+def cosines(questions: pa.Table, passages: pa.Table) -> np.ndarray:
+    """The cosine similarity of each question's ``embedding`` with each passage's."""
+
     def unit_rows(rows: pa.Table) -> np.ndarray:
         matrix = as_matrix(rows["embedding"])
         return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
@@ -102,7 +104,7 @@ def _eligible_cosines(questions: pa.Table, passages: pa.Table) -> np.ndarray:
         & (unset("born_from") | (born >= numbers(questions["born_from"])[:, None]))
         & (unset("born_to") | (born <= numbers(questions["born_to"])[:, None]))
     )
-    return np.where(eligible, _cosines(questions, passages), -np.inf)
+    return np.where(eligible, cosines(questions, passages), -np.inf)
 
 
 def keyword_search(questions: DataFrame, passages: DataFrame, k: int = 10) -> DataFrame:

@@ -75,13 +75,14 @@ def statement_changes(mentions: DataFrame) -> DataFrame:
     now, before = F.array_contains(years, F.col("year")), F.array_contains(years, F.col("year") - 1)
     return (
         used_in.select("company_name", years, F.explode(affected).alias("year"))
-        .groupBy("company_name", year_label(F.col("year")).alias("fiscal_year"))
+        .groupBy("company_name", F.col("year").alias("fiscal_year"))
         .agg(
             F.count_if(now & ~before).alias("n_added"),
             F.count_if(now & before).alias("n_kept"),
             F.count_if(~now & before).alias("n_dropped"),
         )
         .where((F.col("n_kept") > 0) | ((F.col("n_added") > 0) & (F.col("n_dropped") > 0)))
+        .withColumn("fiscal_year", year_label(F.col("fiscal_year")))
     )
 
 

@@ -5,20 +5,20 @@ passages. A question is compared with the cells' centres, and then with the near
 """
 
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.functions import vectors
 from docfacts.functions.binding import literal
 from docfacts.operators.clustering import directions, fit_k_means
-from docfacts.operators.joins import lookup_join
 from docfacts.operators.plugins import Model, apply_model
-from docfacts.operators.ranking import top_per_group
-from docfacts.operators.scoring import as_matrix
-from docfacts.operators.search import with_usable_embedding
+from docfacts.operators.scoring import as_matrix, best_passages
+from docfacts.operators.search import COSINE_DECIMALS, cosines, with_usable_embedding
 from docfacts.sources.scratch import checkpoint
 
 _MAX_CELLS = 4_096
@@ -28,7 +28,7 @@ _TRAINING_PASSAGES_PER_CELL = 48
 _CANDIDATES_PER_HIT = 30
 
 _CELLS = "cell INT, n_passages BIGINT, centre ARRAY<DOUBLE>"
-_ENTRIES = "cell INT, passage_id BIGINT, embedding ARRAY<FLOAT>, length DOUBLE"
+_ENTRIES = "cell INT, passage_id BIGINT, page_url STRING, embedding ARRAY<FLOAT>"
 
 
 def _place_centres(passages: DataFrame, dimensions: int) -> np.ndarray:
@@ -38,11 +38,20 @@ def _place_centres(passages: DataFrame, dimensions: int) -> np.ndarray:
         return np.empty((0, dimensions), np.float32)
     n_cells = min(max(math.isqrt(n_passages), 2), _MAX_CELLS)
     sample = passages.sample(min(1.0, n_cells * _TRAINING_PASSAGES_PER_CELL / n_passages), seed=0)
-    model = fit_k_means(directions(sample), n_cells, iterations=6, start="random")
+    model = fit_k_means(directions(sample), n_cells, iterations=6, initMode="random", solver="block")
     centres = np.array(model.clusterCenters(), np.float32)
     return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
 
 
+def _by_cell(questions: pa.Table, entries: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The entries of each cell, with the questions that visit it."""
+    routes = questions["cells"].combine_chunks()
+    visits, visitors = routes.flatten().to_numpy(), pc.list_parent_indices(routes).to_numpy()
+    cells = entries["cell"].to_numpy()
+    for cell in np.unique(cells):
+        yield questions.take(visitors[visits == cell]), entries.filter(cells == cell)
+
+
 class VectorIndex:
     """An index in a folder, with the Parquet tables ``cells`` and ``entries``."""
 
@@ -57,17 +66,16 @@ class VectorIndex:
         cls, passages: DataFrame, folder: str, dimensions: int = vectors.DIMENSIONS
     ) -> "VectorIndex":
         """Index every passage with a usable embedding, in a new folder."""
-        usable = with_usable_embedding(passages, dimensions).select("passage_id", "embedding")
+        usable = with_usable_embedding(passages, dimensions)
+        usable = usable.select("passage_id", "page_url", "embedding")
         centres = _place_centres(usable, dimensions)
 
-        @F.arrow_udf("cell INT, length DOUBLE")
-        def placed(embeddings: pa.Array) -> pa.Array:
-            matrix = as_matrix(embeddings)
-            cells = (matrix.astype(np.float32) @ centres.T).argmax(axis=1).astype(np.int32)
-            return pa.StructArray.from_arrays([cells, np.linalg.norm(matrix, axis=1)], ["cell", "length"])
+        @F.arrow_udf("int")
+        def nearest_cell(embeddings: pa.Array) -> pa.Array:
+            closeness = as_matrix(embeddings).astype(np.float32) @ centres.T
+            return pa.array(closeness.argmax(axis=1), pa.int32())
 
-        entries = usable.withColumn("place", placed.asNondeterministic()("embedding"))
-        entries = checkpoint(entries.select("passage_id", "embedding", "place.*"))
+        entries = checkpoint(usable.withColumn("cell", nearest_cell("embedding")))
         # Files hold ranges of cells, which lets a search skip the others. The passage id in the
         # range lets a crowded cell span several files.
         ordered = entries.repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")
@@ -78,36 +86,29 @@ class VectorIndex:
         return cls(passages.sparkSession, folder, dimensions)
 
     def search(self, questions: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
-        """``(question_id, hit_rank, passage_id, similarity)``, with true cosines.
+        """``(question_id, hit_rank, passage_id, page_url, similarity)``, with true cosines.
 
         More ``probes`` miss fewer of the exact hits. The default is 1.5 times the square root of
         the number of cells.
         """
-        asked = with_usable_embedding(questions, self.dimensions).select(
-            "question_id", vectors.unit(F.col("embedding")).alias("direction")
-        )
-        routed = apply_model(asked, F.col("direction"), self._router(k, probes), "array<int>")
-        visits = checkpoint(
-            routed.select("question_id", "direction", F.explode("output").alias("cell"))
-        )
-        visited = [cell for (cell,) in visits.select("cell").distinct().collect()]
-        pairs = lookup_join(self.entries.where(F.col("cell").isin(visited)), visits, ["cell"], "inner")
-        similarity = vectors.dot(F.col("direction"), F.col("embedding")) / F.col("length")
-        scored = pairs.select("question_id", "passage_id", similarity.alias("similarity"))
-        order = [F.desc("similarity"), "passage_id"]
-        return top_per_group(scored, ["question_id"], order, k, "hit_rank").select(
-            "question_id", "hit_rank", "passage_id", "similarity"
-        )
+        asked = with_usable_embedding(questions, self.dimensions).select("question_id", "embedding")
+        routed = apply_model(asked, F.col("embedding"), self._router(k, probes), "array<int>")
+        routed = checkpoint(routed.select(*asked.columns, F.col("output").alias("cells")))
+        visited = [cell for (cell,) in routed.select(F.explode("cells")).distinct().collect()]
+        entries = self.entries.where(F.col("cell").isin(visited))
+        hits = best_passages(routed, entries, cosines, k, decimals=COSINE_DECIMALS, pairing=_by_cell)
+        similarity = F.bround("score", COSINE_DECIMALS).alias("similarity")
+        return hits.select("question_id", "hit_rank", "passage_id", "page_url", similarity)
 
     def _router(self, k: int, probes: int | None) -> Model:
-        """A model from a question's direction to the cells to read. There are few enough to collect."""
+        """A model from a question's embedding to the cells to read. There are few enough to collect."""
         cells = self.cells.collect()
         ids, sizes = np.array([(c.cell, c.n_passages) for c in cells], np.int64).reshape(-1, 2).T
         centres = np.array([c.centre for c in cells]).reshape(-1, self.dimensions)
         probes = probes or math.ceil(1.5 * math.sqrt(len(cells)))
 
-        def nearest_cells(direction: list[float]) -> list[int]:
-            order = np.argsort(-centres @ direction, kind="stable")
+        def nearest_cells(embedding: list[float]) -> list[int]:
+            order = np.argsort(-centres @ embedding, kind="stable")
             enough = np.searchsorted(sizes[order].cumsum(), k * _CANDIDATES_PER_HIT) + 1
             return ids[order[: max(probes, enough)]].tolist()
 

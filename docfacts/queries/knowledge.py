@@ -114,4 +114,4 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_knowledge_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a vector index of the passages, and find ten near each question in it."""
     index = VectorIndex.build(read_spread(spark, data_dir, "kb_passages"), new_folder(spark, "index"))
-    return index.search(read_input(spark, data_dir, "kb_questions"), k=10)
+    return index.search(read_input(spark, data_dir, "kb_questions"), k=10).drop("page_url")

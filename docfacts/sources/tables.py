@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from docfacts.operators.joins import filter_by_keys
 from docfacts.sources import files
 
 APPEND, MERGE, REWRITE = "append", "merge", "rewrite"
@@ -89,23 +90,34 @@ class Table:
         return cls(spark, database, spec.name)
 
     def loads(self) -> list[Load]:
-        """The completed writes, oldest first."""
-        return [load for load in self._attempts() if self._completed(load)]
+        """The completed writes that make up the table: the last rewrite and all later ones."""
+        loads = []
+        for load in filter(self._completed, reversed(self._attempts())):
+            loads.append(load)
+            if load.mode == REWRITE:
+                break
+        return loads[::-1]
 
     def find_load(self, run_id: str) -> Load | None:
         """The completed write of this run, if there is one."""
         attempts = (load for load in self._attempts() if load.run_id == run_id)
         return next(filter(self._completed, attempts), None)
 
+    def unused_folders(self) -> list[str]:
+        """The folders of failed and superseded writes, which a retention job may remove."""
+        loads = self.loads()
+        newest = loads[-1].number if loads else 0
+        return [load.path for load in self._attempts() if load.number < newest and load not in loads]
+
     def read(self) -> DataFrame:
         """The table's present rows."""
         loads = self.loads()
-        start = max((i for i, load in enumerate(loads) if load.mode == REWRITE), default=0)
-        rows = self._scan(loads[start:]).where(F.col(_RETIRES).isNull())
-        if merges := [load for load in loads[start + 1 :] if load.mode == MERGE]:
+        rows = self._scan(loads).where(F.col(_RETIRES).isNull())
+        if merges := [load for load in loads[1:] if load.mode == MERGE]:
             retired = self._scan(merges).where(F.col(_RETIRES)).select(*self.merge_key, "load")
-            same_key = [rows[name].eqNullSafe(retired[name]) for name in self.merge_key]
-            rows = rows.join(retired, [*same_key, rows["load"] < retired["load"]], "left_anti")
+            withdrawn = [rows[name].eqNullSafe(retired[name]) for name in self.merge_key]
+            withdrawn.append(rows["load"] < retired["load"])
+            rows = filter_by_keys(rows, retired, withdrawn, "left_anti")
         return rows.select(*self.schema.names)
 
     def read_load(self, load: Load) -> DataFrame:

@@ -8,11 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docfacts.sources import files
 from docfacts.sources.scratch import temporary_folder
-from docfacts.streaming.runner import read_inbox
+from docfacts.streaming.runner import FILES_PER_BATCH, read_inbox
 
 # The deliveries that arrive before each run of the job. It stops and restarts between the runs.
 SCHEDULE = ((0, 1), (2,))
 
+_ROWS_PER_FILE = 100_000
+
 
 class _Feed:
     """A table cut into deliveries, which wait in one folder until they are moved to an inbox."""
@@ -23,9 +25,11 @@ class _Feed:
         # Dealing the rows out in turn makes them arrive out of order, and copies far apart.
         n_deliveries = sum(map(len, SCHEDULE))
         delivery = F.pmod(F.monotonically_increasing_id(), F.lit(n_deliveries))
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(self.waiting)
+        writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
+        writer.option("maxRecordsPerFile", _ROWS_PER_FILE).parquet(self.waiting)
         files.make_folder(self.spark, self.inbox)
-        self.files_per_batch = max(1, *(len(self._files(n)) for n in range(n_deliveries)))
+        largest = max(1, *(len(self._files(number)) for number in range(n_deliveries)))
+        self.files_per_batch = min(largest, FILES_PER_BATCH)
 
     def _files(self, delivery: int) -> list[str]:
         folder = f"{self.waiting}/delivery={delivery}"

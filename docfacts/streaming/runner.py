@@ -9,9 +9,14 @@ from pyspark.sql.types import StructType
 # Called with a micro-batch and a run id that is the same whenever that batch is replayed.
 BatchJob = Callable[[DataFrame, str], object]
 
+FILES_PER_BATCH = 1_000
+
 
 def read_inbox(
-    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1_000
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """The Parquet files that land below a folder. A burst is worked off in batches of bounded size."""
     return (

@@ -70,7 +70,7 @@ class StallMonitor:
         closed = _join_in_time(old_waits, new_answers, "left_semi")
         concurrently(
             self.spark,
-            lambda: self.waits.merge(opened, new_waits.union(closed), run_id),
+            lambda: self.waits.merge(opened, opened.union(closed), run_id),
             lambda: self._answers.append(new_answers, run_id),
         )
 

@@ -42,7 +42,7 @@ def odd_dir(spark, tmp_path_factory):
 @pytest.fixture
 def at_scale(spark, monkeypatch):
     """Make small tables take the paths of large ones: nothing is small, and many keys are hot."""
-    monkeypatch.setattr(joins, "ROWS_PER_TASK", 3)
+    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

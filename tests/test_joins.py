@@ -16,7 +16,7 @@ def skewed(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_does_not_change_a_join(spark, at_scale, skewed, how):
-    lookup = frame(spark, "key LONG, value STRING", [(0, "hot"), (0, "twin"), (4, "cold"), (None, "x")])
+    lookup = frame(spark, "key INT, value STRING", [(0, "hot"), (0, "twin"), (4, "cold"), (None, "x")])
     assert bag(joins.lookup_join(skewed, lookup, ["key"], how)) == bag(skewed.join(lookup, "key", how))
 
 
@@ -29,7 +29,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, at_scale, skewed):
 
 def test_keys_are_broadcast_only_if_they_fit(spark, at_scale, skewed, monkeypatch):
     def plan():
-        return physical_plan(skewed.join(joins.broadcast_if_small(spark.range(9).toDF("key")), "key"))
+        return physical_plan(joins.filter_by_keys(skewed, spark.range(9).toDF("key"), ["key"]))
 
     assert "Broadcast" not in plan()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
