@@ -64,6 +64,17 @@ def first_item(value: Column) -> Column:
     return F.try_variant_get(value, "$[0]", "variant")
 
 
+def raw_fields(value: Column, schema: StructType) -> Column:
+    """A struct with a variant object's value for each field of the schema; null for other values."""
+    layout = ", ".join(f"`{name}`: variant" for name in schema.names)
+    return F.try_variant_get(value, "$", f"struct<{layout}>")
+
+
+def typed_fields(raw: Column, schema: StructType) -> list[Column]:
+    """Each value of ``raw_fields`` as a column of its declared name and type."""
+    return [typed(raw[f.name], f.dataType).alias(f.name) for f in schema]
+
+
 def typed(value: Column, data_type: DataType) -> Column:
     """Read a variant as ``data_type``. What does not fit becomes null; nothing raises.
 
@@ -72,11 +83,7 @@ def typed(value: Column, data_type: DataType) -> Column:
     field names; given anything else, all its fields are null.
     """
     if isinstance(data_type, StructType):
-        layout = ", ".join(f"`{name}`: variant" for name in data_type.names)
-        return let(
-            F.try_variant_get(value, "$", f"struct<{layout}>"),
-            lambda raw: F.struct(*(typed(raw[f.name], f.dataType).alias(f.name) for f in data_type)),
-        )
+        return let(raw_fields(value, data_type), lambda raw: F.struct(*typed_fields(raw, data_type)))
     if isinstance(data_type, ArrayType):
         return F.transform(array_items(value), lambda item: typed(item, data_type.elementType))
 

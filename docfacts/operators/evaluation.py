@@ -21,7 +21,10 @@ def check_citations(records: DataFrame, documents: DataFrame) -> DataFrame:
     pages are searched only for a mention that the cited page does not confirm.
     """
     claims = records.select("parse_id", "file_url", "ai_risk_mentions")
-    checks = F.transform(mention_list(), lambda mention: _checked(mention, F.col("pages")))
+    checks = let(
+        F.col("pages.page_number"),
+        lambda numbers: F.transform(mention_list(), lambda mention: _checked(mention, numbers)),
+    )
     return (
         lookup_join(claims, documents.select("file_url", "pages"), ["file_url"])
         .select("parse_id", "file_url", F.posexplode(checks).alias("mention_index", "check"))
@@ -29,15 +32,15 @@ def check_citations(records: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
-def _checked(mention: Column, pages: Column) -> Column:
+def _checked(mention: Column, page_numbers: Column) -> Column:
     """``(cited_page, verdict, found_page)`` for one mention."""
-    description = mention["risk_description"]
+    description, pages = mention["risk_description"], F.col("pages")
 
     def holds(page: Column) -> Column:
         return page["page_text"].contains(description)
 
     def locate(cited: Column) -> Column:
-        confirmed = F.exists(pages, lambda page: page["page_number"].eqNullSafe(cited) & holds(page))
+        confirmed = holds(F.get(pages, F.array_position(page_numbers, cited).cast("int") - 1))
         first = F.get(F.filter(pages, holds), 0)["page_number"]
         return F.when(description != "", F.when(confirmed, cited).otherwise(first))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfacts.functions.binding import literal
+from docfacts.operators.partitions import is_small, shuffle_partitions
 
 # However large its share of a table, a key with at most this many rows is left to one task.
 MIN_HOT_ROWS = 10_000
@@ -16,18 +17,6 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows' estimated size is within the session's broadcast threshold."""
-    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return int(str(estimate)) <= settings.autoBroadcastJoinThreshold()
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def filter_by_keys(
     rows: DataFrame, keys: DataFrame, on: list[str] | list[Column], how: str = "left_semi"
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from docfacts.functions import json_values
 from docfacts.functions.text import bounded_pieces
 from docfacts.operators.lexicons import PageClass
 from docfacts.operators.pages import page_rows
+from docfacts.operators.partitions import shuffle_partitions
 from docfacts.operators.plugins import Model, apply_model
 from docfacts.operators.records import UNPARSEABLE, payload_record
 from docfacts.schemas import BIOGRAPHY, FILING, field, json_schema
@@ -118,7 +119,7 @@ def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
     The count is explicit because prompts are small but slow: judged by their bytes, they would be
     coalesced into a few long tasks.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows), *keys)
 
 
 def _text_parts(rows: DataFrame, keys: list[str], text: str, max_chars: int) -> DataFrame:

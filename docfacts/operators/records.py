@@ -72,19 +72,23 @@ def parse_records(results: DataFrame, schema: StructType = FILING) -> DataFrame:
 
     Missing and unfit values are null; no defaults apply.
     """
-    parsed = with_computed(read_payloads(results), "record", _typed_record(schema))
+    raw = json_values.raw_fields(payload_record(F.col("payload")), schema)
+    parsed = with_computed(read_payloads(results), "record", raw)
     kept = [name for name in results.columns if name != "structured_data"]
-    return parsed.select(*kept, "record.*", "reason", "detail")
+    return parsed.select(*kept, *_typed_fields(schema), "reason", "detail")
 
 
 @built_once
-def _typed_record(schema: StructType) -> Column:
-    return json_values.typed(payload_record(F.col("payload")), schema)
+def _typed_fields(schema: StructType) -> list[Column]:
+    return json_values.typed_fields(F.col("record"), schema)
 
 
 def result_outcomes(results: DataFrame) -> DataFrame:
-    """One filing record, or one failure, for each distinct result that has a payload."""
-    return parse_records(results.where(has_payload()).distinct())
+    """One filing record, or one failure, for each distinct result that has a payload.
+
+    Copies are dropped after parsing, so only the fields that a job goes on to use are shuffled.
+    """
+    return parse_records(results.where(has_payload())).dropDuplicates(["parse_id"])
 
 
 def mention_list() -> Column:

@@ -1,9 +1,9 @@
-"""Find the earlier wording of a risk description, without comparing all pairs of a company's texts.
+"""Find the earlier wording of a risk description, without comparing all of a company's texts.
 
 This is a set-similarity join with the prefix and position filters of Xiao et al., "Efficient
 Similarity Joins for Near Duplicate Detection" (2008). With tokens in one fixed order, two similar
 texts must share a token near the start of both. So nothing is missed, and with the rarest tokens
-first few texts meet at all.
+first few texts meet at all. Those that do are compared on all their tokens.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +13,16 @@ from docfacts.functions.text import tokens
 from docfacts.operators.joins import lookup_join
 from docfacts.sources.scratch import checkpoint, staged
 
-# The texts that have a token near their start form a bucket, within their company.
-_BUCKET = ["company_name", "token"]
-
 # A large bucket is cut into blocks of about this many texts a side, each pair of blocks a join key.
 BLOCK_SIZE = 2_000
 
+# A text with more distinct tokens enters its buckets without them, and is looked up when it meets
+# another. Copying them into every bucket would cost the square of their number.
+MAX_CARRIED_TOKENS = 512
+
+# The texts that have a token near their start form a bucket, within their company.
+_BUCKET = ["company_name", "token"]
+
 # Frequencies are kept for this many of the commonest tokens; all others count as equally rare.
 _COMMON_TOKENS = 20_000
 
@@ -31,46 +35,42 @@ def match_rewordings(
 ) -> DataFrame:
     """Pair each description that is new for its company in ``year`` with a similar earlier one.
 
-    ``similarity`` is the Jaccard similarity of the two sets of tokens. Every new description that
-    has a partner at or above ``threshold`` gets exactly one row, though not always its best partner.
+    ``similarity`` is the Jaccard similarity of the two sets of tokens. Every new description with
+    a partner at or above ``threshold`` gets exactly one row, though not always its best partner.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     texts = checkpoint(_tokenized(_descriptions(mentions, year, earlier_year)))
-    size = F.size("tokens")
-    prefix_length = (size - F.ceil(size * threshold - _SLACK) + 1).cast("int")
-    n_entries = texts.agg(F.sum(prefix_length)).first()[0] or 0
-    entries = texts.select(
-        "company_name",
-        "is_earlier",
-        "text_id",
-        "tokens",
-        F.posexplode(F.slice("tokens", 1, prefix_length)).alias("position", "token"),
-    )
-    entry = F.struct("position", "text_id", "tokens")
-    new = entries.where(~F.col("is_earlier")).select(*_BUCKET, entry.alias("new"))
-    old = entries.where("is_earlier").select(*_BUCKET, entry.alias("old"))
+    n_entries, longest = texts.agg(F.sum(_n_buckets(threshold)), F.max("size")).fillna(0).first()
+    new = _entries(texts.where("NOT is_earlier"), "new", threshold)
+    old = _entries(texts.where("is_earlier"), "old", threshold)
+
+    def partners(pairs: DataFrame) -> DataFrame:
+        best = _compare(pairs, threshold)
+        if longest > MAX_CARRIED_TOKENS:
+            best = _compare_long_texts(checkpoint(best), texts)
+        return checkpoint(best.where(F.col("similarity") >= threshold))
 
     # One comparison per bucket settles most texts, and a mass of near copies in linear time.
-    sample = old.groupBy(*_BUCKET).agg(F.min("old").alias("old"))
-    quick = lookup_join(new, sample, _BUCKET, "inner", n_rows=n_entries)
-    quick = checkpoint(_best_partners(quick, threshold))
-    # The texts that are left are compared with all of their buckets.
+    delegates = old.groupBy(*_BUCKET).agg(F.min("old").alias("old"))
+    quick = partners(lookup_join(new, delegates, _BUCKET, "inner", n_rows=n_entries))
+    # The texts that are left are compared with the whole of their buckets.
     unsettled = new.join(quick, F.col("new.text_id") == F.col("new_id"), "left_anti")
     with staged(_grids(unsettled, old)) as grids:
-        thorough = _best_partners(_bucket_pairs(unsettled, old, grids), threshold)
-        partners = checkpoint(quick.unionByName(thorough))
+        thorough = partners(_bucket_pairs(unsettled, old, grids))
 
     new_texts = texts.select(F.col("text_id").alias("new_id"), "company_name", "risk_description")
     old_texts = texts.select("text_id", "risk_description").toDF("old_id", "earlier_description")
-    matches = partners.join(new_texts, "new_id")
-    return lookup_join(matches, old_texts, ["old_id"], "inner", n_rows=n_entries).select(
-        "company_name", "risk_description", "earlier_description", "similarity"
+    matches = quick.unionByName(thorough)
+    return (
+        lookup_join(matches, old_texts, ["old_id"], "inner", n_rows=n_entries)
+        .join(new_texts, "new_id")
+        .select("company_name", "risk_description", "earlier_description", "similarity")
     )
 
 
 def _descriptions(mentions: DataFrame, year: str, earlier_year: str) -> DataFrame:
-    """Each company's distinct descriptions of the two years; one of both years is an earlier one."""
+    """Each company's distinct descriptions of the two years. One of both years is an earlier one."""
     return (
         mentions.where(F.col("fiscal_year").isin(year, earlier_year))
         .where(F.col("company_name").isNotNull() & F.col("risk_description").isNotNull())
@@ -80,21 +80,40 @@ def _descriptions(mentions: DataFrame, year: str, earlier_year: str) -> DataFram
 
 
 def _tokenized(texts: DataFrame) -> DataFrame:
-    """Add a ``text_id`` and the distinct ``tokens``, as 64-bit hashes with the rarest first."""
-    hashes = F.transform(F.array_distinct(tokens(F.col("risk_description"))), lambda t: F.xxhash64(t))
+    """Add a ``text_id``, the distinct ``tokens`` as hashes with the rarest first, and their ``size``."""
+    distinct = F.array_distinct(tokens(F.col("risk_description")))
+    hashes = F.transform(distinct, lambda token: F.xxhash64(token))
     texts = checkpoint(
         texts.withColumns({"text_id": F.monotonically_increasing_id(), "tokens": hashes})
     )
     uses = texts.select("text_id", F.explode("tokens").alias("token"))
     common = uses.groupBy("token").count().orderBy(F.desc("count"), "token").limit(_COMMON_TOKENS)
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     ordered = (
         uses.join(F.broadcast(common), "token", "left")
         .groupBy("text_id")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("tokens"))
+        .agg(rarest_first.alias("tokens"), F.count("*").cast("int").alias("size"))
     )
     return texts.drop("tokens").join(ordered, "text_id")
 
 
+def _n_buckets(threshold: float) -> Column:
+    """Of so many of a text's first tokens, every similar text shares at least one."""
+    size = F.col("size")
+    return (size - F.ceil(size * threshold - _SLACK) + 1).cast("int")
+
+
+def _entries(texts: DataFrame, side: str, threshold: float) -> DataFrame:
+    """One row per text and bucket, with the text as a struct named ``side``."""
+    leading = F.posexplode(F.slice("tokens", 1, _n_buckets(threshold))).alias("position", "token")
+    carried = F.when(F.col("size") <= MAX_CARRIED_TOKENS, F.col("tokens"))
+    return (
+        texts.withColumn("carried", carried)
+        .select("company_name", "text_id", "size", "carried", leading)
+        .select(*_BUCKET, F.struct("position", "text_id", "size", "carried").alias(side))
+    )
+
+
 def _grids(new: DataFrame, old: DataFrame) -> DataFrame:
     """The large buckets, each with the number of blocks on either side."""
 
@@ -127,24 +146,43 @@ def _bucket_pairs(new: DataFrame, old: DataFrame, grids: DataFrame) -> DataFrame
     return placed(new, "new", "old").join(placed(old, "old", "new"), cell)
 
 
-def _best_partners(pairs: DataFrame, threshold: float) -> DataFrame:
-    """Verify candidate pairs as they stream by, and keep one ``old_id`` per ``new_id``."""
+def _jaccard(left: str, right: str) -> Column:
+    shared = F.array_size(F.array_intersect(left, right))
+    return shared / (F.array_size(left) + F.array_size(right) - shared)
 
-    def remaining(side: str) -> Column:
-        return F.size(f"{side}.tokens") - F.col(f"{side}.position")
 
-    sizes = F.size("new.tokens") + F.size("old.tokens")
-    # From their first shared token on, both texts must still hold all the tokens they need to share.
-    needed = sizes * (threshold / (1 + threshold)) - _SLACK
-    shared = F.col("shared")
-    return (
-        pairs.where(F.least(remaining("new"), remaining("old")) >= needed)
-        .withColumn("shared", F.size(F.array_intersect("new.tokens", "old.tokens")))
-        .withColumn("similarity", shared / (sizes - shared))
-        .groupBy(F.col("new.text_id").alias("new_id"))
-        .agg(
-            F.max_by("old.text_id", "similarity").alias("old_id"),
-            F.max("similarity").alias("similarity"),
-        )
-        .where(F.col("similarity") >= threshold)
+def _most_similar(scored: DataFrame, *keys: Column) -> DataFrame:
+    best = scored.groupBy("new_id", *keys).agg(
+        F.max_by("old_id", F.coalesce("similarity", F.lit(0.0))).alias("old_id"),
+        F.max("similarity").alias("similarity"),
+    )
+    return best.select("new_id", "old_id", "similarity")
+
+
+def _compare(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Compare pairs as they stream by, keeping ``(new_id, old_id, similarity)`` of the best.
+
+    A pair with a long text cannot be compared yet; it is kept once, with a null similarity.
+    """
+
+    def remaining(side: str) -> Column:
+        return F.col(f"{side}.size") - F.col(f"{side}.position")
+
+    # From their first shared token on, both texts must still hold all that they need to share.
+    needed = (F.col("new.size") + F.col("old.size")) * (threshold / (1 + threshold)) - _SLACK
+    scored = pairs.where(F.least(remaining("new"), remaining("old")) >= needed).select(
+        F.col("new.text_id").alias("new_id"),
+        F.col("old.text_id").alias("old_id"),
+        _jaccard("new.carried", "old.carried").alias("similarity"),
     )
+    return _most_similar(scored, F.when(F.col("similarity").isNull(), F.col("old_id")))
+
+
+def _compare_long_texts(scored: DataFrame, texts: DataFrame) -> DataFrame:
+    """Look up the tokens of the pairs that have no similarity yet, and choose again."""
+    pending = scored.where(F.col("similarity").isNull())
+    for side in ("new", "old"):
+        lookup = texts.select("text_id", "tokens").toDF(f"{side}_id", side)
+        pending = lookup_join(pending, lookup, [f"{side}_id"], "inner")
+    compared = pending.select("new_id", "old_id", _jaccard("new", "old").alias("similarity"))
+    return _most_similar(scored.unionByName(compared))

@@ -1,8 +1,10 @@
-"""A linear text classifier on hashed words and word pairs, trained and applied by Spark ML."""
+"""A linear text classifier on hashed words and word pairs, trained by Spark ML."""
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,11 +28,24 @@ def train_classifier(
     blanks = examples.sparkSession.range(0, n_classes, 1, 1).select(F.lit(""), F.col("id"))
     rows = examples.select("text", F.col("label").cast("long")).union(blanks)
     # Without standardisation the penalty weighs most on rare terms, such as names.
-    estimator = LogisticRegression(maxIter=iterations, regParam=penalty, standardization=False)
+    estimator = LogisticRegression(
+        family="multinomial", maxIter=iterations, regParam=penalty, standardization=False
+    )
     return estimator.fit(_with_features(rows, "text", n_features))
 
 
 def with_probabilities(rows: DataFrame, text: str, model: LogisticRegressionModel) -> DataFrame:
     """Add ``probabilities``: for each class, the model's probability given the column ``text``."""
-    scored = model.transform(_with_features(rows, text, model.numFeatures))
-    return scored.select(*rows.columns, vector_to_array("probability").alias("probabilities"))
+    # The model's own transform walks all coefficients for each row when they are stored sparsely.
+    weights, intercepts = model.coefficientMatrix.toArray(), model.interceptVector.toArray()
+
+    @F.arrow_udf("array<double>")
+    def softmax(features: pa.Array) -> pa.Array:
+        present, owners = features.flatten().to_numpy(), pc.list_parent_indices(features).to_numpy()
+        sums = [np.bincount(owners, row[present], len(features)) for row in weights]
+        margins = np.stack(sums, axis=1) + intercepts
+        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+        return pa.array((odds / odds.sum(axis=1, keepdims=True)).tolist(), pa.list_(pa.float64()))
+
+    probabilities = softmax(F.unwrap_udt("features")["indices"]).alias("probabilities")
+    return _with_features(rows, text, model.numFeatures).select(*rows.columns, probabilities)

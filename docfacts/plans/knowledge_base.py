@@ -7,6 +7,7 @@ from docfacts.functions import urls
 from docfacts.operators.chunks import chunk_texts, embed_chunks
 from docfacts.operators.crawl import FETCH_ORDER, current_fetches, of_page_type
 from docfacts.operators.joins import newer_than_stored
+from docfacts.operators.partitions import spread_if_small
 from docfacts.operators.plugins import Model
 from docfacts.operators.web import event_rows, is_live, read_articles
 from docfacts.plans.parallel import concurrently
@@ -58,7 +59,7 @@ class KnowledgeBase:
             current_fetches(fetches), self.versions.read(), ["url"], FETCH_ORDER
         )
         changes = changes.withColumns({"live": is_live(), "page_type": urls.page_type(F.col("url"))})
-        with staged(read_articles(changes)) as changed:
+        with staged(read_articles(spread_if_small(changes, fetches))) as changed:
             live = changed.where("live")
             chunks = embed_chunks(chunk_texts(live, "url", "body_text"), self.embedder)
             concurrently(

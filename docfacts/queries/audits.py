@@ -33,7 +33,7 @@ def flag_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def citation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each extracted mention really stands on the page that it cites."""
-    records = succeeded(result_outcomes(read_input(spark, data_dir, "extraction_results")))
+    records = succeeded(result_outcomes(read_spread(spark, data_dir, "extraction_results")))
     return evaluation.check_citations(records, read_text_documents(spark, data_dir))
 
 
@@ -51,7 +51,7 @@ def ingestion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     return tracking.ingestion_funnel(
         read_input(spark, data_dir, "ingest_requests"),
         read_input(spark, data_dir, "classify_results"),
-        read_input(spark, data_dir, "extraction_results"),
+        read_spread(spark, data_dir, "extraction_results"),
     )
 
 

@@ -24,7 +24,7 @@ from docfacts.queries.common import (
     stored_filings,
     with_stored_mentions,
 )
-from docfacts.sources.inputs import read_input
+from docfacts.sources.inputs import read_input, read_spread
 from docfacts.sources.pdf import PageReader, read_simple_pdf
 from docfacts.sources.scratch import new_folder
 from docfacts.sources.tables import Load, Table
@@ -109,7 +109,7 @@ def ingest_service_results(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _with_results_appended(spark: SparkSession, data_dir: str) -> FilingsDatabase:
     database = copied_database(spark, data_dir)
-    results.append_results(database, read_input(spark, data_dir, "extraction_results"))
+    results.append_results(database, read_spread(spark, data_dir, "extraction_results"))
     return database
 
 
@@ -127,7 +127,7 @@ def upsert_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The filings table after a merge of the results, each row marked kept, replaced or inserted."""
     database = copied_database(spark, data_dir)
     before = database.filings.read()
-    load = results.upsert_results(database, read_input(spark, data_dir, "extraction_results"))
+    load = results.upsert_results(database, read_spread(spark, data_dir, "extraction_results"))
     merged = database.filings.read_load(load).select("file_url")
     merged = with_row_counts(merged, before, "file_url", "rows_before")
     rows_before = F.col("rows_before")
@@ -147,7 +147,7 @@ class _StoppingDatabase(FilingsDatabase):
 
 def replay_safe_ingestion(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: stop a load between its two writes, restart it, then run it once more."""
-    extractions = read_input(spark, data_dir, "extraction_results")
+    extractions = read_spread(spark, data_dir, "extraction_results")
     database = new_database(spark)
     with suppress(InterruptedError):
         results.load_first_results(_StoppingDatabase(spark, database.location), extractions)
@@ -192,6 +192,6 @@ def outside_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extraction results into a JDBC warehouse; the company matrix from its two tables."""
     warehouse = configured_warehouse(spark)
     quarantine = Table.create(spark, new_folder(spark, "database"), QUARANTINE)
-    results.load_warehouse(warehouse, read_input(spark, data_dir, "extraction_results"), quarantine)
+    results.load_warehouse(warehouse, read_spread(spark, data_dir, "extraction_results"), quarantine)
     tables = (warehouse.read(spark, name, key) for name, key in results.WAREHOUSE_KEYS.items())
     return risk_matrix(*tables)

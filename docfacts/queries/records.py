@@ -8,19 +8,19 @@ from docfacts.operators.pages import succeeded
 from docfacts.plans.quarantine import QUARANTINE, record_once
 from docfacts.queries.common import FILING_COLUMNS
 from docfacts.schemas import FILING, MENTION
-from docfacts.sources.inputs import read_input
+from docfacts.sources.inputs import read_spread
 from docfacts.sources.scratch import checkpoint, new_folder
 from docfacts.sources.tables import Table
 
 
 def _filing_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return succeeded(records.result_outcomes(read_input(spark, data_dir, "extraction_results")))
+    return succeeded(records.result_outcomes(read_spread(spark, data_dir, "extraction_results")))
 
 
 def normalize_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result as one JSON record and the shape it came in. Unparseable ones are quarantined."""
-    results = read_input(spark, data_dir, "extraction_results").distinct()
-    normalized = checkpoint(records.normalize_payloads(results))
+    results = read_spread(spark, data_dir, "extraction_results")
+    normalized = checkpoint(records.normalize_payloads(results).dropDuplicates(["parse_id"]))
     quarantine = Table.create(spark, new_folder(spark, "database"), QUARANTINE)
     record_once(quarantine, normalized.where(F.col("reason") == records.UNPARSEABLE))
     return normalized.select("parse_id", "file_url", "outcome", "n_items", "n_fields", "record_json")

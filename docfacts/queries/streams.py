@@ -52,7 +52,7 @@ def stream_latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow the extraction results; the one current filing of each document."""
     database = FilingsDatabase.create(spark, new_folder(spark, "database"), VERSIONED_FILINGS)
     job = partial(loaders.keep_latest_filings, database=database)
-    replay(job, read_input(spark, data_dir, "extraction_results"))
+    replay(job, read_spread(spark, data_dir, "extraction_results"))
     filings = database.filings.read().select(
         "file_url",
         "parse_id",

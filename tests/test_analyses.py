@@ -152,7 +152,9 @@ def test_rewordings_in_the_sample(spark, data_root):
     assert_all_rewordings_found(tuples(analyses.reworded_risks(spark, data_dir)), candidates)
 
 
-def test_rewordings_in_crowded_buckets(spark, odd_dir, at_scale, monkeypatch):
+@pytest.mark.parametrize("carried_tokens", [rewording.MAX_CARRIED_TOKENS, 6])
+def test_rewordings_in_crowded_buckets(spark, odd_dir, at_scale, monkeypatch, carried_tokens):
+    monkeypatch.setattr(rewording, "MAX_CARRIED_TOKENS", carried_tokens)
     monkeypatch.setattr(rewording, "BLOCK_SIZE", 7)
     chance = random.Random(0)
     texts = [", ".join(chance.choices("abcdefghijklmnÉé", k=chance.randint(0, 16))) for _ in range(600)]
