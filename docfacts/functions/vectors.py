@@ -1,10 +1,8 @@
-"""Arithmetic on embeddings held as arrays, in double precision."""
+"""Embeddings held as arrays."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from docfacts.functions.binding import let
-
 DIMENSIONS = 64
 
 
@@ -16,27 +14,7 @@ def is_usable(vector: Column, dimensions: int = DIMENSIONS) -> Column:
     return complete & (largest > 0) & (largest < float("inf"))
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
-
-
-def norm(vector: Column) -> Column:
-    """The Euclidean length."""
-    return F.sqrt(
-        F.aggregate(vector, F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    )
-
-
-def unit(vector: Column) -> Column:
-    """The vector scaled to length 1. A zero vector stays zero."""
-    return let(
-        norm(vector),
-        lambda length: F.transform(vector, lambda x: F.when(length > 0, x / length).otherwise(0.0)),
-    )
-
-
 def distance(left: Column, right: Column) -> Column:
-    """The Euclidean distance."""
-    return norm(F.zip_with(left, right, lambda a, b: a - b))
+    """The Euclidean distance between two arrays of doubles."""
+    squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -1,37 +1,71 @@
 """Group embeddings by direction with k-means."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from docfacts.functions import vectors
 from docfacts.functions.binding import literal
+from docfacts.operators.scoring import as_matrix
 from docfacts.operators.search import with_usable_embedding
 from docfacts.sources.scratch import checkpoint
 
 _SEED = 7
 
 
-def directions(passages: DataFrame) -> DataFrame:
-    """``(passage_id, features)``: each embedding scaled to length 1, as a Spark ML vector."""
-    raw = passages.select("passage_id", array_to_vector(F.col("embedding")).alias("raw"))
+def fit_k_means(rows: DataFrame, k: int, iterations: int) -> KMeansModel:
+    """Cluster the ``features`` of at least one row. Few distinct rows give fewer than ``k`` centres."""
+    estimator = KMeans(k=k, maxIter=iterations, tol=1e-2, seed=_SEED, predictionCol="cluster_id")
+    return estimator.fit(rows.select("features"))
+
+
+def _with_direction(rows: DataFrame) -> DataFrame:
+    """Add ``features``: the ``embedding`` scaled to length 1, as a Spark ML vector."""
+    raw = rows.withColumn("raw", array_to_vector(F.col("embedding")))
     return Normalizer(inputCol="raw", outputCol="features").transform(raw).drop("raw")
 
 
-def fit_k_means(rows: DataFrame, k: int, iterations: int, **settings) -> KMeansModel:
-    """Cluster the ``features`` of at least one row. Few distinct rows give fewer than ``k`` centres."""
-    estimator = KMeans(k=k, maxIter=iterations, tol=1e-2, seed=_SEED, **settings)
-    return estimator.setPredictionCol("cluster_id").fit(rows.select("features"))
+def nearest_centre(embedding: Column, centres: np.ndarray) -> Column:
+    """The number of the row of ``centres``, each of length 1, that has the highest cosine."""
+
+    @F.arrow_udf("int")
+    def nearest(embeddings: pa.Array) -> pa.Array:
+        return pa.array((as_matrix(embeddings) @ centres.T).argmax(axis=1), pa.int32())
+
+    return nearest(embedding)
+
+
+def place_centres(rows: DataFrame, k: int, iterations: int = 3) -> np.ndarray:
+    """Up to ``k`` centres of length 1 among the embeddings of at least one row.
+
+    This rough spherical k-means suits a ``k`` in the thousands, where ``fit_k_means`` is slow.
+    Copies of an embedding count once, so that they do not attract many centres.
+    """
+    points = checkpoint(_with_direction(rows.select("embedding").distinct()))
+    sums = points.orderBy(F.xxhash64("embedding")).select("features").take(k)
+    for _ in range(iterations):
+        assigned = points.withColumn("centre", nearest_centre(F.col("embedding"), _unit_rows(sums)))
+        totals = assigned.groupBy("centre").agg(Summarizer.sum(F.col("features")).alias("features"))
+        sums = sorted(totals.collect())
+    return _unit_rows(sums)
+
+
+def _unit_rows(rows: list[Row]) -> np.ndarray:
+    matrix = np.array([row.features.toArray() for row in rows])
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
 
 
 def cluster_passages(
     passages: DataFrame, k: int = 20, iterations: int = 30, dimensions: int = vectors.DIMENSIONS
 ) -> DataFrame:
     """Give each passage a ``cluster_id``, and the ``distance`` of its direction from that cluster's mean."""
-    points = checkpoint(directions(with_usable_embedding(passages, dimensions)))
+    points = _with_direction(with_usable_embedding(passages, dimensions))
+    points = checkpoint(points.select("passage_id", "features"))
     if points.isEmpty():
         return points.select("passage_id", F.lit(0).alias("cluster_id"), F.lit(0.0).alias("distance"))
     assigned = fit_k_means(points, k, iterations).transform(points)

@@ -17,19 +17,19 @@ MAX_BROADCAST_BYTES = 256 * 2**20
 _ROW_OVERHEAD_BYTES = 64
 
 
-def filter_by_keys(
-    rows: DataFrame, keys: DataFrame, on: list[str] | list[Column], how: str = "left_semi"
-) -> DataFrame:
-    """A semi- or anti-join that leaves a large table where it lies, if its ``keys`` are few enough.
+def fits_broadcast(keys: DataFrame) -> bool:
+    """Whether a table of keys, measured in a pass of its own, may be sent to every executor."""
+    width = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    return (keys.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
-    The keys are measured in a pass of their own. They are broadcast if they fit; otherwise both
-    sides are shuffled as usual.
-    """
-    if not is_small(rows):
-        width = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
-        if (keys.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES:
-            keys = F.broadcast(keys)
-    return rows.join(keys, on, how)
+
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that match one of the distinct ``keys``. They are shuffled only if the keys are many."""
+    if is_small(rows):
+        return rows.join(keys, keys.columns, "left_semi")
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
+    return lookup_join(rows, keys, keys.columns, "left_semi")
 
 
 def lookup_join(
@@ -75,10 +75,11 @@ def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> list[dict]:
     There can be no more of them than four times the number of tasks.
     """
     n_shares = 4 * shuffle_partitions(rows)
+    # The rollup adds the total as the count of a null hash.
     counts = rows.select(F.xxhash64(*keys).alias("hash")).rollup("hash").count()
     candidates = counts.where(F.col("count") > MIN_HOT_ROWS).orderBy(F.desc("count"))
     largest = dict(candidates.take(n_shares + 1))
-    share = max(largest.pop(None, 0) / n_shares, MIN_HOT_ROWS)
+    share = largest.pop(None, 0) / n_shares
     return [{"_hash": key, "_salts": math.ceil(n / share)} for key, n in largest.items() if n > share]
 
 
@@ -87,7 +88,7 @@ def narrow_to(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame
 
     The result holds at least the stored rows whose key is in the batch.
     """
-    return stored if is_small(stored) else filter_by_keys(stored, batch.select(*keys).distinct(), keys)
+    return stored if is_small(stored) else having_keys(stored, batch.select(*keys).distinct())
 
 
 def not_stored(batch: DataFrame, stored: DataFrame, keys: list[str]) -> DataFrame:

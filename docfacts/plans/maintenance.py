@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.operators.joins import filter_by_keys
+from docfacts.operators.joins import having_keys
 from docfacts.operators.records import mention_rows, salvage_records, with_listed_mentions
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.parallel import concurrently
@@ -31,9 +31,9 @@ def backfill_mentions(database: FilingsDatabase) -> Load:
     )
     present = database.mentions.read().select(*key).distinct()
     with staged(expected.join(present, key, "left_anti")) as gaps:
-        affected = filter_by_keys(filings, gaps.select("file_url").distinct(), ["file_url"])
+        affected = having_keys(filings, gaps.select("file_url").distinct())
         listed = mention_rows(salvage_records(affected))
-        return database.mentions.append(listed.distinct().join(gaps, key, "left_semi"))
+        return database.mentions.append(having_keys(listed, gaps).distinct())
 
 
 def remove_copies(database: FilingsDatabase) -> None:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from docfacts.functions import vectors
 from docfacts.functions.binding import literal
-from docfacts.operators.clustering import directions, fit_k_means
+from docfacts.operators.clustering import nearest_centre, place_centres
 from docfacts.operators.plugins import Model, apply_model
-from docfacts.operators.scoring import as_matrix, best_passages
+from docfacts.operators.scoring import best_passages
 from docfacts.operators.search import COSINE_DECIMALS, cosines, with_usable_embedding
 from docfacts.sources.scratch import checkpoint
 
@@ -31,16 +31,14 @@ _CELLS = "cell INT, n_passages BIGINT, centre ARRAY<DOUBLE>"
 _ENTRIES = "cell INT, passage_id BIGINT, page_url STRING, embedding ARRAY<FLOAT>"
 
 
-def _place_centres(passages: DataFrame, dimensions: int) -> np.ndarray:
+def _cell_centres(passages: DataFrame, dimensions: int) -> np.ndarray:
     """The cells' centres, as rows of length 1. A sample of the passages is enough to place them."""
     n_passages = passages.count()
     if n_passages == 0:
-        return np.empty((0, dimensions), np.float32)
+        return np.empty((0, dimensions))
     n_cells = min(max(math.isqrt(n_passages), 2), _MAX_CELLS)
     sample = passages.sample(min(1.0, n_cells * _TRAINING_PASSAGES_PER_CELL / n_passages), seed=0)
-    model = fit_k_means(directions(sample), n_cells, iterations=6, initMode="random", solver="block")
-    centres = np.array(model.clusterCenters(), np.float32)
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
+    return place_centres(sample, n_cells)
 
 
 def _by_cell(questions: pa.Table, entries: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
@@ -68,14 +66,8 @@ class VectorIndex:
         """Index every passage with a usable embedding, in a new folder."""
         usable = with_usable_embedding(passages, dimensions)
         usable = usable.select("passage_id", "page_url", "embedding")
-        centres = _place_centres(usable, dimensions)
-
-        @F.arrow_udf("int")
-        def nearest_cell(embeddings: pa.Array) -> pa.Array:
-            closeness = as_matrix(embeddings).astype(np.float32) @ centres.T
-            return pa.array(closeness.argmax(axis=1), pa.int32())
-
-        entries = checkpoint(usable.withColumn("cell", nearest_cell("embedding")))
+        centres = _cell_centres(usable, dimensions)
+        entries = checkpoint(usable.withColumn("cell", nearest_centre(F.col("embedding"), centres)))
         # Files hold ranges of cells, which lets a search skip the others. The passage id in the
         # range lets a crowded cell span several files.
         ordered = entries.repartitionByRange("cell", "passage_id").sortWithinPartitions("cell")

@@ -11,7 +11,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docfacts.operators.joins import filter_by_keys
+from docfacts.operators.joins import having_keys
 from docfacts.operators.plugins import Model, apply_model
 
 NOT_FOUND = "not_found"
@@ -52,7 +52,7 @@ class TableStore:
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Filter the table by the URLs; content is shuffled only if they are too many to send."""
         wanted = _distinct_urls(urls)
-        found = filter_by_keys(self.files.select("file_url", "content"), wanted, ["file_url"])
+        found = having_keys(self.files.select("file_url", "content"), wanted)
         missing = wanted.join(found.select("file_url"), "file_url", "left_anti")
         missing = missing.withColumn("reason", F.lit(NOT_FOUND))
         return as_fetched(found).unionByName(missing, allowMissingColumns=True)

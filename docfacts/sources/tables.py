@@ -19,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docfacts.operators.joins import filter_by_keys
+from docfacts.operators.joins import fits_broadcast
+from docfacts.operators.partitions import is_small
 from docfacts.sources import files
 
 APPEND, MERGE, REWRITE = "append", "merge", "rewrite"
@@ -117,7 +118,10 @@ class Table:
             retired = self._scan(merges).where(F.col(_RETIRES)).select(*self.merge_key, "load")
             withdrawn = [rows[name].eqNullSafe(retired[name]) for name in self.merge_key]
             withdrawn.append(rows["load"] < retired["load"])
-            rows = filter_by_keys(rows, retired, withdrawn, "left_anti")
+            # Beyond the limit both sides are plain shuffles, whose hot partitions Spark splits.
+            if not is_small(rows) and fits_broadcast(retired):
+                retired = F.broadcast(retired)
+            rows = rows.join(retired, withdrawn, "left_anti")
         return rows.select(*self.schema.names)
 
     def read_load(self, load: Load) -> DataFrame:

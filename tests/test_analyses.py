@@ -134,7 +134,8 @@ def test_latency_percentiles_are_within_half_a_percent_in_rank(spark, data_root,
     for data_dir in (f"{data_root}/sf0.1", odd_dir):
         exact = bag(run_duckdb(audits_sql.DAILY_LATENCIES, data_dir))
         estimates = bag(audits.approx_ingestion_latency(spark, data_dir))
-        for (*key, latencies), (day, channel, n, *percentiles, greatest) in zip(exact, estimates, strict=True):
+        for (*key, latencies), estimate in zip(exact, estimates, strict=True):
+            day, channel, n, *percentiles, greatest = estimate
             assert (day, channel, n, greatest) == (*key, len(latencies), latencies[-1])
             for q, value in zip((0.5, 0.9, 0.99), percentiles):
                 low, high = math.floor((q - 0.005) * n), math.ceil((q + 0.005) * n) + 1

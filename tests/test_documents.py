@@ -170,7 +170,9 @@ def test_the_first_whole_header_line_counts(spark):
     header = " B (Overseas) Co. (B.X); Form 10-Q/A; Filed May 2, 2025; FY2025 Q1"
     text = "\r\n".join([*near_misses, "AI risk\f" + header, "C (C); Form 8-K; Filed d; FY2020", "AI risk"])
     record = extraction.extract_filings(documents(spark, a=text), AI_RISK_RULES)
-    assert tuples(record, *HEADER_FIELDS) == [(" B (Overseas) Co.", "B.X", "10-Q/A", "May 2, 2025", "2025", "Q1")]
+    assert tuples(record, *HEADER_FIELDS) == [
+        (" B (Overseas) Co.", "B.X", "10-Q/A", "May 2, 2025", "2025", "Q1")
+    ]
 
 
 def test_the_cover_is_read_only_when_asked_for(spark):

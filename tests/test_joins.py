@@ -29,11 +29,11 @@ def test_a_hot_key_is_spread_over_tasks(spark, at_scale, skewed):
 
 def test_keys_are_broadcast_only_if_they_fit(spark, at_scale, skewed, monkeypatch):
     def plan():
-        return physical_plan(joins.filter_by_keys(skewed, spark.range(9).toDF("key"), ["key"]))
+        return physical_plan(joins.having_keys(skewed, spark.range(9).toDF("key")))
 
-    assert "Broadcast" not in plan()
+    assert "SortMergeJoin" in plan()
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 1000)
-    assert "Broadcast" in plan()
+    assert "BroadcastHashJoin" in plan() and "Exchange hashpartitioning" not in plan()
 
 
 @pytest.mark.parametrize("threshold", ["1000", "1"])

@@ -25,9 +25,11 @@ def test_classes_are_offered_by_description_and_replies_are_checked(spark):
         assert "- a: About apples.\n- b: About boats." in prompt
         return replies[prompt.split("\n")[-2]]
 
-    pages = frame(spark, "file_url STRING, page_number INT, page_text STRING", [(t, 1, t) for t in [*replies, "raises"]])
+    rows = [(text, 1, text) for text in [*replies, "raises"]]
+    pages = frame(spark, "file_url STRING, page_number INT, page_text STRING", rows)
     classes = [PageClass("a", "About apples."), PageClass("b", "About boats.")]
-    assert bag(prompting.classify_with_model(pages, classes, Model.of(reply)), "file_url", "page_classes", "reason") == [
+    outcomes = prompting.classify_with_model(pages, classes, Model.of(reply))
+    assert bag(outcomes, "file_url", "page_classes", "reason") == [
         ("chatty", None, "unparseable"),
         ("fenced", ["a", "b"], None),
         ("listed", [], None),
@@ -39,7 +41,8 @@ def test_classes_are_offered_by_description_and_replies_are_checked(spark):
 def test_long_documents_are_read_whole_in_several_prompts(spark):
     sentences = [f"AI risk number {i}." for i in range(120)]
     pages = [" ".join(sentences[:90]), "A (A); Form 10-K; Filed d; FY2025\nWe invest in AI.", *sentences[90:]]
-    files = frame(spark, "file_url STRING, content BINARY", [("long", "\f".join(pages).encode()), ("bad", None)])
+    contents = [("long", "\f".join(pages).encode()), ("bad", None)]
+    files = frame(spark, "file_url STRING, content BINARY", contents)
     calls, answer = spark.sparkContext.accumulator(0), offline_models.FILING_EXTRACTOR.load("cpu")
 
     def reply(prompt):

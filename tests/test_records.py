@@ -30,12 +30,13 @@ def test_only_exactly_one_valid_value_is_parsed(spark):
 
 
 def test_shapes(spark):
+    without_record = ["[]", "3", "null", '"{}"', '[3, {"a": 1}]', '[[{"a": 1}]]', "[null]"]
     cases = {
         ' {"a": null, "A": 1, "a": 2}\n': ("object", {"a": 2, "A": 1}),
         '[{"a": {"b": [1.5, "é"]}}, {"c": 1}]': ("list", {"a": {"b": [1.5, "é"]}}),
         "{}": ("object", {}),
         "[{}]": ("list", {}),
-        **dict.fromkeys(["[]", "3", "null", '"{}"', '[3, {"a": 1}]', '[[{"a": 1}]]', "[null]"], ("empty", {})),
+        **dict.fromkeys(without_record, ("empty", {})),
     }
     rows = tuples(records.normalize_payloads(results(spark, *cases)), "outcome", "record_json", "n_fields")
     assert [(outcome, json.loads(text)) for outcome, text, _ in rows] == list(cases.values())
@@ -101,7 +102,8 @@ def test_every_item_of_the_list_is_a_mention(spark):
 
 
 def test_mentions_survive_their_json(spark):
-    mention = dict.fromkeys(MENTION.names) | {"risk_description": 'a "b" \\ \r\n\x00 é 😀 \u2028', "citation": ""}
+    text = 'a "b" \\ \r\n\x00 é 😀 \u2028'
+    mention = dict.fromkeys(MENTION.names) | {"risk_description": text, "citation": ""}
     parsed = records.parse_records(results(spark, json.dumps({"ai_risk_mentions": [mention]})))
     stored = records.filing_rows(succeeded(parsed))
     assert json.loads(stored.first().ai_risk_mentions) == [mention]
@@ -110,7 +112,7 @@ def test_mentions_survive_their_json(spark):
 
 
 def test_stored_lists_are_counted_only_if_valid(spark):
-    cases = {"[]": 0, ' [1, null, [2, 3]] ': 3, "[1] x": None, "['a']": None, '"[1]"': None, "{}": None, None: None}
+    cases = {"[]": 0, " [1, null, [2, 3]] ": 3} | dict.fromkeys(["[1] x", "['a']", '"[1]"', "{}", None])
     filings = frame(spark, "ai_risk_mentions STRING", [(text,) for text in cases])
     assert tuples(records.with_listed_mentions(filings)) == list(cases.items())
 

@@ -80,3 +80,12 @@ def test_a_reopened_index_reads_only_some_cells(spark, data_root, tmp_path):
     hits = VectorIndex(spark, str(tmp_path)).search(read_input(spark, data_dir, "kb_questions").limit(2))
     assert hits.count() == 20
     assert "PushedFilters: [In(cell" in physical_plan(hits)
+
+
+def test_an_index_of_mostly_copies(spark, tmp_path):
+    passages = spark.range(900).selectExpr(
+        "id AS passage_id", "'page' AS page_url", "array(1.0F, float(greatest(id - 897, 0))) AS embedding"
+    )
+    questions = frame(spark, "question_id LONG, embedding ARRAY<FLOAT>", [(1, [1.0, 2.0])])
+    hits = VectorIndex.build(passages, str(tmp_path), dimensions=2).search(questions, k=4)
+    assert sorted(tuples(hits, "hit_rank", "passage_id")) == [(1, 899), (2, 898), (3, 0), (4, 1)]

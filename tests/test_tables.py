@@ -59,6 +59,7 @@ def test_merges_replace_delete_and_insert(table, rows):
     assert bag(table.read()) == expected
     assert all(load.run_id in path for path in table.read().inputFiles())
     assert before.count() == 5
+    assert len(table.unused_folders()) == 4 and load.path not in table.unused_folders()
 
 
 def test_failed_and_unfinished_writes_are_invisible(table, rows):
