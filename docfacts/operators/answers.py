@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfacts.operators.joins import lookup_join
+from docfacts.operators.pages import select_page_numbers
 from docfacts.operators.ranking import latest_per_key
 from docfacts.schemas import RISK_PAGE_CLASS
 
@@ -88,10 +89,4 @@ def select_classified_pages(
     wanted = latest_classifications(classifications).select(
         "file_url", class_page_numbers(page_class).alias("numbers")
     )
-    listed = F.filter("pages", lambda page: F.array_contains("numbers", page["page_number"]))
-    return (
-        documents.join(wanted.where(F.size("numbers") > 0), "file_url")
-        .withColumn("pages", listed)
-        .where(F.col("reason").isNotNull() | (F.size("pages") > 0))
-        .drop("numbers")
-    )
+    return select_page_numbers(documents.join(wanted.where(F.size("numbers") > 0), "file_url"), "numbers")

@@ -42,15 +42,15 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``lookup`` that has few rows per key.
 
-    A small lookup is broadcast by Spark, and then skew does not matter. Otherwise the keys are
+    If either side is small enough to be broadcast, skew does not matter. Otherwise the keys are
     counted first. The rows of a hot key are divided among as many salts as they need, and only the
     lookup rows of such keys are repeated. ``n_rows``, a bound on the number of rows, saves that
     count where it is too low for any key to be hot.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would show the repeated lookup rows")
-    harmless = (n_rows is not None and n_rows <= MIN_HOT_ROWS) or is_small(lookup)
-    if harmless or not (hot := _salts_of_hot_keys(rows, keys)):
+    few_rows = is_small(rows) if n_rows is None else n_rows <= MIN_HOT_ROWS
+    if few_rows or is_small(lookup) or not (hot := _salts_of_hot_keys(rows, keys)):
         return rows.join(lookup, keys, how)
 
     salts_by_hash = literal(hot, "array<struct<_hash: bigint, _salts: int>>")

@@ -75,8 +75,16 @@ def select_pages(documents: DataFrame, wanted: Callable[[Column], Column]) -> Da
 
     Failed documents pass through, on their way to the quarantine.
     """
-    kept = F.filter("pages", lambda page: wanted(page["page_text"]))
-    selected = with_computed(documents, "pages", kept)
+    return _keep_pages(documents, lambda page: wanted(page["page_text"]))
+
+
+def select_page_numbers(documents: DataFrame, numbers: str) -> DataFrame:
+    """Like ``select_pages``, for the pages that each document lists in its column ``numbers``."""
+    return _keep_pages(documents, lambda page: F.array_contains(numbers, page["page_number"])).drop(numbers)
+
+
+def _keep_pages(documents: DataFrame, keep: Callable[[Column], Column]) -> DataFrame:
+    selected = with_computed(documents, "pages", F.when(F.col("reason").isNull(), F.filter("pages", keep)))
     return selected.where(F.col("reason").isNotNull() | (F.size("pages") > 0))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, S
 from docfacts.functions import json_values
 from docfacts.functions.text import bounded_pieces
 from docfacts.operators.lexicons import PageClass
-from docfacts.operators.pages import page_rows
+from docfacts.operators.pages import page_rows, select_page_numbers
 from docfacts.operators.partitions import shuffle_partitions
 from docfacts.operators.plugins import Model, apply_model
 from docfacts.operators.records import UNPARSEABLE, payload_record
@@ -48,6 +48,27 @@ def classify_with_model(
     return answers.withColumn("page_classes", F.array_intersect(known, "page_classes"))
 
 
+def select_pages_with_model(
+    documents: DataFrame, page_class: PageClass, model: Model, max_chars: int = MAX_PROMPT_CHARS
+) -> DataFrame:
+    """Cut documents down to the pages that the model gives the class.
+
+    A document with a page that could not be judged fails as a whole, rather than be half read.
+    """
+    member = F.array_contains("page_classes", page_class.name)
+    verdicts = (
+        classify_with_model(page_rows(documents), [page_class], model, max_chars)
+        .groupBy("file_url")
+        .agg(
+            F.collect_list(F.when(member, F.col("page_number"))).alias("numbers"),
+            F.max(F.struct("reason", "detail")).alias("failure"),
+        )
+    )
+    failures = {name: F.coalesce(name, f"failure.{name}") for name in ("reason", "detail")}
+    judged = documents.join(verdicts, "file_url", "left").withColumns(failures).drop("failure")
+    return select_page_numbers(judged, "numbers")
+
+
 def extract_filings_with_model(
     documents: DataFrame, model: Model, max_chars: int = MAX_PROMPT_CHARS
 ) -> DataFrame:

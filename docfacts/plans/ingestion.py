@@ -5,16 +5,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from docfacts.operators import prompting
 from docfacts.operators.extraction import extract_filings
 from docfacts.operators.joins import not_stored
-from docfacts.operators.lexicons import Rules
+from docfacts.operators.lexicons import PageClass, Rules
 from docfacts.operators.pages import failed, parse_documents, succeeded
 from docfacts.operators.plugins import Model
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.parallel import concurrently
 from docfacts.plans.quarantine import record_once
 from docfacts.sources.pdf import PageReader
-from docfacts.sources.scratch import staged
+from docfacts.sources.scratch import checkpoint, staged
 from docfacts.sources.stores import DocumentStore
 from docfacts.sources.tables import Load
 
@@ -36,6 +37,23 @@ class RuleExtraction:
         return extract_filings(documents, self.rules, self.context_pages)
 
 
+@dataclass(frozen=True)
+class ModelExtraction:
+    """An ``Extraction`` by a language model, which first picks the pages of a class and then reads them."""
+
+    model: Model
+    page_class: PageClass
+    pdf_reader: PageReader | None = None
+    ocr: Model | None = None
+    max_chars: int = prompting.MAX_PROMPT_CHARS
+
+    def __call__(self, files: DataFrame) -> DataFrame:
+        # Each step reads the result of the one before twice, and none is cheap to repeat.
+        documents = checkpoint(parse_documents(files, self.pdf_reader, self.ocr))
+        selected = prompting.select_pages_with_model(documents, self.page_class, self.model, self.max_chars)
+        return prompting.extract_filings_with_model(checkpoint(selected), self.model, self.max_chars)
+
+
 def store_outcomes(
     database: FilingsDatabase, outcomes: DataFrame, write: Callable[[DataFrame], Load]
 ) -> Load:

@@ -6,6 +6,8 @@ from docfacts.operators import extraction, prompting
 from docfacts.operators.lexicons import PageClass
 from docfacts.operators.pages import parse_documents, select_pages, succeeded
 from docfacts.operators.plugins import Model
+from docfacts.plans.database import FilingsDatabase
+from docfacts.plans.ingestion import ModelExtraction, ingest_files
 from docfacts.presets import offline_models
 from docfacts.presets.ai_risk import AI_RISK_RULES
 from docfacts.queries import knowledge_sql, learning
@@ -79,6 +81,27 @@ def test_the_model_sees_only_the_classified_pages_and_fills_both_tables(spark, o
     ]
 
 
+def test_a_model_picks_the_pages_and_then_reads_them(spark, tmp_path):
+    calls = spark.sparkContext.accumulator(0)
+
+    def reply(prompt):
+        calls.add(1)
+        instruction, _, text = prompt.partition("<document>")
+        assert "garbled" not in text
+        if "- wanted: About pears." in instruction:
+            return json.dumps({"page_classes": ["wanted"] if "pears" in text else []})
+        return json.dumps({"company_name": " ".join(text.split()[:-1]), "ai_risk_mentions": [{}]})
+
+    contents = {"a": b"plums\fpears", "b": b"plums", "c": b"pears\fgarbled", "d": None}
+    database = FilingsDatabase.create(spark, str(tmp_path))
+    extract = ModelExtraction(Model.of(reply), PageClass("wanted", "About pears."))
+    ingest_files(database, frame(spark, "file_url STRING, content BINARY", contents.items()), extract)
+    assert tuples(database.mentions.read(), "file_url", "company_name") == [("a", "[Page 2] pears")]
+    failures = bag(database.quarantine.read(), "file_url", "reason")
+    assert failures == [("c", "model_failed"), ("d", "no_content")]
+    assert calls.value == 6
+
+
 def test_birth_dates_in_prose_agree_with_the_fact_tables(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     stated = dict(tuples(run_duckdb(knowledge_sql.LIVE_FACTS, data_dir), "url", "birth_date"))
