@@ -44,7 +44,7 @@ def _checked(mention: Column, page_numbers: Column) -> Column:
         first = F.get(F.filter(pages, holds), 0)["page_number"]
         return F.when(description != "", F.when(confirmed, cited).otherwise(first))
 
-    def judge(cited: Column, found: Column) -> Column:
+    def conclude(cited: Column, found: Column) -> Column:
         verdict = (
             F.when(description.isNull() | (description == ""), "no_description")
             .when(pages.isNull() | (F.size(pages) == 0), "no_source")
@@ -55,7 +55,7 @@ def _checked(mention: Column, page_numbers: Column) -> Column:
         return F.struct(cited.alias("cited_page"), verdict.alias("verdict"), found.alias("found_page"))
 
     number = F.get(F.regexp_extract_all(mention["citation"], F.lit(_CITED_PAGE), 1), 0)
-    return let(number.try_cast("int"), lambda cited: let(locate(cited), partial(judge, cited)))
+    return let(number.try_cast("int"), lambda cited: let(locate(cited), partial(conclude, cited)))
 
 
 def classifier_agreement(pages: DataFrame, classifications: DataFrame, rules: Rules) -> DataFrame:

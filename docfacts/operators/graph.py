@@ -50,27 +50,26 @@ def breadth_first(starts: DataFrame, adjacency: DataFrame) -> DataFrame:
     stored or checkpointed. A pass takes several hops, which share one exchange of the nodes that are
     still unexpanded; each hop shuffles only what the pass has found.
     """
-    reached = checkpoint(starts.select("node", F.lit(0).alias("depth")).distinct())
-    depth, level = F.col("depth"), 0
-    while not (found := reached.where(depth == level)).isEmpty():
-        unexpanded = adjacency.join(reached.where(depth < level), "node", "left_anti")
+    newest = F.col("newest")
+    reached = starts.select("node", F.lit(0).alias("depth"), F.lit(True).alias("newest"))
+    reached = checkpoint(reached.distinct())
+    # In a hop every node stays, at position 0, and the newest ones also lead on to their targets.
+    onward = F.coalesce(F.when(newest, F.col("targets")), F.array())
+    steps = F.posexplode(F.array_prepend(onward, F.col("node"))).alias("position", "node")
+    moved = F.col("position") > 0
+    arrival = {"depth": F.col("depth") + moved.cast("int"), "newest": moved}
+
+    while not (found := reached.where(newest)).isEmpty():
+        unexpanded = adjacency.join(reached.where(~newest), "node", "left_anti")
         for _ in range(_HOPS_PER_CHECKPOINT):
-            found = _hop(found, unexpanded, level)
-            level += 1
-        reached = checkpoint(_least_depth(reached.unionByName(found)))
-    return reached
+            visits = found.join(unexpanded, "node", "left").select("depth", steps)
+            found = _first_visits(visits.withColumns(arrival))
+        reached = checkpoint(_first_visits(reached.withColumn("newest", F.lit(False)).unionByName(found)))
+    return reached.drop("newest")
 
 
-def _hop(found: DataFrame, adjacency: DataFrame, level: int) -> DataFrame:
-    onward = F.coalesce(F.when(F.col("depth") == level, F.col("targets")), F.array())
-    steps = found.join(adjacency, "node", "left").select(
-        "depth", F.posexplode(F.array_prepend(onward, F.col("node"))).alias("position", "node")
-    )
-    return _least_depth(steps.withColumn("depth", F.col("depth") + F.least("position", F.lit(1))))
-
-
-def _least_depth(visits: DataFrame) -> DataFrame:
-    return visits.groupBy("node").agg(F.min("depth").alias("depth"))
+def _first_visits(visits: DataFrame) -> DataFrame:
+    return visits.groupBy("node").agg(F.min("depth").alias("depth"), F.bool_and("newest").alias("newest"))
 
 
 def follow_chains(pointers: DataFrame) -> DataFrame:

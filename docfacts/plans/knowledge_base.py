@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.functions import urls
+from docfacts.functions.vectors import DIMENSIONS
 from docfacts.operators.chunks import chunk_texts, embed_chunks
 from docfacts.operators.crawl import FETCH_ORDER, current_fetches, of_page_type
-from docfacts.operators.joins import newer_than_stored
+from docfacts.operators.joins import having_keys, lookup_join, newer_than_stored
 from docfacts.operators.partitions import spread_if_small
 from docfacts.operators.plugins import Model
+from docfacts.operators.search import vector_search
 from docfacts.operators.web import event_rows, is_live, read_articles
 from docfacts.plans.parallel import concurrently
-from docfacts.sources.scratch import staged
+from docfacts.sources.scratch import checkpoint, staged
 from docfacts.sources.tables import Table, TableSpec
 
 FACTS = TableSpec(
@@ -69,3 +71,25 @@ class KnowledgeBase:
                 lambda: self.chunks.merge(chunks, changed, run_id),
             )
             self.versions.merge(changed, changed, run_id)
+
+    def ask(self, questions: DataFrame, k: int = 5, dimensions: int = DIMENSIONS) -> DataFrame:
+        """For each ``(question_id, question)``, the ``k`` nearest chunks with their page's facts.
+
+        The questions are embedded by the same model as the chunks, whose vectors have ``dimensions``.
+        """
+        asked = questions.select("question_id", F.col("question").alias("chunk_text"))
+        passages = self.chunks.read().withColumns(
+            {"passage_id": F.xxhash64("url", "chunk_index"), "page_url": F.col("url")}
+        )
+        hits = checkpoint(vector_search(embed_chunks(asked, self.embedder), passages, k, dimensions))
+        found = having_keys(passages.drop("embedding", "page_url"), hits.select("passage_id").distinct())
+        return lookup_join(hits, found.join(self.facts.read(), "url", "left"), ["passage_id"]).select(
+            "question_id",
+            "hit_rank",
+            "url",
+            "subject_name",
+            "birth_date",
+            "chunk_index",
+            "chunk_text",
+            "similarity",
+        )

@@ -74,6 +74,13 @@ def build_knowledge_base(spark: SparkSession, data_dir: str, page_type: str = "a
     )
 
 
+def ask_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build a knowledge base of all crawled pages, and answer each question from its wording."""
+    knowledge = KnowledgeBase(spark, new_folder(spark, "knowledge"))
+    knowledge.refresh(read_input(spark, data_dir, "crawled_pages"))
+    return knowledge.ask(read_input(spark, data_dir, "kb_questions"), k=5)
+
+
 def text_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text cut into chunks of 100 words, each overlapping the one before by 20."""
     return chunk_texts(read_spread(spark, data_dir, "documents"), "doc_id", "text")

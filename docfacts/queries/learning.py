@@ -1,4 +1,7 @@
-"""Jobs that learn from the tables, or that put the caller's language model to work."""
+"""Jobs that learn from the tables, or that put the caller's language model to work.
+
+Without a ``model``, the language-model jobs are rehearsed with a stand-in that knows only keywords.
+"""
 
 from datetime import UTC, datetime
 
@@ -7,15 +10,18 @@ from pyspark.sql import functions as F
 
 from docfacts.operators import crawl, labels, prompting, themes, web
 from docfacts.operators.answers import select_classified_pages
+from docfacts.operators.batches import requested_urls
 from docfacts.operators.clustering import cluster_passages
 from docfacts.operators.lexicons import read_page_classes
 from docfacts.operators.pages import page_rows, parse_documents
 from docfacts.operators.plugins import Model
 from docfacts.plans import learning
-from docfacts.plans.ingestion import ingest_files
+from docfacts.plans.ingestion import ModelExtraction, ingest_files, ingest_urls
 from docfacts.plans.quarantine import keep_successes
-from docfacts.presets import offline_models
-from docfacts.queries.common import new_database, read_text_documents, stored_filings
+from docfacts.presets.ai_risk import AI_RISK_RULES
+from docfacts.presets.keyword_model import KEYWORD_MODEL
+from docfacts.queries.common import new_database, read_store, read_text_documents, stored_filings
+from docfacts.schemas import RISK_PAGE_CLASS
 from docfacts.sources.inputs import read_input, read_spread
 from docfacts.sources.pdf import read_simple_pdf
 from docfacts.sources.scratch import checkpoint, new_folder
@@ -59,9 +65,7 @@ def risk_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.theme_trend(mentions, themes.assign_themes(mentions))
 
 
-def model_classify_pages(
-    spark: SparkSession, data_dir: str, model: Model = offline_models.PAGE_CLASSIFIER
-) -> DataFrame:
+def model_classify_pages(spark: SparkSession, data_dir: str, model: Model = KEYWORD_MODEL) -> DataFrame:
     """The classes of every text or PDF page, as a language model sees them from their descriptions."""
     classes = read_page_classes(read_input(spark, data_dir, "page_class_specs"))
     documents = parse_documents(read_spread(spark, data_dir, "filing_files"), read_simple_pdf)
@@ -71,9 +75,7 @@ def model_classify_pages(
     )
 
 
-def model_extract_filings(
-    spark: SparkSession, data_dir: str, model: Model = offline_models.FILING_EXTRACTOR
-) -> DataFrame:
+def model_extract_filings(spark: SparkSession, data_dir: str, model: Model = KEYWORD_MODEL) -> DataFrame:
     """Load new tables with what a language model reads on each file's classified risk pages."""
     classifications = read_input(spark, data_dir, "classify_results")
 
@@ -86,9 +88,18 @@ def model_extract_filings(
     return stored_filings(database)
 
 
-def model_extract_facts(
-    spark: SparkSession, data_dir: str, model: Model = offline_models.BIOGRAPHY_EXTRACTOR
-) -> DataFrame:
+def model_ingest_documents(spark: SparkSession, data_dir: str, model: Model = KEYWORD_MODEL) -> DataFrame:
+    """Load the requested filings with a language model alone: it finds the risk pages and reads them."""
+    classes = read_page_classes(read_input(spark, data_dir, "page_class_specs"))
+    risk_pages = next(each for each in classes + AI_RISK_RULES.classes if each.name == RISK_PAGE_CLASS)
+    urls = requested_urls(read_input(spark, data_dir, "ingest_requests"))
+    database = new_database(spark)
+    extract = ModelExtraction(model, risk_pages, read_simple_pdf)
+    ingest_urls(database, urls, read_store(spark, data_dir), extract)
+    return stored_filings(database)
+
+
+def model_extract_facts(spark: SparkSession, data_dir: str, model: Model = KEYWORD_MODEL) -> DataFrame:
     """The birth date, highlights and key events that a language model reads in each live article."""
     pages = crawl.current_fetches(read_input(spark, data_dir, "crawled_pages")).where(web.is_live())
     outcomes = prompting.extract_biographies_with_model(web.read_articles(pages, "body_text"), model)

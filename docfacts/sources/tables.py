@@ -164,13 +164,12 @@ class Table:
     def _scan(self, loads: list[Load]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_RETIRES, "boolean").add("load", "string")
         if not loads:
-            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema)
-            return self.spark.range(0).select(*nulls).limit(0)
+            return self.spark.range(0).select().to(schema).limit(0)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return reader.parquet(*(load.path for load in loads))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        return rows.select(*self.schema.names).to(self.schema)
 
     def _write(self, rows: DataFrame, mode: str, run_id: str | None) -> Load:
         run_id = run_id or new_run_id()

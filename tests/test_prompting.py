@@ -8,8 +8,8 @@ from docfacts.operators.pages import parse_documents, select_pages, succeeded
 from docfacts.operators.plugins import Model
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.ingestion import ModelExtraction, ingest_files
-from docfacts.presets import offline_models
 from docfacts.presets.ai_risk import AI_RISK_RULES
+from docfacts.presets.keyword_model import KEYWORD_MODEL
 from docfacts.queries import knowledge_sql, learning
 from docfacts.queries.common import read_text_documents
 from tests.support import bag, frame, run_duckdb, tuples
@@ -45,7 +45,7 @@ def test_long_documents_are_read_whole_in_several_prompts(spark):
     pages = [" ".join(sentences[:90]), "A (A); Form 10-K; Filed d; FY2025\nWe invest in AI.", *sentences[90:]]
     contents = [("long", "\f".join(pages).encode()), ("bad", None)]
     files = frame(spark, "file_url STRING, content BINARY", contents)
-    calls, answer = spark.sparkContext.accumulator(0), offline_models.FILING_EXTRACTOR.load("cpu")
+    calls, answer = spark.sparkContext.accumulator(0), KEYWORD_MODEL.load("cpu")
 
     def reply(prompt):
         calls.add(1)
@@ -64,7 +64,7 @@ def test_long_documents_are_read_whole_in_several_prompts(spark):
 def test_a_model_that_knows_the_rules_gives_the_records_of_the_rules(spark, data_root):
     documents = read_text_documents(spark, f"{data_root}/sf0.01")
     risk_pages = select_pages(documents, lambda text: AI_RISK_RULES.in_classes(text, "risk_factors"))
-    asked = prompting.extract_filings_with_model(risk_pages, offline_models.FILING_EXTRACTOR)
+    asked = prompting.extract_filings_with_model(risk_pages, KEYWORD_MODEL)
     expected = bag(succeeded(extraction.extract_filings(documents, AI_RISK_RULES)))
     assert expected and bag(succeeded(asked)) == expected
 
@@ -110,6 +110,11 @@ def test_birth_dates_in_prose_agree_with_the_fact_tables(spark, data_root):
     assert sum(stated[url] == born for url, born in read) > 0.95 * len(read)
 
 
-def test_the_offline_classifier_runs_over_the_sample(spark, data_root):
+def test_the_stand_in_classifies_and_ingests_the_sample(spark, data_root):
     classified = learning.model_classify_pages(spark, f"{data_root}/sf0.001")
     assert ("risk_factors",) in tuples(classified, "page_class")
+    stored = learning.model_ingest_documents(spark, f"{data_root}/sf0.001")
+    counts = tuples(stored, "num_ai_risk_mentions", "stored_mentions")
+    assert counts and all(reported == written for reported, written in counts)
+    with_risk_pages = classified.where("page_class = 'risk_factors'")
+    assert set(tuples(stored, "file_url")) <= set(tuples(with_risk_pages, "file_url"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from docfacts.operators import scoring
-from docfacts.operators.chunks import embed_chunks
+from docfacts.operators.chunks import embed_chunks, hashing_embedder
 from docfacts.operators.plugins import Model
 from docfacts.plans.vector_index import VectorIndex
 from docfacts.queries import knowledge, knowledge_sql
@@ -62,6 +62,21 @@ def test_blocks_and_batches_do_not_change_the_hits(spark, odd_dir, monkeypatch,
     assert_same_table(hits, run_duckdb(getattr(knowledge_sql, name.upper()), odd_dir))
 
 
+def test_asking_the_knowledge_base_finds_the_nearest_chunks(spark, data_root):
+    data_dir, embed = f"{data_root}/sf0.01", hashing_embedder().load("cpu")
+    columns = ("url", "subject_name", "birth_date", "chunk_index", "chunk_text")
+    stored = f"FROM ({knowledge_sql.LIVE_FACTS}) JOIN ({knowledge_sql.ARTICLE_CHUNKS}) USING (fetch_id)"
+    chunks = tuples(run_duckdb(stored, data_dir), *columns)
+    vectors = embed([chunk[-1] for chunk in chunks])
+    hits = knowledge.ask_knowledge_base(spark, data_dir).orderBy("hit_rank").collect()
+    for question_id, question, *_ in tuples(read_input(spark, data_dir, "kb_questions")):
+        cosines = vectors @ embed([question])[0]
+        answer = [hit for hit in hits if hit.question_id == question_id]
+        best = pytest.approx(sorted(cosines, reverse=True)[:5], abs=1e-6)
+        assert [hit.similarity for hit in answer] == best
+        assert [cosines[chunks.index(hit[2:-1])] for hit in answer] == best
+
+
 def test_the_index_finds_nearly_all_exact_hits(spark, data_root, odd_dir):
     for data_dir in (f"{data_root}/sf0.01", f"{data_root}/sf0.1", odd_dir):
         exact = sorted(tuples(run_duckdb(knowledge_sql.KNOWLEDGE_SEARCH, data_dir)))
