@@ -2,10 +2,9 @@ import os
 
 import pytest
 
-from docfacts.operators import joins
 from docfacts.session import build_session
 from tests.odd_tables import write_odd_tables
-from tests.support import configured
+from tests.support import large_table_paths
 
 
 @pytest.fixture(scope="session")
@@ -15,8 +14,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # The tests run thousands of tiny jobs, on which the optimising compiler never pays off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # Off the full hour, so that a job that depends on the session's zone fails its test.
@@ -42,9 +39,6 @@ def odd_dir(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def at_scale(spark, monkeypatch):
-    """Make small tables take the paths of large ones: nothing is small, and many keys are hot."""
-    monkeypatch.setattr(joins, "MIN_HOT_ROWS", 1)
-    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
-    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def at_scale(spark):
+    with large_table_paths(spark):
         yield

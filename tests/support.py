@@ -13,6 +13,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from docfacts.operators import joins
 from docfacts.sources.inputs import INPUT_SCHEMAS
 from docfacts.sources.tables import Table
 
@@ -30,6 +31,16 @@ def configured(spark, settings):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_table_paths(spark):
+    """Make small tables take the paths of large ones: nothing is small, and many keys are hot."""
+    with (
+        patch.multiple(joins, MIN_HOT_ROWS=1, MAX_BROADCAST_BYTES=-1),
+        configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+    ):
+        yield
+
+
 @contextmanager
 def failing_once(table_name):
     """Make the next write to the table with this name raise an ``OSError``."""

@@ -1,5 +1,8 @@
 """Every job whose result SQL can state, compared with DuckDB over the same tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
+
 import pytest
 
 from docfacts.queries import (
@@ -18,7 +21,7 @@ from docfacts.queries import (
     streams,
     streams_sql,
 )
-from tests.support import assert_same_table, run_duckdb, with_canonical_json
+from tests.support import assert_same_table, large_table_paths, run_duckdb, with_canonical_json
 
 EXPECTED = {
     documents.distinct_documents: documents_sql.DISTINCT_DOCUMENTS,
@@ -124,24 +127,37 @@ JSON_COLUMNS = {
     analyses.json_records: "record_json",
 }
 
-each_job = pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+
+def run_both(spark, job, data_dir):
+    return job(spark, data_dir).toArrow(), run_duckdb(EXPECTED[job], data_dir)
 
 
-def compare(spark, job, data_dir):
-    actual, expected = job(spark, data_dir).toArrow(), run_duckdb(EXPECTED[job], data_dir)
+def assert_agree(job, actual, expected):
     if job in OPEN_COLUMNS:
         actual = actual.drop_columns(OPEN_COLUMNS[job])
     if job in JSON_COLUMNS:
         actual, expected = (with_canonical_json(t, JSON_COLUMNS[job]) for t in (actual, expected))
     assert_same_table(actual, expected, ordered=job in SORTED)
-    return len(actual)
 
 
-@each_job
-def test_sample_tables(spark, data_root, job):
-    assert compare(spark, job, f"{data_root}/sf0.01") > 0
+@pytest.fixture(scope="module", params=["sample", "odd_rows_on_large_table_paths"])
+def runs(request, spark, data_root, odd_dir):
+    """The finished runs of all selected jobs. They go side by side, as one alone leaves the cores idle."""
+    is_sample = request.param == "sample"
+    data_dir = f"{data_root}/sf0.01" if is_sample else odd_dir
+    tests = [item for item in request.session.items if item.module is request.module]
+    selected = {test.callspec.params["job"] for test in tests}
+    with (
+        nullcontext() if is_sample else large_table_paths(spark),
+        ThreadPoolExecutor(4) as batch_pool,
+        ThreadPoolExecutor(1) as stream_pool,
+    ):
+        pools = {job: stream_pool if job.__module__ == streams.__name__ else batch_pool for job in selected}
+        return {job: pools[job].submit(run_both, spark, job, data_dir) for job in EXPECTED if job in pools}
 
 
-@each_job
-def test_odd_tables_on_the_paths_of_large_ones(spark, odd_dir, at_scale, job):
-    assert compare(spark, job, odd_dir) > 0
+@pytest.mark.parametrize("job", EXPECTED, ids=lambda job: job.__name__)
+def test_job_agrees_with_sql(runs, job):
+    actual, expected = runs[job].result()
+    assert len(expected) > 0
+    assert_agree(job, actual, expected)
