@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from docfacts.plans import maintenance, reporting
-from docfacts.plans.database import FILINGS, FilingsDatabase
+from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.ingestion import RuleExtraction, ingest_new_urls, ingest_urls
 from docfacts.plans.knowledge_base import KnowledgeBase
 from docfacts.presets.ai_risk import AI_RISK_RULES
@@ -27,7 +27,6 @@ from docfacts.sources.inputs import INPUT_SCHEMAS
 from docfacts.sources.json_records import json_array, write_json_records
 from docfacts.sources.pdf import read_simple_pdf
 from docfacts.sources.stores import FetcherStore, folder_store, web_fetcher
-from docfacts.sources.tables import Table
 
 
 def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -76,11 +75,7 @@ def _maintain(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fold a table's writes into one, and list the folders that are then no longer needed."""
-    table = Table(spark, options.database, options.table)
-    if table.name == FILINGS.name:
-        FilingsDatabase(spark, options.database).finish_interrupted()
-    table.compact()
-    print(*table.unused_folders(), sep="\n")
+    print(*maintenance.compact(spark, options.database, options.table), sep="\n")
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -20,6 +20,9 @@ from pyspark.sql.types import (
 from docfacts.functions import dates
 from docfacts.functions.binding import built_once, let, with_computed
 
+# Options for reading back JSON that this library wrote: damage is an error, a long string is not.
+STRICT_READING = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
+
 # Variant types whose text stands in for a string. Integers beyond 64 bits arrive as decimals.
 _TEXT_LIKE = ["STRING", "BOOLEAN", "BIGINT"]
 _LONG_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from docfacts.functions import formats
 from docfacts.functions.binding import with_computed
 from docfacts.functions.text import form_feed_pages
+from docfacts.operators.outcomes import as_outcomes
 from docfacts.operators.plugins import Model, apply_model
 from docfacts.sources.pdf import PageReader
-from docfacts.sources.stores import as_fetched
 
 NO_CONTENT = "no_content"
 NOT_UTF8 = "not_utf8"
@@ -34,8 +34,7 @@ def parse_documents(
     """
     content, texts = F.col("content"), F.col("texts")
     carried = [name for name in files.columns if name not in ("content", "reason", "detail")]
-    state = files if "reason" in files.columns else as_fetched(files)
-    state = state.withColumn("texts", F.lit(None).cast("array<string>"))
+    state = as_outcomes(files).withColumn("texts", F.lit(None).cast("array<string>"))
     if pdf_reader:
         state = _read(state, formats.is_pdf(content), Model.of(pdf_reader), UNREADABLE_PDF)
     if ocr:
@@ -91,13 +90,3 @@ def _keep_pages(documents: DataFrame, keep: Callable[[Column], Column]) -> DataF
 def page_rows(documents: DataFrame) -> DataFrame:
     """One row ``(file_url, page_number, page_text)`` per page."""
     return documents.select("file_url", F.inline("pages"))
-
-
-def succeeded(outcomes: DataFrame) -> DataFrame:
-    """The rows that have no failure, without the two failure columns."""
-    return outcomes.where(F.col("reason").isNull()).drop("reason", "detail")
-
-
-def failed(outcomes: DataFrame) -> DataFrame:
-    """The rows that have a ``reason`` for failing."""
-    return outcomes.where(F.col("reason").isNotNull())

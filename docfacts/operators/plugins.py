@@ -4,11 +4,14 @@ Readers, fetchers, OCR, language and embedding models all plug in here. Only the
 output cross into Python, in Arrow batches, and one bad input never costs another its result.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
+from itertools import pairwise
 from typing import Any
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -19,6 +22,9 @@ from pyspark.sql.types import DataType, StructType
 # From a batch of inputs to as many outputs.
 Predictor = Callable[[list], Sequence]
 
+# Outputs go back to Spark in lots of about this many. A short input, like a URL, can have a large one.
+_OUTPUTS_HELD = 32
+
 
 @dataclass(frozen=True)
 class Model:
@@ -53,7 +59,7 @@ def apply_model(
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predictor = cache(lambda: load(_task_device()))
-        for column in columns:
+        for column in _slices(columns, batch_size * math.ceil(_OUTPUTS_HELD / batch_size)):
             inputs, results = column.drop_null().to_pylist(), []
             for start in range(0, len(inputs), batch_size):
                 results += _predict(predictor(), inputs[start : start + batch_size])
@@ -65,6 +71,14 @@ def apply_model(
     return rows.withColumn("_result", call(model_input)).select(*rows.columns, "_result.*")
 
 
+def _slices(columns: Iterator[pa.Array], size: int) -> Iterator[pa.Array]:
+    """The same values in slices that each hold at most ``size`` which are not null."""
+    for column in columns:
+        filled = np.flatnonzero(column.is_valid())
+        for start, end in pairwise([0, *filled[size::size], len(column)]):
+            yield column[start:end]
+
+
 def _task_device() -> str:
     gpus = TaskContext.get().resources().get("gpu")
     return f"cuda:{gpus.addresses[0]}" if gpus else "cpu"

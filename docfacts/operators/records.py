@@ -121,10 +121,8 @@ def mention_rows(records: DataFrame, *extra_columns: str) -> DataFrame:
 
 def reread_records(filings: DataFrame) -> DataFrame:
     """The inverse of ``filing_rows``, for JSON that it wrote."""
-    options = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
-    return filings.withColumn(
-        "ai_risk_mentions", F.from_json("ai_risk_mentions", _MENTION_LIST, options)
-    )
+    mentions = F.from_json("ai_risk_mentions", _MENTION_LIST, json_values.STRICT_READING)
+    return filings.withColumn("ai_risk_mentions", mentions)
 
 
 def salvage_records(filings: DataFrame) -> DataFrame:

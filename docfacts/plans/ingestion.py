@@ -9,7 +9,8 @@ from docfacts.operators import prompting
 from docfacts.operators.extraction import extract_filings
 from docfacts.operators.joins import not_stored
 from docfacts.operators.lexicons import PageClass, Rules
-from docfacts.operators.pages import failed, parse_documents, succeeded
+from docfacts.operators.outcomes import failed, succeeded
+from docfacts.operators.pages import parse_documents
 from docfacts.operators.plugins import Model
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.parallel import concurrently

@@ -83,7 +83,8 @@ class KnowledgeBase:
         )
         hits = checkpoint(vector_search(embed_chunks(asked, self.embedder), passages, k, dimensions))
         found = having_keys(passages.drop("embedding", "page_url"), hits.select("passage_id").distinct())
-        return lookup_join(hits, found.join(self.facts.read(), "url", "left"), ["passage_id"]).select(
+        facts = having_keys(self.facts.read(), hits.select(F.col("page_url").alias("url")).distinct())
+        return lookup_join(hits, found.join(facts, "url", "left"), ["passage_id"]).select(
             "question_id",
             "hit_rank",
             "url",

@@ -2,12 +2,12 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.operators.joins import having_keys
 from docfacts.operators.records import mention_rows, salvage_records, with_listed_mentions
-from docfacts.plans.database import FilingsDatabase
+from docfacts.plans.database import FILINGS, FilingsDatabase
 from docfacts.plans.parallel import concurrently
 from docfacts.sources.scratch import staged
 from docfacts.sources.tables import Load, Table
@@ -49,6 +49,15 @@ def remove_copies(database: FilingsDatabase) -> None:
     concurrently(database.spark, *(partial(rewrite, t) for t in (database.filings, database.mentions)))
 
 
+def compact(spark: SparkSession, location: str, name: str) -> list[str]:
+    """Fold the writes of any table into one, and return the folders that it then no longer needs."""
+    table = Table(spark, location, name)
+    if table.name == FILINGS.name:
+        FilingsDatabase(spark, location).finish_interrupted()
+    table.compact()
+    return table.unused_folders()
+
+
 def describe(table: Table) -> DataFrame:
     """One row per column: ``(table_name, column_name, data_type, row_count)``."""
     rows = table.read()

@@ -1,8 +1,4 @@
-"""Set aside what cannot be processed, with a reason, so that the rest of a batch goes on.
-
-Steps that can fail for one row return *outcomes*: rows with a ``reason``, null on success, and a
-``detail`` such as an error message or the raw payload.
-"""
+"""Set aside what cannot be processed, with a reason, so that the rest of a batch goes on."""
 
 from dataclasses import replace
 
@@ -11,7 +7,8 @@ from pyspark.sql import functions as F
 
 from docfacts.operators.batches import requested_documents, requested_urls
 from docfacts.operators.joins import lookup_join, narrow_to
-from docfacts.operators.pages import failed, parse_documents, succeeded
+from docfacts.operators.outcomes import failed, succeeded
+from docfacts.operators.pages import parse_documents
 from docfacts.sources.scratch import checkpoint
 from docfacts.sources.stores import DocumentStore
 from docfacts.sources.tables import Table, TableSpec

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from docfacts.operators import audits, evaluation, tracking
-from docfacts.operators.pages import page_rows, succeeded
+from docfacts.operators.outcomes import succeeded
+from docfacts.operators.pages import page_rows
 from docfacts.operators.records import result_outcomes
 from docfacts.queries.common import read_rules, read_tables, read_text_documents
 from docfacts.sources.inputs import read_input, read_spread

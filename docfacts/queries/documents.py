@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from docfacts.functions.formats import is_pdf
 from docfacts.operators import answers, batches, extraction, lexicons, plugins
-from docfacts.operators.pages import page_rows, parse_documents, select_pages, succeeded
+from docfacts.operators.outcomes import succeeded
+from docfacts.operators.pages import page_rows, parse_documents, select_pages
 from docfacts.operators.records import mention_rows
 from docfacts.plans.quarantine import QUARANTINE, keep_successes, screen_requests
 from docfacts.presets import key_figures

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.operators import records
-from docfacts.operators.pages import succeeded
+from docfacts.operators.outcomes import succeeded
 from docfacts.plans.quarantine import QUARANTINE, record_once
 from docfacts.queries.common import FILING_COLUMNS
 from docfacts.schemas import FILING, MENTION

@@ -12,6 +12,8 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Documents and payloads take long per byte, so even small partitions are worth a task.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+        # A stream would otherwise keep the checkpoints of all its past batches.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording the Python call site of every column operation doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Iterative and streaming jobs cycle through more generated classes than the default 100.

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from docfacts.functions.json_values import json_text
+from docfacts.functions.json_values import STRICT_READING, json_text
 
 
 def record_json(columns: list[str]) -> Column:
@@ -20,7 +20,7 @@ def write_json_records(rows: DataFrame, folder: str) -> None:
 
 def read_json_records(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
     """Read exported records back. A damaged record is an error, not a row of nulls."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(folder)
+    return spark.read.schema(schema).options(**STRICT_READING).json(folder)
 
 
 def json_array(rows: DataFrame, max_rows: int = 10_000) -> str:

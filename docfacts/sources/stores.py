@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.operators.joins import having_keys
+from docfacts.operators.outcomes import as_outcomes
 from docfacts.operators.plugins import Model, apply_model
 
 NOT_FOUND = "not_found"
@@ -37,12 +38,6 @@ def _distinct_urls(urls: DataFrame) -> DataFrame:
     return urls.select("file_url").where(F.col("file_url").isNotNull()).distinct()
 
 
-def as_fetched(files: DataFrame) -> DataFrame:
-    """Files that are already at hand, in the shape that a store returns."""
-    nothing = F.lit(None).cast("string")
-    return files.withColumns({"reason": nothing, "detail": nothing})
-
-
 @dataclass(frozen=True)
 class TableStore:
     """A table with one row ``(file_url, content)`` per document."""
@@ -55,7 +50,7 @@ class TableStore:
         found = having_keys(self.files.select("file_url", "content"), wanted)
         missing = wanted.join(found.select("file_url"), "file_url", "left_anti")
         missing = missing.withColumn("reason", F.lit(NOT_FOUND))
-        return as_fetched(found).unionByName(missing, allowMissingColumns=True)
+        return as_outcomes(found).unionByName(missing, allowMissingColumns=True)
 
 
 @dataclass(frozen=True)

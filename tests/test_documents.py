@@ -128,6 +128,13 @@ def test_a_model_is_loaded_once_per_task_and_fails_one_input_at_a_time(spark):
     assert loads.value == 1
 
 
+def test_sparse_inputs_still_fill_the_batches(spark):
+    rows = spark.range(0, 1000, 1, 1)
+    echo = Model(lambda device: lambda batch: [[n, len(batch)] for n in batch], batch_size=20)
+    results = apply_model(rows, F.when(F.col("id") % 5 == 2, F.col("id")), echo, "array<int>")
+    assert tuples(results) == [(n, [n, 20] if n % 5 == 2 else None, None) for n in range(1000)]
+
+
 def test_a_model_that_cannot_load_fails_the_job(spark):
     with pytest.raises(PySparkException, match="ZeroDivisionError"):
         apply_model(spark.range(1), F.col("id"), Model(lambda device: 1 / 0), "int").collect()

@@ -4,7 +4,8 @@ import json
 
 from docfacts.operators import extraction, prompting
 from docfacts.operators.lexicons import PageClass
-from docfacts.operators.pages import parse_documents, select_pages, succeeded
+from docfacts.operators.outcomes import succeeded
+from docfacts.operators.pages import parse_documents, select_pages
 from docfacts.operators.plugins import Model
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.ingestion import ModelExtraction, ingest_files

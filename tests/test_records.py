@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql.types import StructType
 
 from docfacts.operators import records
-from docfacts.operators.pages import succeeded
+from docfacts.operators.outcomes import succeeded
 from docfacts.schemas import FILING, MENTION, RISK_CATEGORIES, json_schema
 from tests.support import frame, tuples
 
