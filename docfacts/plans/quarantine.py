@@ -38,7 +38,8 @@ def record_once(table: Table, cases: DataFrame) -> None:
         known = known.select(*(F.col(name).alias(f"known_{name}") for name in _CASE_KEY))
         same_case = [F.col(name).eqNullSafe(F.col(f"known_{name}")) for name in _CASE_KEY]
         cases = cases.join(known, same_case, "left_anti")
-    table.append(cases)
+    # Failures are few and scattered; written where they lie they would make a tiny file per task.
+    table.append(cases.hint("rebalance"))
 
 
 def keep_successes(outcomes: DataFrame, location: str) -> DataFrame:

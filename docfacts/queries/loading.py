@@ -107,20 +107,20 @@ def ingest_service_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return _listed_filings(database)
 
 
-def _with_results_appended(spark: SparkSession, data_dir: str) -> FilingsDatabase:
-    database = copied_database(spark, data_dir)
-    results.append_results(database, read_spread(spark, data_dir, "extraction_results"))
-    return database
-
-
 def append_filings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The filings table after every extraction result was appended to the existing rows."""
-    return _listed_filings(_with_results_appended(spark, data_dir))
+    """The filings table after every extraction result was appended to its existing rows."""
+    database = new_database(spark)
+    database.filings.append(read_input(spark, data_dir, "ai_risk_filings"))
+    results.append_results(database, read_spread(spark, data_dir, "extraction_results"))
+    return _listed_filings(database)
 
 
 def append_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mentions table after every extraction result was appended to the existing rows."""
-    return _with_results_appended(spark, data_dir).mentions.read()
+    """The mentions table after every extraction result was appended to its existing rows."""
+    database = new_database(spark)
+    database.mentions.append(read_input(spark, data_dir, "ai_risks"))
+    results.append_results(database, read_spread(spark, data_dir, "extraction_results"))
+    return database.mentions.read()
 
 
 def upsert_filings(spark: SparkSession, data_dir: str) -> DataFrame:

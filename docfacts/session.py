@@ -14,6 +14,11 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A stream would otherwise keep the checkpoints of all its past batches.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Streaming state has no expiry here, so it is kept on disk rather than on the heap.
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         # Recording the Python call site of every column operation doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Iterative and streaming jobs cycle through more generated classes than the default 100.

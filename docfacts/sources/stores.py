@@ -1,5 +1,6 @@
 """Document stores: given URLs, they return each document's bytes or the reason they cannot."""
 
+import os
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import Protocol
@@ -80,10 +81,12 @@ def folder_store(folder: str, url_prefix: str = "") -> FetcherStore:
 
     Only the requested files are opened, and no URL reaches outside the folder.
     """
+    system, root = fs.FileSystem.from_uri(folder if urlsplit(folder).scheme else os.path.abspath(folder))
+    if system.get_file_info(root).type != fs.FileType.Directory:
+        raise NotADirectoryError(folder)
 
     def read_file(url: str) -> bytes:
         name = url.removeprefix(url_prefix)
-        system, root = fs.FileSystem.from_uri(folder)
         inside = url.startswith(url_prefix) and ".." not in name.split("/")
         if not inside or not system.get_file_info(f"{root}/{name}").is_file:
             raise FileNotFoundError(url)

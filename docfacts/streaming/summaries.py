@@ -36,7 +36,7 @@ def track_request_load(
     """Keep ``REQUEST_LOAD`` at the location: requests and their documents per UTC hour and channel.
 
     Spark's state remembers each request id, so a second delivery never counts and a late request
-    corrects its hour. Use the RocksDB state store once the ids outgrow the executors' memory.
+    corrects its hour. ``build_session`` keeps that state in RocksDB, where it can outgrow memory.
     """
     table = Table.create(requests.sparkSession, location, REQUEST_LOAD)
     size = F.coalesce(F.array_size(F.array_distinct(F.array_compact("document_urls"))), F.lit(0))

@@ -87,6 +87,14 @@ def test_all_stores_agree(spark, tmp_path):
     assert bag(stores.read_folder(spark, str(tmp_path / "store")), "content") == bag([(b"one",), (b"\xff",)])
 
 
+def test_a_folder_may_be_relative_but_must_exist(tmp_path, monkeypatch):
+    monkeypatch.chdir(tmp_path)
+    (tmp_path / "a").write_bytes(b"x")
+    assert stores.folder_store(".").fetcher("a") == b"x"
+    with pytest.raises(NotADirectoryError):
+        stores.folder_store("misspelt")
+
+
 def test_a_fetcher_is_called_once_per_url_and_may_fail(spark):
     calls = spark.sparkContext.accumulator(0)
 
