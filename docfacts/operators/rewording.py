@@ -26,6 +26,10 @@ _BUCKET = ["company_name", "token"]
 # Frequencies are kept for this many of the commonest tokens; all others count as equally rare.
 _COMMON_TOKENS = 20_000
 
+# The words of a text's fingerprint. Two texts differ in at least as many tokens as their fingerprints
+# do in bits, which rules out most pairs of a bucket at a fraction of the cost of comparing them.
+_FINGERPRINT = ["low_bits", "high_bits"]
+
 # Keeps a bound that is exactly a whole number from being lost to floating-point error.
 _SLACK = 1e-9
 
@@ -80,7 +84,7 @@ def _descriptions(mentions: DataFrame, year: str, earlier_year: str) -> DataFram
 
 
 def _tokenized(texts: DataFrame) -> DataFrame:
-    """Add a ``text_id``, the distinct ``tokens`` as hashes with the rarest first, and their ``size``."""
+    """Add a ``text_id``, the distinct ``tokens`` as hashes, rarest first, their ``size`` and fingerprint."""
     distinct = F.array_distinct(tokens(F.col("risk_description")))
     hashes = F.transform(distinct, lambda token: F.xxhash64(token))
     texts = checkpoint(
@@ -92,11 +96,21 @@ def _tokenized(texts: DataFrame) -> DataFrame:
     ordered = (
         uses.join(F.broadcast(common), "token", "left")
         .groupBy("text_id")
-        .agg(rarest_first.alias("tokens"), F.count("*").cast("int").alias("size"))
+        .agg(rarest_first.alias("tokens"), F.count("*").cast("int").alias("size"), *_fingerprint())
     )
     return texts.drop("tokens").join(ordered, "text_id")
 
 
+def _fingerprint() -> list[Column]:
+    """Aggregates that set, for each ``token`` of a text, one bit in one of the fingerprint's words."""
+    place = F.pmod("token", F.lit(64 * len(_FINGERPRINT))).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place % 64)
+    return [
+        F.bit_or(F.when(F.floor(place / 64) == number, bit).otherwise(0)).alias(word)
+        for number, word in enumerate(_FINGERPRINT)
+    ]
+
+
 def _n_buckets(threshold: float) -> Column:
     """Of so many of a text's first tokens, every similar text shares at least one."""
     size = F.col("size")
@@ -109,8 +123,8 @@ def _entries(texts: DataFrame, side: str, threshold: float) -> DataFrame:
     carried = F.when(F.col("size") <= MAX_CARRIED_TOKENS, F.col("tokens"))
     return (
         texts.withColumn("carried", carried)
-        .select("company_name", "text_id", "size", "carried", leading)
-        .select(*_BUCKET, F.struct("position", "text_id", "size", "carried").alias(side))
+        .select("company_name", "text_id", "size", "carried", *_FINGERPRINT, leading)
+        .select(*_BUCKET, F.struct("position", "text_id", "size", "carried", *_FINGERPRINT).alias(side))
     )
 
 
@@ -168,9 +182,11 @@ def _compare(pairs: DataFrame, threshold: float) -> DataFrame:
     def remaining(side: str) -> Column:
         return F.col(f"{side}.size") - F.col(f"{side}.position")
 
-    # From their first shared token on, both texts must still hold all that they need to share.
-    needed = (F.col("new.size") + F.col("old.size")) * (threshold / (1 + threshold)) - _SLACK
-    scored = pairs.where(F.least(remaining("new"), remaining("old")) >= needed).select(
+    sizes = F.col("new.size") + F.col("old.size")
+    differing = sum(F.bit_count(F.col(f"new.{w}").bitwiseXOR(F.col(f"old.{w}"))) for w in _FINGERPRINT)
+    # Texts that first meet at this token can share no more than what remains of either.
+    at_most = F.least(remaining("new"), remaining("old"), (sizes - differing) / 2)
+    scored = pairs.where(at_most >= sizes * (threshold / (1 + threshold)) - _SLACK).select(
         F.col("new.text_id").alias("new_id"),
         F.col("old.text_id").alias("old_id"),
         _jaccard("new.carried", "old.carried").alias("similarity"),

@@ -15,19 +15,23 @@ from docfacts.sources.inputs import read_input
 from docfacts.sources.json_records import read_json_records, record_json, write_json_records
 from docfacts.sources.scratch import new_folder
 
-# A caller's own statement: the filings that have a mention in one category, by form and year. Both
-# sides are reduced per file before they meet, in case one file was loaded very many times.
+# A caller's own statement: the filings that have a mention in one category, by form and year. The loads
+# are counted and salted before they are joined, in case one file was loaded very many times.
 FILINGS_NAMING_CATEGORY = """
     WITH loads AS (
         SELECT FILE_URL, FILING_TYPE, FISCAL_YEAR, COMPANY_NAME,
+               pmod(hash(FILING_TYPE, FISCAL_YEAR, COMPANY_NAME), 1024) AS salt,
                count(*) AS n_rows, max(NUM_AI_RISK_MENTIONS) AS reported
         FROM AI_RISK_FILINGS
         GROUP BY ALL
     ),
-    naming AS (SELECT DISTINCT file_url FROM ai_risks WHERE risk_category = :category)
+    naming AS (
+        SELECT * FROM (SELECT DISTINCT file_url, salt FROM loads)
+        JOIN (SELECT DISTINCT file_url FROM ai_risks WHERE risk_category = :category) USING (file_url)
+    )
     SELECT filing_type, fiscal_year, sum(n_rows) AS filings,
            count(DISTINCT company_name) AS companies, max(reported) AS max_reported
-    FROM loads LEFT SEMI JOIN naming USING (file_url)
+    FROM loads LEFT SEMI JOIN naming USING (file_url, salt)
     GROUP BY ALL
 """
 
