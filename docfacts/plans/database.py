@@ -41,9 +41,8 @@ class FilingsDatabase:
         """Open an existing database."""
         self.spark = spark
         self.location = location
-        self.filings = Table(spark, location, FILINGS.name)
-        self.mentions = Table(spark, location, MENTIONS.name)
-        self.quarantine = Table(spark, location, QUARANTINE.name)
+        self.tables = [Table(spark, location, spec.name) for spec in (FILINGS, MENTIONS, QUARANTINE)]
+        self.filings, self.mentions, self.quarantine = self.tables
 
     @classmethod
     def create(cls, spark: SparkSession, location: str, filings: TableSpec = FILINGS):

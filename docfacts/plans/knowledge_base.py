@@ -43,9 +43,8 @@ class KnowledgeBase:
     def __init__(self, spark: SparkSession, location: str, embedder: Model | None = None):
         self.spark = spark
         self.embedder = embedder
-        self.facts, self.events, self.chunks, self.versions = (
-            Table.create(spark, location, spec) for spec in (FACTS, EVENTS, CHUNKS, VERSIONS)
-        )
+        self.tables = [Table.create(spark, location, spec) for spec in (FACTS, EVENTS, CHUNKS, VERSIONS)]
+        self.facts, self.events, self.chunks, self.versions = self.tables
 
     def refresh(
         self, fetches: DataFrame, page_type: str | None = None, run_id: str | None = None

@@ -14,6 +14,7 @@ import json
 import re
 import uuid
 from dataclasses import dataclass
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,10 @@ from docfacts.sources import files
 
 APPEND, MERGE, REWRITE = "append", "merge", "rewrite"
 
+# A table with no more writes than this is never called fragmented.
+MIN_FRAGMENTS = 100
+
+_COMPACTION = "compaction."
 _DEFINITION = "_table.json"
 _RUN_ID = r"[A-Za-z0-9_.-]+"
 _LOAD_FOLDER = re.compile(rf"load=([0-9]{{10}})-({APPEND}|{MERGE}|{REWRITE})-({_RUN_ID})")
@@ -105,10 +110,15 @@ class Table:
         return next(filter(self._completed, attempts), None)
 
     def unused_folders(self) -> list[str]:
-        """The folders of failed and superseded writes, which a retention job may remove."""
-        loads = self.loads()
-        newest = loads[-1].number if loads else 0
-        return [load.path for load in self._attempts() if load.number < newest and load not in loads]
+        """The folders of failed and superseded writes, which a retention job may remove.
+
+        The last write of data is never among them, since a replay of its run has to find it.
+        """
+        attempts, needed = self._attempts(), self.loads()
+        newest = needed[-1].number if needed else 0
+        writes = (load for load in reversed(attempts) if not load.run_id.startswith(_COMPACTION))
+        needed += islice(filter(self._completed, writes), 1)
+        return [load.path for load in attempts if load.number < newest and load not in needed]
 
     def read(self) -> DataFrame:
         """The table's present rows."""
@@ -152,7 +162,16 @@ class Table:
 
     def compact(self) -> Load:
         """Fold all writes into one with well-sized files, after which older folders are unused."""
-        return self.rewrite(self.read().hint("rebalance"))
+        return self.rewrite(self.read().hint("rebalance"), _COMPACTION + new_run_id())
+
+    def compact_if_fragmented(self) -> None:
+        """Compact once the writes outnumber the files of the last compaction.
+
+        However large the table is, that costs about one rewritten file per write.
+        """
+        loads = self.loads()
+        if len(loads) > MIN_FRAGMENTS and len(loads) > len(self.read_load(loads[0]).inputFiles()):
+            self.compact()
 
     def _attempts(self) -> list[Load]:
         names = map(_LOAD_FOLDER.fullmatch, files.list_names(self.spark, self.path))

@@ -32,7 +32,7 @@ def serve_requests(
     def ingest(batch: DataFrame, run_id: str) -> None:
         ingest_new_urls(database, requested_urls(batch), store, extract, run_id)
 
-    return start(requests, ingest, progress, every)
+    return start(requests, ingest, database.tables, progress, every)
 
 
 def ingest_arrivals(
@@ -47,7 +47,7 @@ def ingest_arrivals(
     def ingest(batch: DataFrame, run_id: str) -> None:
         ingest_files(database, batch, extract, run_id)
 
-    return start(files, ingest, progress, every)
+    return start(files, ingest, database.tables, progress, every)
 
 
 def keep_latest_filings(
@@ -58,7 +58,7 @@ def keep_latest_filings(
     def upsert(batch: DataFrame, run_id: str) -> None:
         upsert_newer_results(database, batch, run_id)
 
-    return start(results, upsert, progress, every)
+    return start(results, upsert, database.tables, progress, every)
 
 
 def refresh_knowledge(
@@ -69,4 +69,4 @@ def refresh_knowledge(
     def refresh(batch: DataFrame, run_id: str) -> None:
         knowledge.refresh(batch, run_id=run_id)
 
-    return start(fetches, refresh, progress, every)
+    return start(fetches, refresh, knowledge.tables, progress, every)

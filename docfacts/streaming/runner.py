@@ -1,11 +1,13 @@
 """Read folders as streams, and hand each micro-batch to a job that can safely repeat it."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from docfacts.sources.tables import Table
+
 # Called with a micro-batch and a run id that is the same whenever that batch is replayed.
 BatchJob = Callable[[DataFrame, str], object]
 
@@ -30,6 +32,7 @@ def read_inbox(
 def start(
     stream: DataFrame,
     job: BatchJob,
+    tables: Sequence[Table],
     progress: str,
     every: str | None = None,
     output_mode: str = "append",
@@ -37,6 +40,7 @@ def start(
     """Run the job on each micro-batch, resuming from what is saved in the folder ``progress``.
 
     The query stops once it has caught up, unless ``every`` names an interval such as ``"1 minute"``.
+    The ``tables`` that the job writes are compacted as their batches pile up.
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -44,6 +48,8 @@ def start(
         # again, but under a new id, so they are not taken for replays.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         job(batch, f"{query_id}.{batch_id}")
+        for table in tables:
+            table.compact_if_fragmented()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -59,7 +59,7 @@ class StallMonitor:
         )
         answers = extractions.select(*DOCUMENT_KEY, F.col("finished_at").alias("answered_at"))
         events = awaiting.unionByName(answers, allowMissingColumns=True)
-        return start(events, self._update, progress, every)
+        return start(events, self._update, [self.waits, self._answers], progress, every)
 
     def _update(self, events: DataFrame, run_id: str) -> None:
         new_answers = _deciding(events.where(F.col("answered_at").isNotNull()))

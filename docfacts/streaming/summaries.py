@@ -56,7 +56,7 @@ def track_request_load(
         with staged(batch) as changed:
             table.merge(changed, changed, run_id)
 
-    return start(hourly, update, progress, every, output_mode="update")
+    return start(hourly, update, [table], progress, every, output_mode="update")
 
 
 def track_risk_distribution(
@@ -84,4 +84,4 @@ def track_risk_distribution(
         summary.rewrite(summary.read().union(added).groupBy("risk_category").agg(*totals), run_id)
 
     categorised = mentions.where(F.col("risk_category").isNotNull()).select(*pair)
-    return start(categorised, update, progress, every)
+    return start(categorised, update, [contributions], progress, every)

@@ -23,7 +23,7 @@ def test_ingest_maintain_and_query(run, tmp_path):
         report = run("ingest", database, urls, "--folder", tmp_path, *options)
         assert report == f"{n_loaded} filings loaded; 1 documents are in the quarantine\n"
     assert run("sql", database, "SELECT count(*) AS N FROM ai_risks") == '[{"n":2}]\n'
-    assert run("compact", database, "ai_risk_filings").count("/ai_risk_filings/load=") == 3
+    assert run("compact", database, "ai_risk_filings").count("/ai_risk_filings/load=") == 2
     run("maintain", database)
     assert json.loads(run("analyze", database)) == [
         {"risk_category": "Operational", "total_mentions": 1, "companies_mentioning": 1}

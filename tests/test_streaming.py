@@ -1,6 +1,7 @@
 """Streams with batches chosen by hand, and failures in the middle of a batch."""
 
 import itertools
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from docfacts.plans.database import VERSIONED_FILINGS, FilingsDatabase
 from docfacts.plans.ingestion import RuleExtraction
 from docfacts.plans.knowledge_base import KnowledgeBase
 from docfacts.presets.ai_risk import AI_RISK_RULES
+from docfacts.sources import tables
 from docfacts.sources.inputs import INPUT_SCHEMAS
 from docfacts.sources.stores import TableStore, watch_folder
 from docfacts.sources.tables import Table
@@ -81,6 +83,26 @@ def test_files_that_land_in_a_folder(spark, tmp_path, location, progress):
         assert bag(database.mentions.read(), "source_file") == [("a.txt",), ("b.txt",), ("b.txt",)]
 
 
+def test_a_stream_compacts_its_tables_and_survives_a_crash_while_it_does(
+    spark, tmp_path, location, progress, monkeypatch
+):
+    monkeypatch.setattr(tables, "MIN_FRAGMENTS", 1)
+    database, inbox = FilingsDatabase.create(spark, location), Inbox(spark, tmp_path, "filing_files")
+
+    def start():
+        return loaders.ingest_arrivals(inbox.deliver(), database, EXTRACT, progress)
+
+    for url in "ab":
+        inbox.deliver((url, at(0), None, b"AI risk"))
+    with patch.object(database.quarantine, "compact", side_effect=OSError):
+        with pytest.raises(StreamingQueryException):
+            start().awaitTermination()
+    start().awaitTermination()
+    assert [len(table.loads()) for table in database.tables] == [1, 1, 1]
+    for table in (database.filings, database.mentions):
+        assert bag(table.read(), "file_url") == [("a",), ("b",)]
+
+
 def test_a_late_older_result_replaces_nothing(spark, tmp_path, location, progress):
     database = FilingsDatabase.create(spark, location, VERSIONED_FILINGS)
     inbox = Inbox(spark, tmp_path, "extraction_results")

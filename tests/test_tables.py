@@ -52,14 +52,15 @@ def test_merges_replace_delete_and_insert(table, rows):
     before = table.read()
     table.merge(rows(("a", 5), ("d", 6)), rows(("a", 0), ("b", 0), ("d", 0), (None, 0)))
     table.append(rows(("b", 7)))
-    table.merge(rows(("d", 8)), rows(("d", 0)))
+    last_write = table.merge(rows(("d", 8)), rows(("d", 0)))
     expected = [("a", 5), ("b", 7), ("c", 3), ("d", 8)]
     assert bag(table.read()) == expected
     load = table.compact()
     assert bag(table.read()) == expected
     assert all(load.run_id in path for path in table.read().inputFiles())
     assert before.count() == 5
-    assert len(table.unused_folders()) == 4 and load.path not in table.unused_folders()
+    folders = set(map(str, Path(table.path).glob("load=*")))
+    assert set(table.unused_folders()) == folders - {load.path, last_write.path}
 
 
 def test_failed_and_unfinished_writes_are_invisible(table, rows):
