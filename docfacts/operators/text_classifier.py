@@ -5,15 +5,25 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.functions.text import tokens_and_bigrams
+from docfacts.functions.binding import let, with_computed
+from docfacts.functions.text import tokens
+from docfacts.sources.scratch import checkpoint
+
+
+def _terms(text: str) -> Column:
+    """A number for each token, and one for each token with its successor; no pair is spelled out."""
+    return let(
+        F.transform(tokens(F.col(text)), lambda token: F.hash(token)),
+        lambda words: F.concat(words, F.transform(words, lambda word, i: F.hash(word, F.get(words, i + 1)))),
+    )
 
 
 def _with_features(rows: DataFrame, text: str, n_features: int) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=n_features, binary=True)
-    return hashing.transform(rows.withColumn("terms", tokens_and_bigrams(F.col(text))))
+    return hashing.transform(rows.withColumn("terms", _terms(text)))
 
 
 def train_classifier(
@@ -31,7 +41,8 @@ def train_classifier(
     estimator = LogisticRegression(
         family="multinomial", maxIter=iterations, regParam=penalty, standardization=False
     )
-    return estimator.fit(_with_features(rows, "text", n_features))
+    # Fitting reads its input twice, and again for whatever a lost executor had cached.
+    return estimator.fit(checkpoint(_with_features(rows, "text", n_features).select("label", "features")))
 
 
 def with_probabilities(rows: DataFrame, text: str, model: LogisticRegressionModel) -> DataFrame:
@@ -47,5 +58,7 @@ def with_probabilities(rows: DataFrame, text: str, model: LogisticRegressionMode
         odds = np.exp(margins - margins.max(axis=1, keepdims=True))
         return pa.array((odds / odds.sum(axis=1, keepdims=True)).tolist(), pa.list_(pa.float64()))
 
-    probabilities = softmax(F.unwrap_udt("features")["indices"]).alias("probabilities")
-    return _with_features(rows, text, model.numFeatures).select(*rows.columns, probabilities)
+    # Spark fails to plan a Python call with nested lambdas in its argument, so that is computed apart.
+    indices = F.unwrap_udt("features")["indices"]
+    hashed = with_computed(_with_features(rows, text, model.numFeatures), "indices", indices)
+    return hashed.select(*rows.columns, softmax("indices").alias("probabilities"))
