@@ -52,14 +52,16 @@ def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table whose rows are costly to process, so that every core gets some.
+    """Read an input table whose rows are costly to process, so that every core gets some."""
+    return spread_scan(read_input(spark, data_dir, name), _path(data_dir, name))
 
-    Only a table with too few files and row groups to occupy the cores is shuffled for this.
-    """
-    rows = read_input(spark, data_dir, name)
+
+def spread_scan(rows: DataFrame, path: str) -> DataFrame:
+    """Shuffle the scan of ``path`` only if it has too few files and row groups to occupy the cores."""
+    spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
     if len(rows.inputFiles()) >= cores:
         return rows
-    if files.total_bytes(spark, _path(data_dir, name)) >= cores * _ROW_GROUP_BYTES:
+    if files.total_bytes(spark, path) >= cores * _ROW_GROUP_BYTES:
         return rows
     return rows.repartition(cores)

@@ -45,6 +45,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute the rows once into a new Parquet table in the shared folder, and read them from there.
+
+    Unlike a checkpoint it is compressed, has a known size, and can be read column by column.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.parquet(folder, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """Compute the rows once into a temporary Parquet table that lasts as long as the block.
