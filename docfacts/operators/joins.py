@@ -19,17 +19,23 @@ _ROW_OVERHEAD_BYTES = 64
 
 def fits_broadcast(keys: DataFrame) -> bool:
     """Whether a table of keys, measured in a pass of its own, may be sent to every executor."""
-    width = F.octet_length(F.concat_ws("", *keys.columns)) + _ROW_OVERHEAD_BYTES
+    spelled = F.concat_ws("", *(F.col(name).cast("string") for name in keys.columns))
+    width = F.octet_length(spelled) + _ROW_OVERHEAD_BYTES
     return (keys.agg(F.sum(width)).first()[0] or 0) <= MAX_BROADCAST_BYTES
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that match one of the distinct ``keys``. They are shuffled only if the keys are many."""
+    return lookup_in_place(rows, keys, keys.columns, "left_semi")
+
+
+def lookup_in_place(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
+    """Like ``lookup_join``, but wide rows stay where they are if the lookup, once measured, fits."""
     if is_small(rows):
-        return rows.join(keys, keys.columns, "left_semi")
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), keys.columns, "left_semi")
-    return lookup_join(rows, keys, keys.columns, "left_semi")
+        return rows.join(lookup, keys, how)
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), keys, how)
+    return lookup_join(rows, lookup, keys, how)
 
 
 def lookup_join(
