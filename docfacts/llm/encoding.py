@@ -2,12 +2,15 @@
 
 import json
 import os
-from collections.abc import Callable
+import re
+import unicodedata
+from collections.abc import Callable, Iterable
 from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,11 +18,12 @@ from tokenizers import Tokenizer
 from docfacts.llm.batches import ID_TYPE, SLICE_BYTES, cut, flat, joined, map_slices, offsets_of, per_worker
 from docfacts.llm.corpus import whole_text
 
-CACHED_WORDS = 1_000_000
-_CACHED_WORD_BYTES = 48
-_WORDS_PER_CALL = 2048
+CACHE_BYTES = 48 * 2**20
 
-# Steps of a tokenizer under which a text may be cut between a word and the white space after it.
+_OFFSET_BYTES = 16
+_WORDS_PER_CALL = 512
+
+# Steps of a tokenizer under which a text may be cut between a word and the separator after it.
 _LOCAL_NORMALIZERS = [
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -65,14 +69,16 @@ class WordEncoder:
     A tokenizer that is not known to treat words independently is given whole texts instead.
     """
 
-    def __init__(self, definition: str, capacity: int = CACHED_WORDS):
+    def __init__(self, definition: str, capacity: int = CACHE_BYTES):
         # Spark already runs one task per core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _treats_words_independently(json.loads(definition))
-        self._ends_space = _space_endings()
+        self._separators, self._divider = {}, None
+        if _treats_words_independently(parsed := json.loads(definition)):
+            self._separators = _separators()
+            self._divider = next((token for token in parsed["added_tokens"] if not token["normalized"]), None)
         self._capacity = capacity
         self._words = self._ids = pa.array([], pa.large_binary())
         self._uses = np.zeros(0, np.int64)
@@ -81,43 +87,73 @@ class WordEncoder:
         """The packed ids of each text."""
         data, offsets = flat(texts)
         bounds = self._word_bounds(data, offsets)
-        n_known = len(self._words)
-        coded = pa.concat_arrays([self._words, cut(data, bounds)]).dictionary_encode()
-        words, occurrences = coded.dictionary, coded.indices[n_known:]
-        lots = (words[at : at + _WORDS_PER_CALL] for at in range(n_known, len(words), _WORDS_PER_CALL))
+        coded = cut(data, bounds).dictionary_encode()
+        words, occurrences = coded.dictionary, coded.indices.to_numpy()
+
+        # The cache is sought in the batch, whose hash table is far smaller, and not the other way round.
+        found = pc.index_in(self._words, words)
+        places = np.full(len(words), -1)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        lots = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
         ids = pa.concat_arrays([self._ids, *map(self._ask_library, lots)])
-        self._remember(words, ids, np.bincount(occurrences.to_numpy(), minlength=len(words)))
-        return joined(ids.take(occurrences), np.searchsorted(bounds, offsets))
+
+        uses = np.pad(self._uses, (0, len(new)))
+        uses[places] += np.bincount(occurrences, minlength=len(words))
+        self._remember(pa.concat_arrays([self._words, new]), ids, uses)
+        return joined(ids.take(places).take(occurrences), np.searchsorted(bounds, offsets))
 
     def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """Where a text starts or ends, or a blank or line feed follows something that is no white space."""
+        """Where a text starts or ends, or a separator follows a character that it cannot join."""
         is_bound = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            gaps = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n")))
-            is_bound[gaps + 2] = ~self._ends_space[data[gaps], data[gaps + 1]]
+        for separator, may_follow in self._separators.items():
+            before = np.flatnonzero(data[2:] == ord(separator))
+            is_bound[before + 2] = may_follow[data[before], data[before + 1]]
         is_bound[offsets] = True
         return np.flatnonzero(is_bound)
 
     def _ask_library(self, words: pa.Array) -> pa.Array:
+        """The library cuts a text at special tokens before all else, so one text can carry many words."""
         texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        return cut(np.fromiter(chain.from_iterable(ids), ID_TYPE), offsets_of(list(map(len, ids))))
+        if self._divider:
+            [together] = self._encode([self._divider["content"].join(texts)])
+            ids = np.array(together, ID_TYPE)
+            is_own = ids != self._divider["id"]
+            # A word that holds the divider itself upsets the count.
+            if len(cuts := np.flatnonzero(~is_own)) == len(texts) - 1:
+                return cut(ids[is_own], np.concatenate([[0], cuts - np.arange(len(cuts)), [is_own.sum()]]))
+        each = self._encode(texts)
+        return cut(np.fromiter(chain.from_iterable(each), ID_TYPE), offsets_of(list(map(len, each))))
+
+    def _encode(self, texts: list[str]) -> list[list[int]]:
+        return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _remember(self, words: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
-        uses[: len(self._uses)] += self._uses
-        kept = np.flatnonzero(np.diff(flat(words)[1]) <= _CACHED_WORD_BYTES)
-        if len(kept) > self._capacity:
-            kept = np.sort(kept[np.argpartition(-uses[kept], self._capacity)[: self._capacity]])
-        self._words, self._ids, self._uses = words.take(kept), ids.take(kept), uses[kept]
+        """Keep all that fits. A full cache is cut to the most used words that fill three quarters of it."""
+        if words.nbytes + ids.nbytes > self._capacity:
+            order = np.argsort(-uses, kind="stable")
+            sizes = np.diff(flat(words)[1] + flat(ids)[1]) + _OFFSET_BYTES
+            kept = np.sort(order[sizes[order].cumsum() <= 0.75 * self._capacity])
+            words, ids, uses = words.take(kept), ids.take(kept), uses[kept]
+        self._words, self._ids, self._uses = words, ids, uses
+
+
+def _separators() -> dict[str, np.ndarray]:
+    """For each character before which a word may end, and the two bytes before it, whether one does.
+
+    A blank or line feed may follow anything but white space; a stop or comma, a small letter.
+    """
 
+    def endings(characters: Iterable[str]) -> np.ndarray:
+        table = np.zeros((256, 256), bool)
+        for *before, last in map(str.encode, characters):
+            table[before[-1] if before else slice(None), last] = True
+        return table
 
-def _space_endings() -> np.ndarray:
-    """For any two bytes, whether they may be the last two of a text that ends in white space."""
-    endings = np.zeros((256, 256), bool)
-    for space in filter(str.isspace, map(chr, range(0x3001))):
-        *before, last = space.encode()
-        endings[before[-1] if before else slice(None), last] = True
-    return endings
+    spaces = endings(filter(str.isspace, map(chr, range(0x3001))))
+    letters = endings(sign for sign in map(chr, range(0x500)) if unicodedata.category(sign) == "Ll")
+    return {" ": ~spaces, "\n": ~spaces, ".": letters, ",": letters}
 
 
 def _treats_words_independently(definition: dict) -> bool:
@@ -128,7 +164,7 @@ def _treats_words_independently(definition: dict) -> bool:
         return any(all(step.get(key) == value for key, value in other.items()) for other in known)
 
     def reaches_out(token: dict) -> bool:
-        return token["lstrip"] or token["rstrip"] or any(map(str.isspace, token["content"]))
+        return token["lstrip"] or token["rstrip"] or token["single_word"] or bool(re.search(r"[\s.,]", token["content"]))
 
     first, *others = steps("pre_tokenizer", "pretokenizers") or [{}]
     return (

@@ -25,7 +25,7 @@ ODD_TEXTS = [
     "ab" * 700 + " " * 300 + "=" * 513,
 ]
 
-_FRAGMENTS = [*"ab st'.1 \n\té日🙂\u00a0", "  ", "'re", "'ll", "the", "ing", " the", "<|endoftext|>", "aaa", "--"]
+_FRAGMENTS = [*"ab st'.,İ1 \n\té日🙂\u00a0", "  ", "'re", "'ll", "the", "ing", " the", "<|endoftext|>", "aaa", "--"]
 
 
 def fuzzed_texts(n):

@@ -48,8 +48,8 @@ def hard_texts(vocabulary):
 
 @pytest.mark.parametrize("name", [BYTE_TOKENIZER, WORD_TOKENIZER])
 def test_encoding_by_word_equals_encoding_whole_texts_while_words_are_evicted(name):
-    encoder = WordEncoder(Path(tokenizer_file(name)).read_text(), capacity=50)
-    for texts in (TEXTS[:1500], [""], TEXTS[1000:]):
+    encoder = WordEncoder(Path(tokenizer_file(name)).read_text(), capacity=5000)
+    for texts in (TEXTS[:1500], [""], TEXTS[1000:], [text for text in TEXTS if "<|" not in text]):
         assert encoder.encode(pa.array(texts)).to_pylist() == [packed(library_ids(name, t)) for t in texts]
 
 
