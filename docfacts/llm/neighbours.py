@@ -12,6 +12,8 @@ sample of the queries, so recall holds on any data. The more it clusters, the le
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +29,11 @@ N_TABLES = 8
 TARGET_RECALL = 0.96
 CALIBRATION_QUERIES = 200
 
-# A task holds one tile: about this many components of vectors, and this many queries.
+# A task holds about this many components of indexed vectors at a time; queries stream past them.
 TILE_COMPONENTS = 2**23
-TILE_QUERIES = 1024
+
+# A cell with more than this many times the usual number of visitors is served by several tasks.
+HOT_CELL_FACTOR = 4
 
 _SLOT_WIDTH = 3.0
 _BUCKET_ROWS = 16
@@ -153,27 +157,33 @@ def _usable(rows: DataFrame, id_name: str) -> DataFrame:
 
 
 def _search(vectors: DataFrame, queries: DataFrame, k: int, family: HashFamily) -> DataFrame:
-    """A cell's vectors are cut into slices and its queries into blocks; each slice meets each block."""
+    """A crowded cell is cut into slices of vectors, and a much visited one into blocks of queries.
+
+    Each slice meets each block in a *tile*. Any other cell is one tile, so its vectors are not copied.
+    """
     tile_rows = max(1, TILE_COMPONENTS // family.dimensions)
     n_cells = max(1, math.ceil(2 * family.n_vectors / tile_rows))
     index = _to_cells(vectors, lambda rows: family.buckets(family.matrix(rows))[..., None], n_cells)
     visits = stored(_to_cells(queries, lambda rows: family.probes(family.matrix(rows)), n_cells), "visits")
+    tile_visits = max(1.0, HOT_CELL_FACTOR * visits.count() / (n_cells * family.n_tables))
 
-    def parts(rows: DataFrame, size: int, name: str) -> DataFrame:
+    def parts(rows: DataFrame, size: float, name: str) -> DataFrame:
         return rows.groupBy("cell").agg(F.ceil(F.count("*") / size).alias(name))
 
-    cells = stored(parts(index, tile_rows, "slice").join(parts(visits, TILE_QUERIES, "block"), "cell"), "cells")
+    cells = stored(parts(index, tile_rows, "slice").join(parts(visits, tile_visits, "block"), "cell"), "cells")
 
-    def tiles(rows: DataFrame, id_name: str, own: str, other: str):
+    def tiles(rows: DataFrame, id_name: str, own: str, other: str) -> DataFrame:
         dealt = lookup_in_place(rows, cells, ["cell"], "inner").withColumn(own, F.pmod(F.xxhash64(id_name), own))
         dealt = dealt.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-        return dealt.repartition(shuffle_partitions(rows), *cells.columns).groupBy(*cells.columns)
-
-    def rerank(held: pa.Table, asking: pa.Table) -> pa.Table:
-        return _best_in_tile(held, asking, k, family)
-
-    met = tiles(index, "vec_id", "slice", "block").cogroup(tiles(visits, "query_id", "block", "slice"))
-    hits = met.applyInArrow(rerank, "query_id long, vec_id long, score double")
+        return dealt.select(F.xxhash64(*cells.columns), F.lit(rows is visits), id_name, "vector", "keys")
+
+    met = tiles(index, "vec_id", "slice", "block").union(tiles(visits, "query_id", "block", "slice"))
+    hits = (
+        met.toDF("tile", "asks", "id", "vector", "keys")
+        .repartition(shuffle_partitions(met), "tile")
+        .sortWithinPartitions("tile", "asks")
+        .mapInArrow(lambda batches: _rerank(batches, k, family), "query_id long, vec_id long, score double")
+    )
     merged = hits.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     ranked = top_per_group(merged, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
     return ranked.select("query_id", "rank", "vec_id", "score")
@@ -197,26 +207,47 @@ def _to_cells(rows: DataFrame, keys_of, n_cells: int) -> DataFrame:
     return rows.mapInArrow(deal, f"{columns}, cell long, keys array<long>")
 
 
-def _best_in_tile(held: pa.Table, asking: pa.Table, k: int, family: HashFamily) -> pa.Table:
-    keys = held["keys"].combine_chunks().flatten().to_numpy()
-    order = keys.argsort()
-    keys, ids = keys[order], held["vec_id"].to_numpy()[order]
-    vectors = family.matrix(held["vector"].take(order).combine_chunks())
-    queries = family.matrix(asking["vector"].combine_chunks())
-    depth = k + len(ids) - len(np.unique(ids))
-
-    hits = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
-    for query_id, query, probes in zip(asking["query_id"].to_numpy(), queries, asking["keys"].to_numpy()):
-        starts = np.searchsorted(keys, probes)
-        sizes = np.searchsorted(keys, probes, "right") - starts
-        rows = np.repeat(starts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
-        rows = rows[ids[rows] != query_id]
-        # Unlike a matrix product, this sums in a fixed order, so equal vectors tie exactly.
-        found, scores = ids[rows], np.einsum("nd,d->n", vectors[rows], query)
-        if len(rows) > depth:
-            is_near = scores >= np.partition(scores, -depth)[-depth]
-            found, scores = found[is_near], scores[is_near]
-        best = np.lexsort((found, -scores))[:depth]
-        best = best[np.sort(np.unique(found[best], return_index=True)[1])[:k]]
-        hits.append((np.full(len(best), query_id), found[best], scores[best]))
-    return pa.table(list(map(np.concatenate, zip(*hits))), names=["query_id", "vec_id", "score"])
+def _rerank(batches: Iterator[pa.RecordBatch], k: int, family: HashFamily) -> Iterator[pa.RecordBatch]:
+    """Hold each tile's vectors, which come first, and answer its queries batch by batch."""
+
+    def runs() -> Iterator[tuple]:
+        for batch in batches:
+            tiles, asks = (batch[name].to_numpy(zero_copy_only=False) for name in ("tile", "asks"))
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(tiles) | np.diff(asks)) + 1, len(batch)]):
+                yield (tiles[start], asks[start]), batch[start:end]
+
+    held = {}
+    for (tile, asks), parts in groupby(runs(), itemgetter(0)):
+        if not asks:
+            held = {tile: _Buckets(pa.concat_batches([part for _, part in parts]), family)}
+        elif tile in held:
+            yield from (held[tile].best(part, k) for _, part in parts)
+
+
+class _Buckets:
+    """The vectors of one tile, in order of their bucket's key."""
+
+    def __init__(self, rows: pa.RecordBatch, family: HashFamily):
+        rows = rows.take(rows["keys"].flatten().to_numpy().argsort())
+        self._keys, self._ids = rows["keys"].flatten().to_numpy(), rows["id"].to_numpy()
+        self._family, self._vectors = family, family.matrix(rows["vector"])
+        self._n_repeated_ids = len(rows) - len(np.unique(self._ids))
+
+    def best(self, asking: pa.RecordBatch, k: int) -> pa.RecordBatch:
+        """For each query, the ``k`` best distinct ids in the buckets that it visits."""
+        queries, depth = self._family.matrix(asking["vector"]), k + self._n_repeated_ids
+        hits = []
+        for query_id, query, probes in zip(asking["id"].to_numpy(), queries, asking["keys"].to_numpy(False)):
+            starts = np.searchsorted(self._keys, probes)
+            sizes = np.searchsorted(self._keys, probes, "right") - starts
+            rows = np.repeat(starts - sizes.cumsum() + sizes, sizes) + np.arange(sizes.sum())
+            rows = rows[self._ids[rows] != query_id]
+            # Unlike a matrix product, this sums in a fixed order, so equal vectors tie exactly.
+            found, scores = self._ids[rows], np.einsum("nd,d->n", self._vectors[rows], query)
+            if len(rows) > depth:
+                is_near = scores >= np.partition(scores, -depth)[-depth]
+                found, scores = found[is_near], scores[is_near]
+            best = np.lexsort((found, -scores))[:depth]
+            best = best[np.sort(np.unique(found[best], return_index=True)[1])[:k]]
+            hits.append((np.full(len(best), query_id), found[best], scores[best]))
+        return pa.record_batch(list(map(np.concatenate, zip(*hits))), names=["query_id", "vec_id", "score"])

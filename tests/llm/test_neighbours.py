@@ -43,7 +43,7 @@ def test_the_job_finds_nine_in_ten(spark, data_root):
 
 def test_unequal_lengths_and_a_hot_vector_in_small_tiles(spark, at_scale, monkeypatch):
     monkeypatch.setattr(neighbours, "TILE_COMPONENTS", 24 * 400)
-    monkeypatch.setattr(neighbours, "TILE_QUERIES", 100)
+    monkeypatch.setattr(neighbours, "HOT_CELL_FACTOR", 0.4)
     matrix = clustered(1500) * np.random.default_rng(1).uniform(0.2, 5, (1500, 1)).astype(np.float32)
     matrix[::3] = 4 * clustered(1)
     vectors = frame(spark, SCHEMA, enumerate(matrix.tolist()))
