@@ -2,13 +2,18 @@
 
 import argparse
 import inspect
+import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from docfacts.plans import maintenance, reporting
+from docfacts.operators.plugins import Model
+from docfacts.operators.retries import Retries
+from docfacts.plans import maintenance, publishing, reporting
 from docfacts.plans.database import FilingsDatabase
-from docfacts.plans.ingestion import RuleExtraction, ingest_new_urls, ingest_urls
+from docfacts.plans.ingestion import ModelExtraction, RuleExtraction, ingest_new_urls, ingest_urls
 from docfacts.plans.knowledge_base import KnowledgeBase
 from docfacts.presets.ai_risk import AI_RISK_RULES
 from docfacts.queries import (
@@ -22,9 +27,10 @@ from docfacts.queries import (
     streams,
 )
 from docfacts.queries.common import read_rules
+from docfacts.schemas import RISK_PAGE_CLASS
 from docfacts.session import build_session
 from docfacts.sources.inputs import INPUT_SCHEMAS
-from docfacts.sources.json_records import json_array, write_json_records
+from docfacts.sources.json_records import print_json_array, write_json_records
 from docfacts.sources.pdf import read_simple_pdf
 from docfacts.sources.stores import FetcherStore, folder_store, web_fetcher
 
@@ -39,14 +45,30 @@ def ready_made_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _model(plug_in: Model | Callable | None, options: argparse.Namespace) -> Model | None:
+    """A ``Model`` as it is, or a plain function with the retries of the command line."""
+    return Model.of(plug_in, Retries(options.attempts, options.wait)) if callable(plug_in) else plug_in
+
+
+def _header(line: str) -> tuple[str, str]:
+    name, value = line.split(":", 1)
+    return name.strip(), value.strip()
+
+
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the text and PDF filings at a list of URLs."""
+    """Load the filings at a list of URLs, by word lists or with a language model."""
     database = FilingsDatabase.create(spark, options.database)
     urls = spark.read.text(options.urls).toDF("file_url").where("file_url <> ''")
-    store = folder_store(options.folder) if options.folder else FetcherStore(web_fetcher())
+    store = folder_store(options.folder) if options.folder else FetcherStore(web_fetcher(dict(options.header)))
     rules = read_rules(spark, options.rules) if options.rules else AI_RISK_RULES
+    readers = options.pdf_reader, _model(options.ocr, options)
+    if options.model:
+        risk_pages = next(each for each in rules.classes + AI_RISK_RULES.classes if each.name == RISK_PAGE_CLASS)
+        extract = ModelExtraction(_model(options.model, options), risk_pages, *readers)
+    else:
+        extract = RuleExtraction(rules, *readers)
     ingest = ingest_new_urls if options.new_only else ingest_urls
-    load = ingest(database, urls, store, RuleExtraction(rules, read_simple_pdf))
+    load = ingest(database, urls, replace(store, retries=Retries(options.attempts, options.wait)), extract)
     n_loaded, n_failed = database.filings.read_load(load).count(), database.quarantine.read().count()
     print(f"{n_loaded} filings loaded; {n_failed} documents are in the quarantine")
 
@@ -78,6 +100,11 @@ def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
     print(*maintenance.compact(spark, options.database, options.table), sep="\n")
 
 
+def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the present rows of both tables as plain Parquet folders that any reader can use."""
+    publishing.publish(FilingsDatabase(spark, options.database), options.location)
+
+
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Build or update a knowledge base from a crawl log in Parquet."""
     fetches = spark.read.schema(INPUT_SCHEMAS["crawled_pages"]).parquet(options.crawl)
@@ -86,14 +113,19 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made job over a folder of input tables."""
-    _emit(ready_made_jobs()[options.job](spark, options.data_dir), options)
+    job = ready_made_jobs()[options.job]
+    if "model" in inspect.signature(job).parameters:
+        if not options.model:
+            raise SystemExit(f"{options.job} needs --model")
+        job = partial(job, model=_model(options.model, options))
+    _emit(job(spark, options.data_dir), options)
 
 
 def _emit(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         write_json_records(result, options.output)
     else:
-        print(json_array(result))
+        print_json_array(result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -107,11 +139,15 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(argument)
         return added
 
+    plug_in = {"type": pkgutil.resolve_name, "metavar": "MODULE:NAME"}
     ingest = command("ingest", _ingest, "database")
     ingest.add_argument("urls", help="a text file, or a folder of them, with one URL per line")
     ingest.add_argument("--folder", help="read the URLs as file names in this folder or bucket")
     ingest.add_argument("--rules", help="a folder with page_class_specs and lexicon_terms")
     ingest.add_argument("--new-only", action="store_true", help="skip URLs that are loaded already")
+    ingest.add_argument("--header", type=_header, action="append", default=[], help="NAME:VALUE for downloads")
+    ingest.add_argument("--pdf-reader", **plug_in, default=read_simple_pdf, help="from bytes to the pages' texts")
+    ingest.add_argument("--ocr", **plug_in, help="a Model or function from bytes to the pages' texts")
     analyze = command("analyze", _analyze, "database")
     analyze.add_argument(
         "name", nargs="?", default=reporting.DEFAULT_ANALYSIS, help=", ".join(reporting.ANALYSES)
@@ -119,11 +155,16 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "database", "statement")
     command("maintain", _maintain, "database")
     command("compact", _compact, "database", "table")
+    command("publish", _publish, "database", "location")
     refresh = command("refresh", _refresh, "database", "crawl")
     refresh.add_argument("--page-type", help="only pages whose path starts with this segment")
     run = command("run", _run)
     run.add_argument("job", choices=ready_made_jobs(), metavar="job", help="%(choices)s")
     run.add_argument("data_dir")
+    for caller in (ingest, run):
+        caller.add_argument("--model", **plug_in, help="a Model, or a function from one input to one output")
+        caller.add_argument("--attempts", type=int, default=Retries.attempts, help="calls before giving up")
+        caller.add_argument("--wait", type=float, default=Retries.first_wait, help="seconds before the first retry")
     for query in (analyze, sql, run):
         query.add_argument("--output", help="write JSON records to this new folder; else print them")
     return parser

@@ -1,6 +1,7 @@
 """Bind values in expressions, so that each is built, sent or computed only once."""
 
 import json
+import zlib
 from collections.abc import Callable
 from functools import lru_cache, wraps
 
@@ -19,6 +20,15 @@ def literal(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def hashed_lookup(table: dict[str, object], key: Column, value_type: str) -> Column:
+    """The value of a key in a constant table, or null. A plain map would be searched from end to end."""
+    buckets = [{} for _ in range(len(table) + 1)]
+    for name, value in table.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    bucket = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+    return F.try_element_at(literal(buckets, f"array<map<string, {value_type}>>")[bucket], key)
+
+
 def built_once(build: Callable) -> Callable:
     """Remember the expressions that a function builds from hashable arguments.
 

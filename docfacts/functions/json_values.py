@@ -23,9 +23,18 @@ from docfacts.functions.binding import built_once, let, with_computed
 # Options for reading back JSON that this library wrote: damage is an error, a long string is not.
 STRICT_READING = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
-# Variant types whose text stands in for a string. Integers beyond 64 bits arrive as decimals.
+# Variant types whose text stands in for a string.
 _TEXT_LIKE = ["STRING", "BOOLEAN", "BIGINT"]
-_LONG_INTEGER = r"\ADECIMAL\((19|[23][0-9]),0\)"
+
+# A variant would round or refuse a very long number, so it is parsed as a string after this mark.
+_NUMBER_MARK = "docfacts-long-number-6f1c9e52:"
+_NUMBER_SIGN = "[-+.eE0-9]"
+_LONG_NUMBER = (
+    rf"(?={_NUMBER_SIGN}{{19}})-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+(?!{_NUMBER_SIGN}|\s*+:)"
+)
+_UP_TO_LONG_NUMBER = (
+    rf'(?s)\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++|(?!{_LONG_NUMBER}){_NUMBER_SIGN}++)*+)({_LONG_NUMBER})'
+)
 
 
 def with_parsed_json(rows: DataFrame, name: str, source: str) -> DataFrame:
@@ -43,7 +52,9 @@ def _parsed(source: str) -> Column:
     # The parser stops after the first value and ignores the rest. Wrapped as [text, seal], it only
     # reaches the seal as the second item if the text held one value and nothing else.
     seal = F.xxhash64(source).cast("string")
-    wrapped = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
+    marked = F.regexp_replace(source, _UP_TO_LONG_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+    text = F.when(F.col(source).rlike("[0-9]{19}"), marked).otherwise(F.col(source))
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
 
     def unwrap(pair: Column) -> Column:
         sealed = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == seal)
@@ -90,10 +101,13 @@ def typed(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, ArrayType):
         return F.transform(array_items(value), lambda item: typed(item, data_type.elementType))
 
-    kind, text = F.schema_of_variant(value), value.try_cast("string")
+    spelled = value.try_cast("string")
+    text = F.replace(spelled, F.lit(_NUMBER_MARK))
+    long_kind = F.when(text.rlike(r"\A-?[0-9]++\z"), "BIGINT").otherwise("DOUBLE")
+    kind = F.when(spelled.startswith(_NUMBER_MARK), long_kind).otherwise(F.schema_of_variant(value))
     match data_type:
         case StringType():
-            return F.when(kind.isin(_TEXT_LIKE) | kind.rlike(_LONG_INTEGER), text)
+            return F.when(kind.isin(_TEXT_LIKE), text)
         case BooleanType():
             return F.when(text == "true", True).when(text == "false", False)
         case IntegralType():
@@ -106,6 +120,11 @@ def typed(value: Column, data_type: DataType) -> Column:
     raise TypeError(f"records cannot hold {data_type.simpleString()}")
 
 
+def parsed_text(value: Column) -> Column:
+    """A variant from ``with_parsed_json`` as JSON text again."""
+    return F.regexp_replace(F.to_json(value), f'"{_NUMBER_MARK}({_NUMBER_SIGN}++)"', "$1")
+
+
 def json_text(value: Column) -> Column:
     """A struct or array as JSON text, with null fields written out."""
     return F.to_json(value, {"ignoreNullFields": "false"})

@@ -5,6 +5,7 @@ directly before or after: "AI-based" contains "ai", "said" does not.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable
 from itertools import groupby
 from os.path import commonprefix
@@ -38,15 +39,19 @@ def find_terms(text: Column, terms: Iterable[str]) -> Column:
     return F.transform(found, lambda term: F.translate(term, ascii_uppercase, ascii_lowercase))
 
 
-def evidence_for(wanted: Iterable[str], terms: Iterable[str]) -> list[str]:
-    """The results of ``find_terms`` which show that a text contains one of the ``wanted`` terms.
+def implied_values(values: Iterable[tuple[str, int]], terms: Iterable[str]) -> dict[str, list[int]]:
+    """For each result of ``find_terms``, the sorted values of the ``(term, value)`` pairs that it proves.
 
-    Those are the wanted terms themselves, and the longer ``terms`` that start with one: where
-    "market share" is found, "market" is there too.
+    It proves itself, and the terms that it starts with: where "market share" is found, "market" is
+    there too.
     """
-    targets = _folded(wanted)
+    own = defaultdict(set)
+    for term, value in values:
+        if term:
+            own[term.translate(_TO_LOWER)].add(value)
 
-    def proves(term: str) -> bool:
-        return any(term[: end.start()] in targets for end in re.finditer(r"[^a-z0-9]|\Z", term))
+    def implied(term: str) -> list[int]:
+        starts = (term[: end.start()] for end in re.finditer(r"[^a-z0-9]|\Z", term))
+        return sorted({value for start in starts for value in own.get(start, ())})
 
-    return sorted(filter(proves, _folded(terms)))
+    return {term: proven for term in sorted(_folded(terms)) if (proven := implied(term))}

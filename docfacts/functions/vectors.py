@@ -18,3 +18,13 @@ def distance(left: Column, right: Column) -> Column:
     """The Euclidean distance between two arrays of doubles."""
     squares = F.zip_with(left, right, lambda a, b: (a - b) * (a - b))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
+
+
+def cosine(left: Column, right: Column) -> Column:
+    """The cosine similarity, in double precision, of two vectors that have a direction."""
+
+    def dot(first: Column, second: Column) -> Column:
+        products = F.zip_with(first, second, lambda a, b: a.cast("double") * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    return dot(left, right) / F.sqrt(dot(left, left) * dot(right, right))

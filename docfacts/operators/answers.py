@@ -6,10 +6,11 @@ An answer is identified by its ``parse_id`` and may be delivered more than once,
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.operators.joins import lookup_join
-from docfacts.operators.pages import select_page_numbers
+from docfacts.operators.joins import lookup_in_place, lookup_join
+from docfacts.operators.pages import parse_documents, select_page_numbers
 from docfacts.operators.ranking import latest_per_key
 from docfacts.schemas import RISK_PAGE_CLASS
+from docfacts.sources.pdf import PageReader
 
 # Of several answers, the latest is the greatest in these columns.
 ANSWER_ORDER = ["finished_at", "parse_id"]
@@ -79,14 +80,19 @@ def restrict_pages(
     return found.select("parse_id", "file_url", "page_number", "page_text")
 
 
-def select_classified_pages(
-    documents: DataFrame, classifications: DataFrame, page_class: str = RISK_PAGE_CLASS
+def read_classified_pages(
+    files: DataFrame,
+    classifications: DataFrame,
+    pdf_reader: PageReader | None = None,
+    page_class: str = RISK_PAGE_CLASS,
 ) -> DataFrame:
-    """Cut documents down to the pages of the class in their latest successful classification.
+    """Files as documents of only the pages that their latest successful classification gives the class.
 
-    Documents without such a page are dropped; failed ones that should have had some are kept.
+    Files without such a page are never parsed; unreadable ones that should have had some are kept.
+    The page lists go to the files, so pages are cut where they are read.
     """
     wanted = latest_classifications(classifications).select(
         "file_url", class_page_numbers(page_class).alias("numbers")
     )
-    return select_page_numbers(documents.join(wanted.where(F.size("numbers") > 0), "file_url"), "numbers")
+    listed = lookup_in_place(files, wanted.where(F.size("numbers") > 0), ["file_url"], "inner")
+    return select_page_numbers(parse_documents(listed, pdf_reader), "numbers")

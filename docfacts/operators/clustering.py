@@ -16,6 +16,7 @@ from docfacts.operators.search import with_usable_embedding
 from docfacts.sources.scratch import checkpoint
 
 _SEED = 7
+_COSINES_HELD = 2**23
 
 
 def fit_k_means(rows: DataFrame, k: int, iterations: int) -> KMeansModel:
@@ -35,7 +36,8 @@ def nearest_centre(embedding: Column, centres: np.ndarray) -> Column:
 
     @F.arrow_udf("int")
     def nearest(embeddings: pa.Array) -> pa.Array:
-        return pa.array((as_matrix(embeddings) @ centres.T).argmax(axis=1), pa.int32())
+        blocks = np.array_split(as_matrix(embeddings), 1 + len(embeddings) * len(centres) // _COSINES_HELD)
+        return pa.array(np.concatenate([(block @ centres.T).argmax(axis=1) for block in blocks]), pa.int32())
 
     return nearest(embedding)
 

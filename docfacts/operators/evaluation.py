@@ -1,61 +1,64 @@
 """Hold the answers of classifiers and extractors against the documents themselves."""
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.functions.binding import let
 from docfacts.operators.answers import class_page_numbers, latest_classifications
-from docfacts.operators.joins import lookup_join
+from docfacts.operators.joins import having_keys, lookup_join
 from docfacts.operators.lexicons import Rules
-from docfacts.operators.records import mention_list
+from docfacts.operators.pages import page_rows
+from docfacts.operators.partitions import shuffle_partitions
+from docfacts.operators.records import mention_rows
+from docfacts.sources.scratch import stored
 
 _CITED_PAGE = r"(?i)(?:p\.|page) *([0-9]+)"
+_BLOCK_PAGES = 256
 
 
 def check_citations(records: DataFrame, documents: DataFrame) -> DataFrame:
     """For each mention, whether the page that it cites holds its description word for word.
 
-    Records meet their document as whole rows, so no row is made per mention and page. The other
-    pages are searched only for a mention that the cited page does not confirm.
+    A mention is joined to the page that it cites. Only if that fails is its document searched, in
+    blocks of pages that different tasks take.
     """
-    claims = records.select("parse_id", "file_url", "ai_risk_mentions")
-    checks = let(
-        F.col("pages.page_number"),
-        lambda numbers: F.transform(mention_list(), lambda mention: _checked(mention, numbers)),
-    )
-    return (
-        lookup_join(claims, documents.select("file_url", "pages"), ["file_url"])
-        .select("parse_id", "file_url", F.posexplode(checks).alias("mention_index", "check"))
-        .select("parse_id", "mention_index", "file_url", "check.*")
-    )
-
-
-def _checked(mention: Column, page_numbers: Column) -> Column:
-    """``(cited_page, verdict, found_page)`` for one mention."""
-    description, pages = mention["risk_description"], F.col("pages")
+    description, cited, found = F.col("risk_description"), F.col("cited_page"), F.col("found_page")
+    number = F.get(F.regexp_extract_all("citation", F.lit(_CITED_PAGE), 1), 0).try_cast("int")
+    key = "parse_id", "mention_index", "file_url"
+    claims = stored(mention_rows(records, "parse_id").select(*key, description, number.alias("cited_page")), "claims")
+    sources = having_keys(documents, claims.select("file_url").distinct())
+    pages = stored(page_rows(sources).withColumn("block", F.floor(F.col("page_number") / _BLOCK_PAGES)), "pages")
 
-    def holds(page: Column) -> Column:
-        return page["page_text"].contains(description)
+    on_page = lookup_join(claims, pages.withColumnRenamed("page_number", "cited_page"), ["file_url", "cited_page"])
+    is_confirmed = (description != "") & F.col("page_text").contains(description)
+    checked = stored(on_page.select(*claims.columns, F.when(is_confirmed, cited).alias("found_page")), "claims")
+    unconfirmed = checked.where(found.isNull() & (description != "")).select("file_url", description).distinct()
+    searched = stored(_first_holding_pages(unconfirmed, pages), "searched")
 
-    def locate(cited: Column) -> Column:
-        confirmed = holds(F.get(pages, F.array_position(page_numbers, cited).cast("int") - 1))
-        first = F.get(F.filter(pages, holds), 0)["page_number"]
-        return F.when(description != "", F.when(confirmed, cited).otherwise(first))
+    verdict = (
+        F.when(description.isNull() | (description == ""), "no_description")
+        .when(found.isNotNull(), "confirmed")
+        .when(F.col("has_pages").isNull(), "no_source")
+        .when(F.col("first_page").isNotNull(), "elsewhere")
+        .otherwise("not_quoted")
+    )
+    return lookup_join(checked, searched, unconfirmed.columns).select(
+        *key, cited, verdict.alias("verdict"), F.coalesce(found, "first_page").alias("found_page")
+    )
 
-    def conclude(cited: Column, found: Column) -> Column:
-        verdict = (
-            F.when(description.isNull() | (description == ""), "no_description")
-            .when(pages.isNull() | (F.size(pages) == 0), "no_source")
-            .when(found == cited, "confirmed")
-            .when(found.isNotNull(), "elsewhere")
-            .otherwise("not_quoted")
-        )
-        return F.struct(cited.alias("cited_page"), verdict.alias("verdict"), found.alias("found_page"))
 
-    number = F.get(F.regexp_extract_all(mention["citation"], F.lit(_CITED_PAGE), 1), 0)
-    return let(number.try_cast("int"), lambda cited: let(locate(cited), partial(conclude, cited)))
+def _first_holding_pages(sought: DataFrame, pages: DataFrame) -> DataFrame:
+    """For each ``(file_url, risk_description)`` whose file ``has_pages``, the ``first_page`` that holds it."""
+    pages = having_keys(pages, sought.select("file_url").distinct())
+    block = ["file_url", "block"]
+    blocks = pages.groupBy(*block).agg(F.collect_list(F.struct("page_number", "page_text")).alias("pages"))
+    searches = lookup_join(sought, pages.select(*block).distinct(), ["file_url"], "inner")
+    holding = F.filter("pages", lambda page: page["page_text"].contains(F.col("risk_description")))
+    return (
+        searches.repartition(shuffle_partitions(sought), *block)
+        .join(blocks.hint("merge"), block)
+        .groupBy(*sought.columns)
+        .agg(F.min(F.array_min(holding["page_number"])).alias("first_page"), F.lit(True).alias("has_pages"))
+    )
 
 
 def classifier_agreement(pages: DataFrame, classifications: DataFrame, rules: Rules) -> DataFrame:

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.operators.joins import lookup_join
-from docfacts.sources.scratch import checkpoint
+from docfacts.operators.joins import lookup_join, not_stored
+from docfacts.operators.partitions import shuffle_partitions
+from docfacts.sources.scratch import bucketed, checkpoint, new_folder
+from docfacts.sources.tables import Table, TableSpec
 
-_HOPS_PER_CHECKPOINT = 5
+_HOPS_PER_PASS = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -46,26 +48,26 @@ def _are_stars(links: DataFrame) -> bool:
 def breadth_first(starts: DataFrame, adjacency: DataFrame) -> DataFrame:
     """``(node, depth)`` for all that can be reached from the ``node`` values of ``starts``.
 
-    ``adjacency`` has one row ``(node, targets)`` per node and is read once per pass, so it should be
-    stored or checkpointed. A pass takes several hops, which share one exchange of the nodes that are
-    still unexpanded; each hop shuffles only what the pass has found.
+    ``adjacency`` has one row ``(node, targets)`` per node. It is bucketed once and never shuffled
+    again. A pass takes several hops from the frontier, and writes only the nodes that are new.
     """
     newest = F.col("newest")
-    reached = starts.select("node", F.lit(0).alias("depth"), F.lit(True).alias("newest"))
-    reached = checkpoint(reached.distinct())
+    found = starts.select("node", F.lit(0).alias("depth"), F.lit(True).alias("newest")).distinct()
     # In a hop every node stays, at position 0, and the newest ones also lead on to their targets.
     onward = F.coalesce(F.when(newest, F.col("targets")), F.array())
     steps = F.posexplode(F.array_prepend(onward, F.col("node"))).alias("position", "node")
     moved = F.col("position") > 0
     arrival = {"depth": F.col("depth") + moved.cast("int"), "newest": moved}
 
-    while not (found := reached.where(newest)).isEmpty():
-        unexpanded = adjacency.join(reached.where(~newest), "node", "left_anti")
-        for _ in range(_HOPS_PER_CHECKPOINT):
-            visits = found.join(unexpanded, "node", "left").select("depth", steps)
-            found = _first_visits(visits.withColumns(arrival))
-        reached = checkpoint(_first_visits(reached.withColumn("newest", F.lit(False)).unionByName(found)))
-    return reached.drop("newest")
+    spark = starts.sparkSession
+    reached = Table.create(spark, new_folder(spark, "walk"), TableSpec("reached", found.schema.toNullable()))
+    with bucketed(adjacency, "node", shuffle_partitions(adjacency)) as links:
+        while not (found := reached.read_load(reached.append(found)).where(newest)).isEmpty():
+            for _ in range(_HOPS_PER_PASS):
+                visits = found.join(links, "node", "left").select("depth", steps)
+                found = _first_visits(visits.withColumns(arrival))
+            found = not_stored(found, reached.read(), ["node"])
+    return reached.read().drop("newest")
 
 
 def _first_visits(visits: DataFrame) -> DataFrame:

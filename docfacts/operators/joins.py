@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, DateType, IntegralType, StringType, StructType, TimestampType
 
 from docfacts.functions.binding import literal
 from docfacts.operators.partitions import is_small, shuffle_partitions
@@ -69,12 +70,22 @@ def lookup_join(
 
     # Equal keys must hash alike, whatever type each side holds them in.
     lookup = lookup.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys})
-    # The partition number divides even identical rows, and a retried task arrives at it again.
-    left = salted(rows, F.pmod(F.spark_partition_id(), salts))
+    # The partition number divides identical rows, the other columns the rows of one partition. A
+    # retried task arrives at both again.
+    others = [f"`{f.name}`" for f in rows.schema if f.name not in keys and _hashes_alike_on_retry(f.dataType)]
+    scatter = F.hash(*keys, *others).cast("long") + F.spark_partition_id()
+    left = salted(rows, F.when(salts > 1, F.pmod(scatter, salts)).otherwise(0).cast("int"))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def _hashes_alike_on_retry(data_type: DataType) -> bool:
+    """Lists and floating-point numbers are left out: an aggregate may give them differently each time."""
+    if isinstance(data_type, StructType):
+        return all(_hashes_alike_on_retry(member.dataType) for member in data_type)
+    return isinstance(data_type, IntegralType | StringType | BinaryType | DateType | TimestampType)
+
+
 def _salts_of_hot_keys(rows: DataFrame, keys: list[str]) -> list[dict]:
     """The keys that would fill more than a quarter of an average task, and the salts each needs.
 

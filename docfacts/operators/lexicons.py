@@ -1,19 +1,16 @@
-"""The caller's page classes and word lists, compiled into Spark expressions."""
+"""The caller's page classes and word lists, as constants in a few Spark expressions.
+
+The size of a plan's expressions, and the work for each term found, do not depend on their number.
+"""
 
-import operator
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
-from functools import reduce
-from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.functions.binding import let, literal
-from docfacts.functions.terms import evidence_for, find_terms
-
-# Rules are configuration and become part of the query plan, which limits how many there can be.
-_MAX_RULE_ROWS = 20_000
+from docfacts.functions.binding import hashed_lookup, let, literal
+from docfacts.functions.terms import find_terms, implied_values
 
 
 @dataclass(frozen=True)
@@ -44,7 +41,7 @@ class Rules:
     @classmethod
     def from_tables(cls, class_specs: DataFrame, terms: DataFrame) -> "Rules":
         """Read classes, and terms ``(term_id, lexicon, term, label)``; lower ids take precedence."""
-        rows = sorted(_configuration(terms), key=lambda row: row.term_id)
+        rows = sorted(terms.collect(), key=lambda row: row.term_id)
         ordered = tuple(Term(row.lexicon, row.term, row.label) for row in rows)
         return cls(read_page_classes(class_specs), ordered)
 
@@ -54,15 +51,13 @@ class Rules:
 
     def has_term(self, found: Column, lexicon: str | None) -> Column:
         """Whether a term of the lexicon was found."""
-        return self._shows(found, (term for term in self.terms if term.lexicon == lexicon))
+        return F.size(self._values(found, ((t.text, 0) for t in self.terms if t.lexicon == lexicon))) > 0
 
     def label(self, found: Column, lexicon: str) -> Column:
         """The label of the lexicon's foremost term that was found; null without one."""
-        terms = (term for term in self.terms if term.lexicon == lexicon)
-        choice = F.when(F.lit(False), F.lit(None).cast("string"))
-        for label, run in groupby(terms, key=lambda term: term.label):
-            choice = choice.when(self._shows(found, run), label)
-        return choice
+        terms = [term for term in self.terms if term.lexicon == lexicon]
+        foremost = F.array_min(self._values(found, ((term.text, rank) for rank, term in enumerate(terms))))
+        return F.get(literal([term.label for term in terms], "array<string>"), foremost)
 
     def memberships(self, text: Column, names: Collection[str] | None = None) -> Column:
         """For each class, or each named one, whether the text has a term of all its lexicons.
@@ -70,38 +65,35 @@ class Rules:
         A class without lexicons is never satisfied. The text is scanned once for all classes.
         """
         classes = [each for each in self.classes if names is None or each.name in names]
+        needed = dict.fromkeys(lexicon for each in classes for lexicon in each.lexicons)
+        numbers = {lexicon: number for number, lexicon in enumerate(needed)}
+        demands = literal([[numbers[name] for name in each.lexicons] for each in classes], "array<array<int>>")
+        owners = ((term.text, numbers[term.lexicon]) for term in self.terms if term.lexicon in numbers)
 
-        def satisfied(found: Column, page_class: PageClass) -> Column:
-            tests = [self.has_term(found, lexicon) for lexicon in page_class.lexicons]
-            return reduce(operator.and_, tests) if tests else F.lit(False)
+        def satisfied(present: Column) -> Column:
+            return F.transform(
+                demands, lambda own: (F.size(own) > 0) & F.forall(own, lambda n: F.array_contains(present, n))
+            )
 
-        return let(
-            self.scan(text, {lexicon for each in classes for lexicon in each.lexicons}),
-            lambda found: F.array(*(satisfied(found, each) for each in classes)),
-        ).cast("array<boolean>")
+        return let(self._values(self.scan(text, numbers), owners), satisfied)
 
     def in_classes(self, text: Column, *names: str) -> Column:
         """Whether the text belongs to any of the classes with these names."""
         return F.array_contains(self.memberships(text, names), True)
 
-    def _shows(self, found: Column, wanted: Iterable[Term]) -> Column:
-        evidence = evidence_for((term.text for term in wanted), (term.text for term in self.terms))
-        return F.arrays_overlap(found, literal(evidence, "array<string>"))
+    def _values(self, found: Column, values: Iterable[tuple[str, int]]) -> Column:
+        """The values of those ``(term, value)`` pairs whose term was found."""
+        table = implied_values(values, (term.text for term in self.terms))
+        each = F.transform(found, lambda term: F.coalesce(hashed_lookup(table, term, "array<int>"), F.array()))
+        return F.flatten(each)
 
 
 def read_page_classes(class_specs: DataFrame) -> tuple[PageClass, ...]:
     """The rows ``(page_class, description, lexicons)`` as page classes, by name."""
-    rows = sorted(_configuration(class_specs), key=lambda row: row.page_class)
+    rows = sorted(class_specs.collect(), key=lambda row: row.page_class)
     return tuple(PageClass(row.page_class, row.description, tuple(row.lexicons)) for row in rows)
 
 
-def _configuration(table: DataFrame) -> list[Row]:
-    rows = table.take(_MAX_RULE_ROWS + 1)
-    if len(rows) > _MAX_RULE_ROWS:
-        raise ValueError(f"more than {_MAX_RULE_ROWS} rules; classify with a model instead")
-    return rows
-
-
 def classify_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     """One row ``(file_url, page_number, page_class)`` per page and class that it satisfies."""
     names = literal([each.name for each in rules.classes], "array<string>")

@@ -28,9 +28,10 @@ def parse_documents(
 ) -> DataFrame:
     """Turn files ``(file_url, content)``, or what a store fetched, into documents; other columns stay.
 
-    The content decides how a file is read. PDFs go to ``pdf_reader``. Images, and PDFs in which no
-    text was found, go to ``ocr``, a model from a file's bytes to the text of each page. All others,
-    and those for which no reader is given, must be UTF-8 text with form feeds between the pages.
+    The content decides how a file is read. PDFs go to ``pdf_reader``. Images, and PDFs with any page
+    in which no text was found, go to ``ocr``, a model from a file's bytes to the text of each page; it
+    fills only those pages. All other files, and those for which no reader is given, must be UTF-8
+    text with form feeds between the pages.
     """
     content, texts = F.col("content"), F.col("texts")
     carried = [name for name in files.columns if name not in ("content", "reason", "detail")]
@@ -38,8 +39,8 @@ def parse_documents(
     if pdf_reader:
         state = _read(state, formats.is_pdf(content), Model.of(pdf_reader), UNREADABLE_PDF)
     if ocr:
-        textless = F.coalesce(F.array_size(F.array_compact(texts)), F.lit(0)) == 0
-        scanned = formats.is_image(content) | (formats.is_pdf(content) & textless)
+        has_gaps = texts.isNull() | (F.size(texts) == 0) | F.exists(texts, lambda text: text.isNull())
+        scanned = formats.is_image(content) | (formats.is_pdf(content) & has_gaps)
         state = _read(state, scanned, ocr, UNREADABLE_SCAN)
 
     plain = F.when(F.col("reason").isNull(), form_feed_pages(formats.utf8_text(content)))
@@ -52,7 +53,9 @@ def _read(state: DataFrame, chosen: Column, reader: Model, failure: str) -> Data
     """Let a plug-in read the chosen files. The bytes of the others never leave the JVM."""
     read = apply_model(state, F.when(chosen, F.col("content")), reader, "array<string>")
     raised = F.col("error").isNotNull()
-    texts = F.when(~chosen, F.col("texts")).when(~raised, F.coalesce("output", F.array()))
+    known, found = (F.coalesce(name, F.array()) for name in ("texts", "output"))
+    merged = F.zip_with(known, found, lambda earlier, later: F.coalesce(earlier, later))
+    texts = F.when(~chosen, F.col("texts")).when(~raised, merged)
     changes = {
         "texts": texts,
         "reason": F.when(~chosen, F.col("reason")).when(raised, failure),

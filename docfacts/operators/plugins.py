@@ -5,10 +5,11 @@ output cross into Python, in Arrow batches, and one bad input never costs anothe
 """
 
 import math
+import time
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
+from itertools import count, pairwise
 from typing import Any
 
 import numpy as np
@@ -19,6 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
+from docfacts.operators.retries import Retries, http_status, is_transient
+
+# How the calls for one input ended.
+ANSWERED, REJECTED, EXHAUSTED = "answered", "rejected", "exhausted"
+
 # From a batch of inputs to as many outputs.
 Predictor = Callable[[list], Sequence]
 
@@ -31,44 +37,50 @@ class Model:
     """A model to run on executors.
 
     ``load`` is called at most once per task, with ``"cpu"`` or the GPU that Spark gave the task
-    (``"cuda:0"``), and returns the predictor. That is called with up to ``batch_size`` inputs.
+    (``"cuda:0"``), and returns the predictor. That is called with up to ``batch_size`` inputs,
+    and again, as ``retries`` says, after an error that may pass.
     """
 
     load: Callable[[str], Predictor]
     batch_size: int = 32
+    retries: Retries = Retries()
 
     @classmethod
-    def of(cls, function: Callable[[Any], Any]) -> "Model":
+    def of(cls, function: Callable[[Any], Any], retries: Retries = Retries()) -> "Model":
         """A plain function from one input to one output, called once per input."""
-        return cls(lambda device: lambda batch: [function(batch[0])], batch_size=1)
+        return cls(lambda device: lambda batch: [function(batch[0])], batch_size=1, retries=retries)
 
 
 def apply_model(
-    rows: DataFrame, model_input: Column, model: Model, output_type: DataType | str
+    rows: DataFrame, model_input: Column, model: Model, output_type: DataType | str, account: bool = False
 ) -> DataFrame:
     """Add the columns ``output`` and ``error``. A null input skips the model and gives two nulls.
 
-    If a batch raises, its inputs are tried one by one. Those that still raise, or whose output is
-    not of ``output_type``, get an ``error``. A model that cannot be loaded fails the job.
+    A batch that meets a transient error is retried; after any other, its inputs are tried one by one.
+    Those that still raise, or whose output is not of ``output_type``, get an ``error``. A model that
+    cannot be loaded fails the job. ``account`` also adds each input's ``attempts``, its ``outcome``
+    and the ``http_status`` of its last error.
     """
     if isinstance(output_type, str):
         output_type = DataType.fromDDL(output_type)
     result_type = StructType().add("output", output_type).add("error", "string")
+    result_type.add("attempts", "integer").add("outcome", "string").add("http_status", "integer")
     arrow_type = to_arrow_type(result_type)
-    load, batch_size = model.load, model.batch_size
+    load, batch_size, retries = model.load, model.batch_size, model.retries
 
     def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         predictor = cache(lambda: load(_task_device()))
         for column in _slices(columns, batch_size * math.ceil(_OUTPUTS_HELD / batch_size)):
             inputs, results = column.drop_null().to_pylist(), []
             for start in range(0, len(inputs), batch_size):
-                results += _predict(predictor(), inputs[start : start + batch_size])
+                results += _predict(predictor(), inputs[start : start + batch_size], retries)
             present = column.is_valid().to_numpy(zero_copy_only=False)
             yield _to_arrow(results, arrow_type).take(pa.array(present.cumsum() - 1, mask=~present))
 
     # Marked so that the optimiser never evaluates it twice for one row.
     call = F.arrow_udf(run, result_type).asNondeterministic()
-    return rows.withColumn("_result", call(model_input)).select(*rows.columns, "_result.*")
+    added = ["_result.*"] if account else ["_result.output", "_result.error"]
+    return rows.withColumn("_result", call(model_input)).select(*rows.columns, *added)
 
 
 def _slices(columns: Iterator[pa.Array], size: int) -> Iterator[pa.Array]:
@@ -84,18 +96,23 @@ def _task_device() -> str:
     return f"cuda:{gpus.addresses[0]}" if gpus else "cpu"
 
 
-def _failure(error: Exception) -> tuple[None, str]:
-    return None, f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+def _failure(error: Exception, attempts: int) -> tuple:
+    message = f"{type(error).__name__}: {error}".encode(errors="replace").decode()
+    return None, message, attempts, EXHAUSTED if is_transient(error) else REJECTED, http_status(error)
 
 
-def _predict(predictor: Predictor, batch: list) -> list[tuple]:
-    """One ``(output, error)`` per input."""
-    try:
-        return [(output, None) for _, output in zip(batch, predictor(batch), strict=True)]
-    except Exception as error:
-        if len(batch) == 1:
-            return [_failure(error)]
-        return [_predict(predictor, [item])[0] for item in batch]
+def _predict(predictor: Predictor, batch: list, retries: Retries, first_attempt: int = 1) -> list[tuple]:
+    """One ``(output, error, attempts, outcome, http_status)`` per input."""
+    for attempt in count(first_attempt):
+        try:
+            outputs = zip(batch, predictor(batch), strict=True)
+            return [(output, None, attempt, ANSWERED, None) for _, output in outputs]
+        except Exception as error:
+            if len(batch) > 1 and not is_transient(error):
+                return [_predict(predictor, [item], retries, attempt + 1)[0] for item in batch]
+            if not is_transient(error) or attempt >= retries.attempts:
+                return [_failure(error, attempt)] * len(batch)
+        time.sleep(retries.wait_after(attempt))
 
 
 def _to_arrow(results: list[tuple], arrow_type: pa.DataType) -> pa.Array:
@@ -104,7 +121,7 @@ def _to_arrow(results: list[tuple], arrow_type: pa.DataType) -> pa.Array:
         return pa.array(results, arrow_type)
     except Exception as error:
         if len(results) == 1:
-            return pa.array([_failure(error)], arrow_type)
+            return pa.array([_failure(error, results[0][2])], arrow_type)
         halves = results[: len(results) // 2], results[len(results) // 2 :]
         return pa.concat_arrays([_to_arrow(half, arrow_type) for half in halves])
 

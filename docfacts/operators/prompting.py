@@ -7,20 +7,24 @@ merged, so nothing is cut off. A reply that cannot be used fails only its own pa
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, StringType, StructField, StructType
 
 from docfacts.functions import json_values
+from docfacts.functions.binding import with_computed
 from docfacts.functions.text import bounded_pieces
+from docfacts.operators.joins import lookup_in_place
 from docfacts.operators.lexicons import PageClass
 from docfacts.operators.pages import page_rows, select_page_numbers
 from docfacts.operators.partitions import shuffle_partitions
 from docfacts.operators.plugins import Model, apply_model
 from docfacts.operators.records import UNPARSEABLE, payload_record
 from docfacts.schemas import BIOGRAPHY, FILING, field, json_schema
+from docfacts.sources.scratch import stored
 
 MODEL_FAILED = "model_failed"
+OFF_SCHEMA = "off_schema"
 
 # The most document text that goes into one prompt, in characters.
 MAX_PROMPT_CHARS = 24_000
@@ -28,7 +32,8 @@ MAX_PROMPT_CHARS = 24_000
 # What encloses the document in a prompt.
 DOCUMENT_START, DOCUMENT_END = "<document>\n", "\n</document>"
 
-_CODE_FENCE = r"(?s)\A\s*```(?:json)?(.*)```\s*\z"
+# The first fenced block of JSON, wherever it stands in a reply that is not JSON itself.
+_CODE_FENCE = r"(?s)\A(?!\s*+[\[{])(?>.*?```(?i:json)?\s*+(?=[\[{]))(.*?[\]}])\s*+```.*"
 
 
 def classify_with_model(
@@ -65,8 +70,8 @@ def select_pages_with_model(
         )
     )
     failures = {name: F.coalesce(name, f"failure.{name}") for name in ("reason", "detail")}
-    judged = documents.join(verdicts, "file_url", "left").withColumns(failures).drop("failure")
-    return select_page_numbers(judged, "numbers")
+    judged = lookup_in_place(documents, stored(verdicts, "verdicts"), ["file_url"])
+    return select_page_numbers(judged.withColumns(failures).drop("failure"), "numbers")
 
 
 def extract_filings_with_model(
@@ -94,21 +99,28 @@ def ask_model(
     """Prompt once per row ``(*keys, part, text)`` and merge the replies into one record per key.
 
     Lists are concatenated in order, counts added and flags combined with "or"; any other field takes
-    its first value. If a part fails, its key gets a ``reason``, a ``detail`` and null fields.
+    its first value. If a part fails, its key gets a ``reason``, a ``detail`` and null fields. A reply
+    fails unless it is a JSON object with a value of the right type for at least one field.
     """
     preamble = (
         f"{instruction}\nReply with one JSON object of this schema, and nothing else:\n"
         f"{json.dumps(json_schema(schema))}\n\n{DOCUMENT_START}"
     )
     prompt = F.concat(F.lit(preamble), "text", F.lit(DOCUMENT_END))
-    replies = apply_model(parts, prompt, model, "string")
+    # Prompts are small but slow: judged by their bytes, they would be coalesced into a few long tasks.
+    spread = parts.repartition(shuffle_partitions(parts), *keys, "part")
+    replies = apply_model(spread, prompt, model, "string")
     replies = replies.withColumn("unfenced", F.regexp_replace("output", _CODE_FENCE, "$1"))
     replies = json_values.with_parsed_json(replies, "payload", "unfenced")
     record = payload_record(F.col("payload"))
-    failure = F.when(F.col("error").isNotNull(), _failure(MODEL_FAILED, "error")).when(
-        json_values.object_fields(record).isNull(), _failure(UNPARSEABLE, "output")
+    replies = with_computed(replies, "record", json_values.typed(record, schema))
+    is_blank = F.coalesce(*(F.when(F.col("record")[name].isNotNull(), 1) for name in schema.names)).isNull()
+    failure = (
+        F.when(F.col("error").isNotNull(), _failure(MODEL_FAILED, "error"))
+        .when(json_values.object_fields(record).isNull(), _failure(UNPARSEABLE, "output"))
+        .when(is_blank, _failure(OFF_SCHEMA, "output"))
     )
-    answer = F.struct("part", json_values.typed(record, schema).alias("record"))
+    answer = F.struct("part", "record")
     # A key has one answer per prompt, so its list is far shorter than the text it came from.
     gathered = replies.groupBy(*keys).agg(
         F.sort_array(F.collect_list(answer))["record"].alias("records"),
@@ -134,33 +146,26 @@ def _merged(answers: Column, declared: StructField) -> Column:
     return F.get(given, 0)
 
 
-def _spread(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Partition by key before the model runs, which also serves the merge of its replies.
-
-    The count is explicit because prompts are small but slow: judged by their bytes, they would be
-    coalesced into a few long tasks.
-    """
-    return rows.repartition(shuffle_partitions(rows), *keys)
-
-
 def _text_parts(rows: DataFrame, keys: list[str], text: str, max_chars: int) -> DataFrame:
-    pieces = F.posexplode(bounded_pieces(F.col(text), max_chars)).alias("part", "text")
-    return _spread(rows.select(*keys, pieces), keys)
+    return rows.select(*keys, F.posexplode(bounded_pieces(F.col(text), max_chars)).alias("part", "text"))
 
 
 def _page_parts(documents: DataFrame, max_chars: int) -> DataFrame:
-    """Pack a document's pages, each under its number, into parts of at most ``max_chars``."""
-    # Pieces are at most a quarter of a part long, and start within its first three quarters.
-    marker = F.format_string("[Page %d]\n", "page_number")
-    piece_chars = max_chars // 4 - len("[Page 2147483647]\n\n")
-    cut = F.posexplode(bounded_pieces(F.col("page_text"), piece_chars)).alias("piece", "text")
-    pieces = _spread(page_rows(documents).select("file_url", "page_number", cut), ["file_url"])
-    pieces = pieces.withColumn("text", F.concat(marker, "text", F.lit("\n")))
-    length = F.length("text")
-    start = F.sum(length).over(Window.partitionBy("file_url").orderBy("page_number", "piece")) - length
-    ordered = F.sort_array(F.collect_list(F.struct("page_number", "piece", "text")))
-    return (
-        pieces.withColumn("part", F.floor(start / (max_chars - max_chars // 4)))
-        .groupBy("file_url", "part")
-        .agg(F.array_join(ordered["text"], "").alias("text"))
+    """Pack a document's pages, each under its number, into parts of at most ``max_chars``, within its row."""
+
+    def marked_pieces(page: Column) -> Column:
+        pieces = bounded_pieces(page["page_text"], max_chars - len("[Page 2147483647]\n\n"))
+        return F.transform(pieces, lambda piece: F.format_string("[Page %d]\n%s\n", page["page_number"], piece))
+
+    def add(parts: Column, piece: Column) -> Column:
+        fits = F.length(parts["open"]) + F.length(piece) <= max_chars
+        closed = F.when(fits, parts["closed"]).otherwise(F.concat(parts["closed"], F.array(parts["open"])))
+        return F.struct(closed.alias("closed"), F.concat_ws("", F.when(fits, parts["open"]), piece).alias("open"))
+
+    packed = F.aggregate(
+        F.flatten(F.transform("pages", marked_pieces)),
+        F.struct(F.array().cast("array<string>").alias("closed"), F.lit("").alias("open")),
+        add,
+        lambda parts: F.array_remove(F.concat(parts["closed"], F.array(parts["open"])), ""),
     )
+    return documents.select("file_url", F.posexplode(packed).alias("part", "text"))

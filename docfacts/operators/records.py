@@ -51,6 +51,7 @@ def normalize_payloads(results: DataFrame) -> DataFrame:
     parsed = read_payloads(results).withColumn("record", payload_record(payload))
     parsed = parsed.withColumn("fields", json_values.object_fields(record))
     usable = F.col("reason").isNull()
+    record_json = F.when(fields.isNull(), "{}").otherwise(json_values.parsed_text(record))
     shape = (
         F.when(fields.isNull(), "empty")
         .when(json_values.first_item(payload).isNotNull(), "list")
@@ -61,7 +62,7 @@ def normalize_payloads(results: DataFrame) -> DataFrame:
         F.coalesce("reason", shape).alias("outcome"),
         F.coalesce(F.array_size("structured_data"), F.lit(0)).alias("n_items"),
         F.when(usable, F.when(fields.isNull(), 0).otherwise(F.size(fields))).alias("n_fields"),
-        F.when(usable, F.when(fields.isNull(), "{}").otherwise(F.to_json(record))).alias("record_json"),
+        F.when(usable, record_json).alias("record_json"),
         "reason",
         "detail",
     )

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfacts.functions.text import tokens
-from docfacts.operators.joins import lookup_join
-from docfacts.sources.scratch import checkpoint, staged
+from docfacts.operators.joins import lookup_in_place, lookup_join
+from docfacts.sources.scratch import checkpoint, staged, stored
 
 # A large bucket is cut into blocks of about this many texts a side, each pair of blocks a join key.
 BLOCK_SIZE = 2_000
@@ -23,9 +23,6 @@ MAX_CARRIED_TOKENS = 512
 # The texts that have a token near their start form a bucket, within their company.
 _BUCKET = ["company_name", "token"]
 
-# Frequencies are kept for this many of the commonest tokens; all others count as equally rare.
-_COMMON_TOKENS = 20_000
-
 # The words of a text's fingerprint. Two texts differ in at least as many tokens as their fingerprints
 # do in bits, which rules out most pairs of a bucket at a fraction of the cost of comparing them.
 _FINGERPRINT = ["low_bits", "high_bits"]
@@ -91,10 +88,10 @@ def _tokenized(texts: DataFrame) -> DataFrame:
         texts.withColumns({"text_id": F.monotonically_increasing_id(), "tokens": hashes})
     )
     uses = texts.select("text_id", F.explode("tokens").alias("token"))
-    common = uses.groupBy("token").count().orderBy(F.desc("count"), "token").limit(_COMMON_TOKENS)
+    frequencies = stored(uses.groupBy("token").count(), "frequencies")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
     ordered = (
-        uses.join(F.broadcast(common), "token", "left")
+        lookup_in_place(uses, frequencies, ["token"])
         .groupBy("text_id")
         .agg(rarest_first.alias("tokens"), F.count("*").cast("int").alias("size"), *_fingerprint())
     )

@@ -1,16 +1,18 @@
 """Answer a batch of questions from the knowledge base's passages, exactly."""
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docfacts.functions import vectors
 from docfacts.functions.binding import with_computed
 from docfacts.functions.text import tokens
 from docfacts.operators.joins import lookup_join
-from docfacts.operators.scoring import as_matrix, best_passages
+from docfacts.operators.scoring import Scorer, as_matrix, best_passages
 from docfacts.sources.scratch import checkpoint
 
 # Hits are ranked by their scores at this many decimal places.
@@ -20,6 +22,13 @@ BM25_DECIMALS = 6
 # BM25's saturation of term frequency, and the weight of a passage's length.
 BM25_K1, BM25_B = 1.2, 0.75
 
+# The optional filters of a question, and the traits of a passage to which they apply.
+FILTERS = ("page_type", "born_from", "born_to")
+TRAITS = ("page_type", "born")
+
+# The constant of reciprocal rank fusion (Cormack et al., 2009).
+_FUSION_OFFSET = 60
+
 
 def with_usable_embedding(rows: DataFrame, dimensions: int = vectors.DIMENSIONS) -> DataFrame:
     """The rows whose ``embedding`` has a direction."""
@@ -68,11 +77,10 @@ def filtered_search(
         ["page_url"],
         "inner",
     )
-    filters = ["page_type", "born_from", "born_to"]
     hits = best_passages(
-        with_usable_embedding(questions, dimensions).select("question_id", "embedding", *filters),
+        with_usable_embedding(questions, dimensions).select("question_id", "embedding", *FILTERS),
         candidates.select("passage_id", "page_url", "embedding", "page_type", "born"),
-        _eligible_cosines,
+        within_filters(cosines),
         k,
         decimals=COSINE_DECIMALS,
         one_per_page=True,
@@ -88,7 +96,12 @@ def filtered_search(
     )
 
 
-def _eligible_cosines(questions: pa.Table, passages: pa.Table) -> np.ndarray:
+def within_filters(scorer: Scorer) -> Scorer:
+    """The scorer, but a passage's ``page_type`` and year ``born`` must meet the question's ``FILTERS``."""
+    return lambda questions, passages: np.where(_eligible(questions, passages), scorer(questions, passages), -np.inf)
+
+
+def _eligible(questions: pa.Table, passages: pa.Table) -> np.ndarray:
     def numbers(column: pa.ChunkedArray) -> np.ndarray:
         return column.cast(pa.float64()).to_numpy()
 
@@ -99,24 +112,25 @@ def _eligible_cosines(questions: pa.Table, passages: pa.Table) -> np.ndarray:
     types = pc.unique(passages["page_type"])
     wanted, actual = (numbers(pc.index_in(t["page_type"], types)) for t in (questions, passages))
     born = numbers(passages["born"])
-    eligible = (
+    return (
         (unset("page_type") | (actual == wanted[:, None]))
         & (unset("born_from") | (born >= numbers(questions["born_from"])[:, None]))
         & (unset("born_to") | (born <= numbers(questions["born_to"])[:, None]))
     )
-    return np.where(eligible, cosines(questions, passages), -np.inf)
 
 
-def keyword_search(questions: DataFrame, passages: DataFrame, k: int = 10) -> DataFrame:
+def keyword_search(questions: DataFrame, passages: DataFrame, k: int = 10, filtered: bool = False) -> DataFrame:
     """The ``k`` passages with the highest BM25 ``score`` among those that share a token.
 
     One pass gathers the collection's statistics and a second one scores. No postings are shuffled,
-    so a token that every passage holds costs no more than a rare one.
+    so a token that every passage holds costs no more than a rare one. If ``filtered``, hits must meet
+    the question's filters; the statistics still cover all passages.
     """
     collection = with_computed(passages, "tokens", tokens(F.col("passage_text")))
-    collection = collection.where(F.size("tokens") > 0).select("passage_id", "page_url", "tokens")
+    filters, traits = (FILTERS, TRAITS) if filtered else ((), ())
+    collection = collection.where(F.size("tokens") > 0).select("passage_id", "page_url", "tokens", *traits)
     asked = questions.select(
-        "question_id", F.explode(F.array_distinct(tokens(F.col("question")))).alias("token")
+        "question_id", *filters, F.explode(F.array_distinct(tokens(F.col("question")))).alias("token")
     )
     # Every passage also holds the empty token, whose row therefore describes the whole collection.
     held = F.explode(F.array_append(F.array_distinct("tokens"), "")).alias("token")
@@ -132,16 +146,23 @@ def keyword_search(questions: DataFrame, passages: DataFrame, k: int = 10) -> Da
     rarity = F.log(1 + (n_passages - holders + 0.5) / (holders + 0.5)).alias("rarity")
     weighted = (
         lookup_join(asked, statistics, ["token"], "inner")
-        .groupBy("question_id")
+        .groupBy("question_id", *filters)
         .agg(F.sort_array(F.collect_list(F.struct("token", rarity))).alias("terms"))
     )
-    return best_passages(
-        weighted,
-        collection,
-        lambda some, batch: _bm25(some, batch, mean_length),
-        k,
-        decimals=BM25_DECIMALS,
-    ).drop("page_url")
+    bm25 = partial(_bm25, mean_length=mean_length)
+    scorer = within_filters(bm25) if filtered else bm25
+    return best_passages(weighted, collection, scorer, k, decimals=BM25_DECIMALS).drop("page_url")
+
+
+def fuse_rankings(by_words: DataFrame, by_vectors: DataFrame, vector_weight: float = 1.0) -> DataFrame:
+    """The hits of either list, with ``keyword_rank``, ``vector_rank`` and their fusion as ``hit_rank``."""
+    hit = ["question_id", "passage_id"]
+    lists = {"keyword_rank": by_words, "vector_rank": by_vectors}
+    left, right = (hits.select(*hit, F.col("hit_rank").alias(name)) for name, hits in lists.items())
+    of_words, of_vectors = (F.coalesce(1 / (_FUSION_OFFSET + F.col(name)), F.lit(0.0)) for name in lists)
+    fused = F.round(of_words + vector_weight * of_vectors, COSINE_DECIMALS)
+    order = Window.partitionBy("question_id").orderBy(fused.desc(), "passage_id")
+    return left.join(right, hit, "full").withColumn("hit_rank", F.row_number().over(order))
 
 
 def _bm25(questions: pa.Table, passages: pa.Table, mean_length: float) -> np.ndarray:

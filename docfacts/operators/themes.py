@@ -6,57 +6,74 @@ category: boilerplate is spread evenly over categories and drops out.
 """
 
 import numpy as np
-from pyspark.ml.feature import CountVectorizerModel, ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from docfacts.functions.dates import year_number
 from docfacts.functions.text import tokens_and_bigrams
 from docfacts.operators.clustering import fit_k_means
-from docfacts.operators.joins import lookup_join
+from docfacts.operators.joins import lookup_in_place, lookup_join
 from docfacts.operators.labels import labelled_descriptions
+from docfacts.operators.ranking import top_per_group
 from docfacts.schemas import RISK_CATEGORIES
-from docfacts.sources.scratch import checkpoint
+from docfacts.sources.scratch import new_folder, stored
 
 # A term's category shares are pulled towards the overall ones by this many imaginary descriptions.
 _PRIOR_DESCRIPTIONS = 20
 
+# A theme is named after some of its heaviest terms.
+_NAME_CANDIDATES = 12
 
-def assign_themes(mentions: DataFrame, n_themes: int = 36, n_terms: int = 1_000) -> DataFrame:
+
+def assign_themes(mentions: DataFrame, n_themes: int = 36, n_features: int = 2**14) -> DataFrame:
     """``(risk_description, theme_id, theme)`` for each distinct description.
 
-    ``theme`` lists the terms that weigh most in it.
+    Every term counts, hashed to one of ``n_features``. ``theme`` lists those that weigh most in it.
     """
-    descriptions = checkpoint(
-        labelled_descriptions(mentions).withColumn(
-            "terms", F.array_distinct(tokens_and_bigrams(F.col("risk_description")))
-        )
+    terms = F.array_distinct(tokens_and_bigrams(F.col("risk_description")))
+    descriptions = stored(
+        labelled_descriptions(mentions).withColumns({"text_id": F.monotonically_increasing_id(), "terms": terms}),
+        "descriptions",
     )
-    weights = _telling_terms(descriptions, n_terms)
-    if not weights:
-        return descriptions.select(
-            "risk_description", F.lit(0).alias("theme_id"), F.lit("").alias("theme")
-        )
-    vocabulary, scaling = list(weights), Vectors.dense(list(weights.values()))
-    points = descriptions
-    for step in (
-        CountVectorizerModel.from_vocabulary(vocabulary, inputCol="terms", outputCol="present"),
-        ElementwiseProduct(scalingVec=scaling, inputCol="present", outputCol="weighted"),
-        Normalizer(inputCol="weighted", outputCol="features"),
-    ):
-        points = step.transform(points)
-    model = fit_k_means(points, n_themes, iterations=15)
-    names = [_name(centre, vocabulary) for centre in model.clusterCenters()]
-    return model.transform(points).select(
-        "risk_description",
-        F.col("cluster_id").alias("theme_id"),
-        F.get(F.lit(names), F.col("cluster_id")).alias("theme"),
+    uses = descriptions.select("text_id", F.explode("terms").alias("term"))
+    weighted = lookup_in_place(uses, stored(_term_weights(descriptions), "weights"), ["term"], "inner")
+    points = _unit_vectors(weighted, n_features)
+    if points.isEmpty():
+        return descriptions.select("risk_description", F.lit(0).alias("theme_id"), F.lit("").alias("theme"))
+    assigned = fit_k_means(points, n_themes, iterations=15).transform(points).drop("features")
+    assigned = stored(assigned, "themes")
+
+    loads = weighted.join(assigned, "text_id").groupBy("cluster_id", "term")
+    loads = loads.agg(F.round(F.sum(F.col("weight") / F.col("norm")), 6).alias("load"))
+    heaviest = top_per_group(loads, ["cluster_id"], [F.desc("load"), "term"], _NAME_CANDIDATES, "rank")
+    candidates = sorted(heaviest.collect(), key=lambda row: row["rank"])
+    names = [_name([row for row in candidates if row.cluster_id == theme]) for theme in range(n_themes)]
+    theme_id = F.coalesce("cluster_id", F.lit(0))
+    return descriptions.join(assigned, "text_id", "left").select(
+        "risk_description", theme_id.alias("theme_id"), F.get(F.lit(names), theme_id).alias("theme")
+    )
+
+
+def _unit_vectors(weighted: DataFrame, n_features: int) -> DataFrame:
+    """From ``(text_id, term, weight)`` to each text's sparse ``features`` and their earlier ``norm``."""
+    slots = weighted.repartition("text_id").groupBy("text_id", F.pmod(F.hash("term"), F.lit(n_features)).alias("slot"))
+    texts = slots.agg(F.max("weight").alias("weight")).groupBy("text_id").agg(
+        F.sort_array(F.collect_list(F.struct("slot", "weight"))).alias("entries"),
+        F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"),
     )
+    values = F.transform("entries.weight", lambda weight: weight / F.col("norm"))
+    layout = F.struct(F.lit(0), F.lit(n_features), "entries.slot", values).cast(VectorUDT.sqlType().toNullable())
+    # Rows that are stored in the layout of a sparse vector can be read back as one.
+    spark, folder = weighted.sparkSession, new_folder(weighted.sparkSession, "features")
+    texts.select("text_id", "norm", layout.alias("features")).write.parquet(folder)
+    schema = StructType().add("text_id", "long").add("norm", "double").add("features", VectorUDT())
+    return spark.read.schema(schema).parquet(folder)
 
 
-def _telling_terms(descriptions: DataFrame, n_terms: int) -> dict[str, float]:
-    """The ``n_terms`` terms that say most about the category, each with its divergence as weight."""
+def _term_weights(descriptions: DataFrame) -> DataFrame:
+    """Every ``term``, with the divergence of its categories from the overall ones as its ``weight``."""
     tallies = [F.count_if(F.col("known_category") == name).alias(name) for name in RISK_CATEGORIES]
     overall = np.array(descriptions.agg(*tallies).first()) + 1.0
     labelled = sum(map(F.col, RISK_CATEGORIES))
@@ -65,30 +82,27 @@ def _telling_terms(descriptions: DataFrame, n_terms: int) -> dict[str, float]:
     for name, prior in zip(RISK_CATEGORIES, (overall / overall.sum()).tolist()):
         share = (F.col(name) + _PRIOR_DESCRIPTIONS * prior) / (labelled + _PRIOR_DESCRIPTIONS)
         weight += share * F.log(share / prior)
-    return dict(
-        descriptions.select("known_category", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(F.count("*").alias("uses"), *tallies)
-        .withColumn("weight", weight)
-        .orderBy((F.col("weight") * F.col("uses")).desc(), "term")
-        .select("term", "weight")
-        .take(n_terms)
-    )
+    uses = descriptions.select("known_category", F.explode("terms").alias("term"))
+    return uses.groupBy("term").agg(*tallies).select("term", weight.alias("weight"))
 
 
-def _name(centre: np.ndarray, vocabulary: list[str]) -> str:
-    """Up to three heavy terms of a centre, longer ones first, without repeating a word."""
-    heavy = [i for i in np.argsort(-centre, kind="stable")[:12] if centre[i] > centre.max() / 2]
+def _name(heaviest: list[Row]) -> str:
+    """Up to three of a theme's heavy terms, longer ones first, without repeating a word."""
+    heavy = [row.term for row in heaviest if row.load > heaviest[0].load / 2]
     chosen: list[str] = []
-    for term in sorted((vocabulary[i] for i in heavy), key=lambda term: -term.count(" ")):
+    for term in sorted(heavy, key=lambda term: -term.count(" ")):
         if set(term.split()).isdisjoint(" ".join(chosen).split()):
             chosen.append(term)
     return ", ".join(chosen[:3])
 
 
 def theme_trend(mentions: DataFrame, themes: DataFrame) -> DataFrame:
-    """Per theme and four-digit fiscal year: mentions, companies, usual category and share."""
-    dated = mentions.where(year_number(F.col("fiscal_year")).isNotNull())
+    """Per theme and fiscal year: mentions, companies, usual category and share.
+
+    Mentions without a four-digit year are counted together, under a null year.
+    """
+    year = F.col("fiscal_year")
+    dated = mentions.withColumn("fiscal_year", F.when(year_number(year).isNotNull(), year).otherwise(""))
     dated = dated.where(F.col("risk_description") != "")
     listed = F.when(F.col("risk_category").isin(*RISK_CATEGORIES), F.col("risk_category"))
     yearly = (
@@ -101,6 +115,7 @@ def theme_trend(mentions: DataFrame, themes: DataFrame) -> DataFrame:
         )
     )
     totals = dated.groupBy("fiscal_year").agg(F.count("*").alias("year_total"))
-    return yearly.join(totals, "fiscal_year").select(
+    shares = yearly.join(totals, "fiscal_year").select(
         *yearly.columns, (F.col("mentions") / F.col("year_total")).alias("share_of_year")
     )
+    return shares.withColumn("fiscal_year", F.nullif(year, F.lit("")))

@@ -1,13 +1,14 @@
 """The filings and mentions tables of one database, with its quarantine."""
 
 from dataclasses import replace
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from docfacts.operators.records import filing_rows, mention_rows, reread_records
 from docfacts.plans.parallel import concurrently
-from docfacts.plans.quarantine import QUARANTINE
+from docfacts.plans.quarantine import QUARANTINE, SKIPPED
 from docfacts.schemas import FILING_ROW, MENTION_ROW
 from docfacts.sources.tables import MERGE, Load, Table, TableSpec, new_run_id
 
@@ -51,6 +52,11 @@ class FilingsDatabase:
             Table.create(spark, location, spec)
         return cls(spark, location)
 
+    @cached_property
+    def skipped(self) -> Table:
+        """The documents that were read but held nothing to load. It is created when first needed."""
+        return Table.create(self.spark, self.location, SKIPPED)
+
     def import_rows(self, filings: DataFrame, mentions: DataFrame) -> None:
         """Append finished rows from elsewhere to both tables, as they are."""
         self.finish_interrupted()

@@ -4,6 +4,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from docfacts.operators import prompting
 from docfacts.operators.extraction import extract_filings
@@ -20,6 +21,8 @@ from docfacts.sources.scratch import checkpoint, staged
 from docfacts.sources.stores import DocumentStore
 from docfacts.sources.tables import Load
 
+NO_RISK_PAGE = "no_risk_page"
+
 # From files to outcomes: one row for each filing record, and one with a reason for each failure.
 Extraction = Callable[[DataFrame], DataFrame]
 
@@ -56,14 +59,27 @@ class ModelExtraction:
 
 
 def store_outcomes(
-    database: FilingsDatabase, outcomes: DataFrame, write: Callable[[DataFrame], Load]
+    database: FilingsDatabase,
+    outcomes: DataFrame,
+    write: Callable[[DataFrame], Load],
+    inputs: DataFrame | None = None,
 ) -> Load:
-    """Compute the outcomes once; quarantine the failures and ``write`` the records."""
+    """Compute the outcomes once; quarantine the failures and ``write`` the records.
+
+    The URLs among the ``inputs`` that gave neither are recorded as skipped.
+    """
+
+    def record_skipped() -> None:
+        if inputs is not None:
+            silent = inputs.select("file_url").dropna().distinct().join(computed, "file_url", "left_anti")
+            record_once(database.skipped, silent.withColumn("reason", F.lit(NO_RISK_PAGE)))
+
     with staged(outcomes) as computed:
-        load, _ = concurrently(
+        load, *_ = concurrently(
             database.spark,
             lambda: write(succeeded(computed)),
             lambda: record_once(database.quarantine, failed(computed)),
+            record_skipped,
         )
     return load
 
@@ -71,11 +87,11 @@ def store_outcomes(
 def ingest_files(
     database: FilingsDatabase, files: DataFrame, extract: Extraction, run_id: str | None = None
 ) -> Load:
-    """Append the filings of these files. A bad file is quarantined; a failed write fails the job.
+    """Load, skip or quarantine each of these files. Only a failed write fails the job.
 
     A run that repeats a ``run_id`` only completes what the earlier one left undone.
     """
-    return store_outcomes(database, extract(files), lambda rows: database.append(rows, run_id))
+    return store_outcomes(database, extract(files), lambda rows: database.append(rows, run_id), files)
 
 
 def ingest_urls(
@@ -88,7 +104,8 @@ def ingest_urls(
     """Fetch each distinct URL once and ingest it, whether or not it was loaded before."""
     if not isinstance(urls, DataFrame):
         urls = database.spark.createDataFrame([(url,) for url in urls], "file_url STRING")
-    return ingest_files(database, store.fetch(urls), extract, run_id)
+    outcomes = extract(store.fetch(urls))
+    return store_outcomes(database, outcomes, lambda rows: database.append(rows, run_id), urls)
 
 
 def ingest_new_urls(
@@ -98,7 +115,12 @@ def ingest_new_urls(
     extract: Extraction,
     run_id: str | None = None,
 ) -> Load:
-    """Ingest the URLs that neither table knows. They are chosen before any content is read."""
+    """Ingest the URLs that are neither loaded nor known to lack a risk page; no other is fetched.
+
+    After a change of rules or model, ``ingest_urls`` reads the skipped ones again.
+    """
+    skipped = database.skipped.read().where(F.col("reason") == NO_RISK_PAGE).select("file_url")
     filings, mentions = (t.read().select("file_url") for t in (database.filings, database.mentions))
-    with staged(not_stored(urls.select("file_url"), filings.union(mentions), ["file_url"])) as new:
+    known = filings.union(mentions).union(skipped)
+    with staged(not_stored(urls.select("file_url"), known, ["file_url"])) as new:
         return ingest_urls(database, new, store, extract, run_id)

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.functions import urls
-from docfacts.functions.vectors import DIMENSIONS
+from docfacts.functions.vectors import DIMENSIONS, cosine
 from docfacts.operators.chunks import chunk_texts, embed_chunks
-from docfacts.operators.crawl import FETCH_ORDER, current_fetches, of_page_type
-from docfacts.operators.joins import having_keys, lookup_join, newer_than_stored
+from docfacts.operators.crawl import FETCH_ORDER, current_versions, of_page_type
+from docfacts.operators.joins import having_keys, lookup_in_place, lookup_join, newer_than_stored
 from docfacts.operators.partitions import spread_if_small
 from docfacts.operators.plugins import Model
-from docfacts.operators.search import vector_search
+from docfacts.operators.ranking import with_positions
+from docfacts.operators.search import COSINE_DECIMALS, FILTERS, fuse_rankings, keyword_search
 from docfacts.operators.web import event_rows, is_live, read_articles
 from docfacts.plans.parallel import concurrently
-from docfacts.sources.scratch import checkpoint, staged
+from docfacts.plans.vector_index import VectorIndex
+from docfacts.sources.scratch import checkpoint, new_folder, staged
 from docfacts.sources.tables import Table, TableSpec
 
 FACTS = TableSpec(
@@ -36,6 +38,22 @@ VERSIONS = TableSpec(
     "versions", "url STRING, fetched_at TIMESTAMP, fetch_id BIGINT", merge_key=("url",)
 )
 
+# The facts that come with every hit.
+_FACTS = ("subject_name", "birth_date")
+
+
+def read_fetches(fetches: DataFrame, versions: DataFrame) -> DataFrame:
+    """The fetches of these versions as articles, with their ``page_type`` and whether they are ``live``."""
+    chosen = spread_if_small(having_keys(fetches, versions.select("fetch_id")), fetches)
+    return read_articles(chosen.withColumns({"live": is_live(), "page_type": urls.page_type(F.col("url"))}))
+
+
+def _with_direction(rows: DataFrame, is_question: bool) -> DataFrame:
+    """Give a zero ``embedding`` a direction of its own, so that its cosine with any other is 0."""
+    is_zero = F.forall("embedding", lambda value: value == 0).cast("float")
+    spare = [is_zero, F.lit(0).cast("float")]
+    return rows.withColumn("embedding", F.concat("embedding", F.array(*spare[:: -1 if is_question else 1])))
+
 
 class KnowledgeBase:
     """The tables at one location, created if absent. ``embedder`` defaults to feature hashing."""
@@ -51,16 +69,15 @@ class KnowledgeBase:
     ) -> None:
         """Apply fetches, in any order: add new pages, replace edited ones, delete those now gone.
 
-        Only pages whose current fetch changes are parsed and embedded. Their versions are recorded
-        last, so a refresh that was interrupted is simply run again.
+        The fetches that change a page are chosen from narrow columns; only their HTML is parsed, where
+        it lies. Versions are recorded last, so a refresh that was interrupted is simply run again.
         """
         if page_type is not None:
             fetches = of_page_type(fetches, page_type)
-        changes = newer_than_stored(
-            current_fetches(fetches), self.versions.read(), ["url"], FETCH_ORDER
-        )
-        changes = changes.withColumns({"live": is_live(), "page_type": urls.page_type(F.col("url"))})
-        with staged(read_articles(spread_if_small(changes, fetches))) as changed:
+        newer = newer_than_stored(current_versions(fetches), self.versions.read(), ["url"], FETCH_ORDER)
+        with staged(read_fetches(fetches, newer)) as changed:
+            if changed.groupBy("url").count().where("count > 1").take(1):
+                changed = changed.dropDuplicates(["url"])
             live = changed.where("live")
             chunks = embed_chunks(chunk_texts(live, "url", "body_text"), self.embedder)
             concurrently(
@@ -71,25 +88,56 @@ class KnowledgeBase:
             )
             self.versions.merge(changed, changed, run_id)
 
-    def ask(self, questions: DataFrame, k: int = 5, dimensions: int = DIMENSIONS) -> DataFrame:
-        """For each ``(question_id, question)``, the ``k`` nearest chunks with their page's facts.
+    def build_index(self, folder: str) -> None:
+        """Store the present chunks, numbered and with their page's facts, and their vector index, in a new folder."""
+        chunks = lookup_in_place(self.chunks.read(), self.facts.read().select("url", "page_type", *_FACTS), ["url"])
+        passages = with_positions(chunks.orderBy("url", "chunk_index"), "passage_id")
+        passages = passages.withColumns({"page_url": F.col("url"), "born": F.year("birth_date")})
+        passages.drop("embedding").write.parquet(f"{folder}/passages")
+        directed = _with_direction(passages, is_question=False)
+        VectorIndex.build(directed, folder, _dimensions(directed))
+
+    def search(self, questions: DataFrame, folder: str, k: int = 10, vector_weight: float = 1.0) -> DataFrame:
+        """Each question's ``k`` best chunks by words and by the index in ``folder``, fused, with their facts.
 
-        The questions are embedded by the same model as the chunks, whose vectors have ``dimensions``.
+        Questions are ``(question_id, question)``, and may have the filters ``page_type``, ``born_from``
+        and ``born_to``. They are embedded by the same model as the chunks.
         """
-        asked = questions.select("question_id", F.col("question").alias("chunk_text"))
-        passages = self.chunks.read().withColumns(
-            {"passage_id": F.xxhash64("url", "chunk_index"), "page_url": F.col("url")}
+        unset = {name: F.lit(None).cast(kind) for name, kind in zip(FILTERS, ("string", "int", "int"))}
+        asked = questions.drop("embedding").withColumns({n: v for n, v in unset.items() if n not in questions.columns})
+        asked = embed_chunks(asked.withColumn("chunk_text", F.col("question")), self.embedder)
+        asked = checkpoint(_with_direction(asked, is_question=True))
+        passages = self.spark.read.parquet(f"{folder}/passages")
+        index = VectorIndex(self.spark, folder, _dimensions(asked))
+
+        texts = passages.withColumn("passage_text", F.col("chunk_text"))
+        rankings = keyword_search(asked, texts, k, filtered=True), index.widening_search(asked, k)
+        hits = fuse_rankings(*rankings, vector_weight).join(asked.select("question_id", "embedding"), "question_id")
+        hits = checkpoint(hits.withColumnRenamed("embedding", "asked"))
+        wanted = hits.select("passage_id").distinct()
+        found = having_keys(passages, wanted).join(
+            having_keys(index.entries.select("passage_id", "embedding"), wanted), "passage_id"
         )
-        hits = checkpoint(vector_search(embed_chunks(asked, self.embedder), passages, k, dimensions))
-        found = having_keys(passages.drop("embedding", "page_url"), hits.select("passage_id").distinct())
-        facts = having_keys(self.facts.read(), hits.select(F.col("page_url").alias("url")).distinct())
-        return lookup_join(hits, found.join(facts, "url", "left"), ["passage_id"]).select(
-            "question_id",
-            "hit_rank",
-            "url",
-            "subject_name",
-            "birth_date",
-            "chunk_index",
+        return lookup_join(hits, found, ["passage_id"]).select(
+            *("question_id", "url", "chunk_index", "hit_rank", "keyword_rank", "vector_rank"),
+            F.bround(cosine(F.col("asked"), F.col("embedding")), COSINE_DECIMALS).alias("similarity"),
             "chunk_text",
-            "similarity",
+            *_FACTS,
         )
+
+    def ask(self, questions: DataFrame, k: int = 5) -> DataFrame:
+        """Index the present chunks, and give each ``(question_id, question)`` its ``k`` best by ``search``.
+
+        Hashed words know less than the words themselves, so without an embedder of the caller's,
+        vectors only fill up what the words leave open.
+        """
+        folder = new_folder(self.spark, "index")
+        self.build_index(folder)
+        hits = self.search(questions.select("question_id", "question"), folder, k, 1.0 if self.embedder else 0.01)
+        return hits.where(F.col("hit_rank") <= k).select(
+            "question_id", "hit_rank", "url", *_FACTS, "chunk_index", "chunk_text", "similarity"
+        )
+
+
+def _dimensions(rows: DataFrame) -> int:
+    return (rows.select(F.size("embedding")).first() or [DIMENSIONS])[0]

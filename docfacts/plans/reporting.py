@@ -52,10 +52,11 @@ def analysis_records(name: str, filings: DataFrame, mentions: DataFrame) -> Data
 def run_sql(
     statement: str, filings: DataFrame, mentions: DataFrame, parameters: Mapping | None = None
 ) -> DataFrame:
-    """Run Spark SQL over the views ``ai_risk_filings`` and ``ai_risks``; errors reach the caller.
+    """Run a Spark SQL query over ``ai_risk_filings`` and ``ai_risks``; errors reach the caller.
 
+    The two names hold only within the query, so the session's own views are left alone.
     ``parameters`` are bound to the statement's ``:name`` markers, never pasted into its text.
     """
-    filings.createOrReplaceTempView(FILINGS.name)
-    mentions.createOrReplaceTempView(MENTIONS.name)
-    return filings.sparkSession.sql(statement, args=dict(parameters or {}))
+    query = statement.rstrip("; \t\r\n").replace("{", "{{").replace("}", "}}")
+    scoped = f"WITH {FILINGS.name} AS (TABLE {{filings}}), {MENTIONS.name} AS (TABLE {{mentions}}) ({query}\n)"
+    return filings.sparkSession.sql(scoped, args=dict(parameters or {}), filings=filings, mentions=mentions)

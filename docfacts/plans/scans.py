@@ -15,8 +15,8 @@ def recognize_scans(
 ) -> DataFrame:
     """Store the pages of all images and PDFs at the location, and return them as page rows.
 
-    OCR is the costly way to read, so a PDF goes to the model only if ``pdf_reader`` finds no text in
-    it. Files that the model cannot read either are quarantined at the same location.
+    OCR is the costly way to read, so a PDF goes to the model only if ``pdf_reader`` finds no text on
+    one of its pages. Files that the model cannot read either are quarantined at the same location.
     """
     content = F.col("content")
     documents = parse_documents(files.where(is_image(content) | is_pdf(content)), pdf_reader, ocr)

@@ -6,6 +6,7 @@ passages. A question is compared with the cells' centres, and then with the near
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,27 +19,22 @@ from docfacts.functions.binding import literal
 from docfacts.operators.clustering import nearest_centre, place_centres
 from docfacts.operators.plugins import Model, apply_model
 from docfacts.operators.scoring import best_passages
-from docfacts.operators.search import COSINE_DECIMALS, cosines, with_usable_embedding
+from docfacts.operators.search import COSINE_DECIMALS, FILTERS, TRAITS, cosines, with_usable_embedding, within_filters
 from docfacts.sources.scratch import checkpoint
 
-_MAX_CELLS = 4_096
-_TRAINING_PASSAGES_PER_CELL = 48
-
 # However few cells are probed, more are added until they hold this many passages per wanted hit.
 _CANDIDATES_PER_HIT = 30
 
 _CELLS = "cell INT, n_passages BIGINT, centre ARRAY<DOUBLE>"
-_ENTRIES = "cell INT, passage_id BIGINT, page_url STRING, embedding ARRAY<FLOAT>"
+_ENTRIES = "cell INT, passage_id BIGINT, page_url STRING, embedding ARRAY<FLOAT>, page_type STRING, born INT"
 
 
 def _cell_centres(passages: DataFrame, dimensions: int) -> np.ndarray:
-    """The cells' centres, as rows of length 1. A sample of the passages is enough to place them."""
+    """The cells' centres, as rows of length 1, fitted on all passages."""
     n_passages = passages.count()
     if n_passages == 0:
         return np.empty((0, dimensions))
-    n_cells = min(max(math.isqrt(n_passages), 2), _MAX_CELLS)
-    sample = passages.sample(min(1.0, n_cells * _TRAINING_PASSAGES_PER_CELL / n_passages), seed=0)
-    return place_centres(sample, n_cells)
+    return place_centres(passages, max(math.isqrt(n_passages), 2))
 
 
 def _by_cell(questions: pa.Table, entries: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
@@ -65,7 +61,7 @@ class VectorIndex:
     ) -> "VectorIndex":
         """Index every passage with a usable embedding, in a new folder."""
         usable = with_usable_embedding(passages, dimensions)
-        usable = usable.select("passage_id", "page_url", "embedding")
+        usable = usable.select("passage_id", "page_url", "embedding", *(t for t in TRAITS if t in usable.columns))
         centres = _cell_centres(usable, dimensions)
         entries = checkpoint(usable.withColumn("cell", nearest_centre(F.col("embedding"), centres)))
         # Files hold ranges of cells, which lets a search skip the others. The passage id in the
@@ -77,21 +73,42 @@ class VectorIndex:
         cells.withColumn("centre", centre).write.parquet(f"{folder}/cells")
         return cls(passages.sparkSession, folder, dimensions)
 
-    def search(self, questions: DataFrame, k: int = 10, probes: int | None = None) -> DataFrame:
+    def search(
+        self, questions: DataFrame, k: int = 10, probes: int | None = None, filtered: bool = False
+    ) -> DataFrame:
         """``(question_id, hit_rank, passage_id, page_url, similarity)``, with true cosines.
 
         More ``probes`` miss fewer of the exact hits. The default is 1.5 times the square root of
-        the number of cells.
+        the number of cells. If ``filtered``, hits must meet the question's filters.
         """
-        asked = with_usable_embedding(questions, self.dimensions).select("question_id", "embedding")
+        columns = "question_id", "embedding", *(FILTERS if filtered else ())
+        asked = with_usable_embedding(questions, self.dimensions).select(*columns)
         routed = apply_model(asked, F.col("embedding"), self._router(k, probes), "array<int>")
         routed = checkpoint(routed.select(*asked.columns, F.col("output").alias("cells")))
         visited = [cell for (cell,) in routed.select(F.explode("cells")).distinct().collect()]
         entries = self.entries.where(F.col("cell").isin(visited))
-        hits = best_passages(routed, entries, cosines, k, decimals=COSINE_DECIMALS, pairing=_by_cell)
+        scorer = within_filters(cosines) if filtered else cosines
+        hits = best_passages(routed, entries, scorer, k, decimals=COSINE_DECIMALS, pairing=_by_cell)
         similarity = F.bround("score", COSINE_DECIMALS).alias("similarity")
         return hits.select("question_id", "hit_rank", "passage_id", "page_url", similarity)
 
+    def widening_search(self, questions: DataFrame, k: int = 10) -> DataFrame:
+        """A filtered ``search`` that visits ever more cells for a question until its ``k`` hits stay the same.
+
+        Narrow filters, and embeddings that hardly cluster, need more cells than any fixed number.
+        """
+        n_cells = self.cells.count()
+        probes = math.ceil(2 * math.sqrt(n_cells))
+        hits, settled = checkpoint(self.search(questions, k, probes, filtered=True)), []
+        while probes < n_cells and not questions.isEmpty():
+            probes *= 3
+            wider = checkpoint(self.search(questions, k, probes, filtered=True))
+            same = wider.join(hits, ["question_id", "passage_id"], "left_semi").groupBy("question_id").count()
+            done = same.where(F.col("count") == k)
+            settled.append(wider.join(done, "question_id", "left_semi"))
+            hits, questions = (checkpoint(rows.join(done, "question_id", "left_anti")) for rows in (wider, questions))
+        return reduce(lambda rows, more: rows.union(more), settled, hits)
+
     def _router(self, k: int, probes: int | None) -> Model:
         """A model from a question's embedding to the cells to read. There are few enough to collect."""
         cells = self.cells.collect()

@@ -6,8 +6,8 @@ RISK_DISTRIBUTION = """
     SELECT risk_category, count(*) AS total_mentions,
            count(DISTINCT company_name) AS companies_mentioning
     FROM ai_risks
+    WHERE risk_category IS NOT NULL
     GROUP BY ALL
-    HAVING risk_category IS NOT NULL
     ORDER BY total_mentions DESC, risk_category
 """
 
@@ -21,7 +21,7 @@ OPERATIONAL_RISKS = """
 """
 
 RISK_EVOLUTION = """
-    SELECT * EXCLUDE (source_file, severity_indicator, file_url, mention_index)
+    SELECT company_name, ticker, fiscal_year, fiscal_quarter, risk_category, risk_description, citation
     FROM ai_risks
     WHERE fiscal_year = '2025'
     ORDER BY company_name, fiscal_quarter, ticker, risk_category, risk_description, citation
@@ -30,7 +30,7 @@ RISK_EVOLUTION = """
 RISK_TIMELINE = """
     SELECT fiscal_year, fiscal_quarter, count(DISTINCT source_file) AS num_filings,
            sum(num_ai_risk_mentions)::BIGINT AS total_risk_mentions,
-           total_risk_mentions / count(num_ai_risk_mentions) AS avg_risk_mentions_per_filing,
+           avg(num_ai_risk_mentions) AS avg_risk_mentions_per_filing,
            count(*) FILTER (regulatory_ai_risk) AS filings_with_regulatory_risk
     FROM ai_risk_filings
     GROUP BY 1, 2
@@ -40,14 +40,14 @@ RISK_TIMELINE = """
 RISK_PROFILES = """
     SELECT company_name, ticker, risk_category, count(*) AS frequency
     FROM ai_risks
+    WHERE risk_category IS NOT NULL
     GROUP BY ALL
-    HAVING risk_category IS NOT NULL
     ORDER BY company_name, frequency DESC, ticker, risk_category
 """
 
 COMPANY_SUMMARY = """
     SELECT company_name, ticker, count(*) AS total_filings,
-           sum(num_ai_risk_mentions) / count(num_ai_risk_mentions) AS avg_risk_mentions,
+           avg(num_ai_risk_mentions) AS avg_risk_mentions,
            count(*) FILTER (regulatory_ai_risk) AS filings_with_regulatory_risk,
            count(*) FILTER (ai_competition_mentioned) AS filings_mentioning_competition,
            count(*) FILTER (ai_investment_mentioned) AS filings_mentioning_investment

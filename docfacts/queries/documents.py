@@ -9,10 +9,12 @@ from docfacts.operators.outcomes import succeeded
 from docfacts.operators.pages import page_rows, parse_documents, select_pages
 from docfacts.operators.records import mention_rows
 from docfacts.plans.quarantine import QUARANTINE, keep_successes, screen_requests
+from docfacts.plans.scans import recognize_scans
 from docfacts.presets import key_figures
 from docfacts.queries.common import read_rules, read_store, read_text_documents
 from docfacts.schemas import FILING_SCALARS, MENTION, RISK_PAGE_CLASS
-from docfacts.sources.inputs import read_input, read_spread
+from docfacts.sources.files import exists
+from docfacts.sources.inputs import read_input, read_spread, spread_scan
 from docfacts.sources.pdf import PageReader, read_simple_pdf
 from docfacts.sources.scratch import new_folder
 from docfacts.sources.tables import Table
@@ -54,6 +56,17 @@ def pdf_pages(spark: SparkSession, data_dir: str, reader: PageReader = read_simp
     return page_rows(keep_successes(parse_documents(pdfs, reader), new_folder(spark, "pdfs")))
 
 
+def ocr_scanned_pages(spark: SparkSession, data_dir: str, model: plugins.Model) -> DataFrame:
+    """The pages of every image and PDF, typed or read by the caller's OCR model.
+
+    Where the folder has a second store, ``scanned_files``, that is read as well.
+    """
+    store = read_spread(spark, data_dir, "filing_files")
+    if exists(spark, scans := f"{data_dir}/scanned_files.parquet"):
+        store = store.union(spread_scan(spark.read.schema(store.schema).parquet(scans), scans))
+    return recognize_scans(store, model, new_folder(spark, "scans"))
+
+
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The classes of every page, by the caller's word lists."""
     pages = page_rows(read_text_documents(spark, data_dir))

@@ -81,6 +81,14 @@ def ask_knowledge_base(spark: SparkSession, data_dir: str) -> DataFrame:
     return knowledge.ask(read_input(spark, data_dir, "kb_questions"), k=5)
 
 
+def hybrid_knowledge_search(spark: SparkSession, data_dir: str, embedder: Model | None = None) -> DataFrame:
+    """Build and index a knowledge base, and search it by words and vectors within each question's filters."""
+    knowledge, index = KnowledgeBase(spark, new_folder(spark, "knowledge"), embedder), new_folder(spark, "index")
+    knowledge.refresh(read_input(spark, data_dir, "crawled_pages"))
+    knowledge.build_index(index)
+    return knowledge.search(read_input(spark, data_dir, "kb_questions"), index, k=10)
+
+
 def text_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text cut into chunks of 100 words, each overlapping the one before by 20."""
     return chunk_texts(read_spread(spark, data_dir, "documents"), "doc_id", "text")

@@ -43,8 +43,13 @@ _HIDDEN = "|".join(
     ["<!--.*?(-->|$)", *(f"<{n}{_TAG_END}.*?(</{n}{_TAG_END}|$)" for n in ("script", "style"))]
 )
 
+# The page is cut into whole tags and text, and a "<" inside a tag is hidden as chr(1).
 _MARKUP = f"""
-    SELECT fetch_id, url, http_status, regexp_replace(html, '(?is){_HIDDEN}', '', 'g') AS markup
+    SELECT fetch_id, url, http_status,
+           array_to_string(list_transform(
+               regexp_extract_all(regexp_replace(html, '(?is){_HIDDEN}', '', 'g'), '<[^>]*>?|[^<]+'),
+               lambda token: if(token LIKE '<%>', '<' || replace(token[2:], '<', chr(1)), token)
+           ), '') AS markup
     FROM crawled_pages
     WHERE html IS NOT NULL
 """
@@ -82,7 +87,7 @@ WEB_PAGE_LINKS = rf"""
     ),
     links AS (
         SELECT *, regexp_replace(
-                      regexp_extract(tag, '(?i)\shref\s*=\s*("[^"]*"|''[^'']*'')', 1)[2:-2],
+                      regexp_extract(replace(tag, chr(1), '<'), '(?i)\shref\s*=\s*("[^"]*"|''[^'']*'')', 1)[2:-2],
                       '(?s)[#?].*', ''
                   ) AS link
         FROM anchors

@@ -1,7 +1,4 @@
-"""Jobs that learn from the tables, or that put the caller's language model to work.
-
-Without a ``model``, the language-model jobs are rehearsed with a stand-in that knows only keywords.
-"""
+"""Jobs that learn from the tables, or that put the caller's language model to work."""
 
 from datetime import UTC, datetime
 
@@ -9,17 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.operators import crawl, labels, prompting, themes, web
-from docfacts.operators.answers import select_classified_pages
+from docfacts.operators.answers import read_classified_pages
 from docfacts.operators.batches import requested_urls
 from docfacts.operators.clustering import cluster_passages
+from docfacts.operators.joins import having_keys
 from docfacts.operators.lexicons import read_page_classes
+from docfacts.operators.outcomes import failed
 from docfacts.operators.pages import page_rows, parse_documents
 from docfacts.operators.plugins import Model
 from docfacts.plans import learning
 from docfacts.plans.ingestion import ModelExtraction, ingest_files, ingest_urls
 from docfacts.plans.quarantine import keep_successes
 from docfacts.presets.ai_risk import AI_RISK_RULES
-from docfacts.presets.keyword_model import KEYWORD_MODEL
 from docfacts.queries.common import new_database, read_store, read_text_documents, stored_filings
 from docfacts.schemas import RISK_PAGE_CLASS
 from docfacts.sources.inputs import read_input, read_spread
@@ -65,22 +63,24 @@ def risk_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     return themes.theme_trend(mentions, themes.assign_themes(mentions))
 
 
-def model_classify_pages(spark: SparkSession, data_dir: str, model: Model = KEYWORD_MODEL) -> DataFrame:
+def model_classify_pages(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """The classes of every text or PDF page, as a language model sees them from their descriptions."""
     classes = read_page_classes(read_input(spark, data_dir, "page_class_specs"))
-    documents = parse_documents(read_spread(spark, data_dir, "filing_files"), read_simple_pdf)
-    outcomes = prompting.classify_with_model(page_rows(documents), classes, model)
+    documents = checkpoint(parse_documents(read_spread(spark, data_dir, "filing_files"), read_simple_pdf))
+    outcomes = prompting.classify_with_model(page_rows(documents), classes, model).unionByName(
+        failed(documents).select("file_url", "reason", "detail"), allowMissingColumns=True
+    )
     return keep_successes(outcomes, new_folder(spark, "page-classes")).select(
         "file_url", "page_number", F.explode("page_classes").alias("page_class")
     )
 
 
-def model_extract_filings(spark: SparkSession, data_dir: str, model: Model = KEYWORD_MODEL) -> DataFrame:
+def model_extract_filings(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """Load new tables with what a language model reads on each file's classified risk pages."""
     classifications = read_input(spark, data_dir, "classify_results")
 
     def extract(files: DataFrame) -> DataFrame:
-        risk_pages = select_classified_pages(parse_documents(files, read_simple_pdf), classifications)
+        risk_pages = read_classified_pages(files, classifications, read_simple_pdf)
         return prompting.extract_filings_with_model(checkpoint(risk_pages), model)
 
     database = new_database(spark)
@@ -88,7 +88,7 @@ def model_extract_filings(spark: SparkSession, data_dir: str, model: Model = KEY
     return stored_filings(database)
 
 
-def model_ingest_documents(spark: SparkSession, data_dir: str, model: Model = KEYWORD_MODEL) -> DataFrame:
+def model_ingest_documents(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """Load the requested filings with a language model alone: it finds the risk pages and reads them."""
     classes = read_page_classes(read_input(spark, data_dir, "page_class_specs"))
     risk_pages = next(each for each in classes + AI_RISK_RULES.classes if each.name == RISK_PAGE_CLASS)
@@ -99,9 +99,10 @@ def model_ingest_documents(spark: SparkSession, data_dir: str, model: Model = KE
     return stored_filings(database)
 
 
-def model_extract_facts(spark: SparkSession, data_dir: str, model: Model = KEYWORD_MODEL) -> DataFrame:
+def model_extract_facts(spark: SparkSession, data_dir: str, model: Model) -> DataFrame:
     """The birth date, highlights and key events that a language model reads in each live article."""
-    pages = crawl.current_fetches(read_input(spark, data_dir, "crawled_pages")).where(web.is_live())
+    fetches = read_spread(spark, data_dir, "crawled_pages")
+    pages = having_keys(fetches, crawl.current_versions(fetches).select("fetch_id")).where(web.is_live())
     outcomes = prompting.extract_biographies_with_model(web.read_articles(pages, "body_text"), model)
     outcomes = outcomes.withColumnRenamed("url", "file_url")
     return keep_successes(outcomes, new_folder(spark, "biographies")).withColumnRenamed(

@@ -11,7 +11,7 @@ from docfacts.operators.batches import requested_urls
 from docfacts.operators.companies import risk_matrix
 from docfacts.operators.joins import lookup_join, with_row_counts
 from docfacts.operators.records import with_listed_mentions
-from docfacts.plans import maintenance, results
+from docfacts.plans import maintenance, publishing, results
 from docfacts.plans.database import MENTIONS, FilingsDatabase
 from docfacts.plans.ingestion import RuleExtraction, ingest_new_urls, ingest_urls
 from docfacts.plans.quarantine import QUARANTINE
@@ -188,6 +188,17 @@ def compact_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish both tables, merge and compact them, and publish again; totals of what a plain reader finds."""
+    database, location = copied_database(spark, data_dir), new_folder(spark, "published")
+    publishing.publish(database, location)
+    results.upsert_results(database, read_spread(spark, data_dir, "extraction_results"))
+    maintenance.remove_copies(database)
+    publishing.publish(database, location)
+    names = database.filings.name, database.mentions.name
+    return publishing.control_totals(*(spark.read.parquet(f"{location}/{name}") for name in names))
+
+
 def outside_warehouse_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the extraction results into a JDBC warehouse; the company matrix from its two tables."""
     warehouse = configured_warehouse(spark)

@@ -1,7 +1,31 @@
 """A Spark session with the settings that these jobs are tuned for."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+# Streaming state has no expiry here, so it is kept on disk rather than on the heap.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that starts in it keeps them."""
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Under ``spark-submit``, leave ``master`` to the command line."""
@@ -14,11 +38,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
         # A stream would otherwise keep the checkpoints of all its past batches.
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-        # Streaming state has no expiry here, so it is kept on disk rather than on the heap.
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        **STATE_ON_DISK,
         # Recording the Python call site of every column operation doubles the time to build a plan.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Iterative and streaming jobs cycle through more generated classes than the default 100.

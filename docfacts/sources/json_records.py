@@ -1,5 +1,7 @@
 """Results as JSON records: one object per row, keys in column order, nulls written out."""
 
+from typing import TextIO
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -23,9 +25,9 @@ def read_json_records(spark: SparkSession, folder: str, schema: StructType | str
     return spark.read.schema(schema).options(**STRICT_READING).json(folder)
 
 
-def json_array(rows: DataFrame, max_rows: int = 10_000) -> str:
-    """A small result as one JSON array. A larger one is refused rather than cut short."""
-    records = rows.select(record_json(rows.columns)).take(max_rows + 1)
-    if len(records) > max_rows:
-        raise ValueError(f"the result has more than {max_rows} rows; write it to a folder instead")
-    return "[" + ",".join(record[0] for record in records) + "]"
+def print_json_array(rows: DataFrame, file: TextIO | None = None) -> None:
+    """Print a result of any size as one JSON array, holding one partition of it at a time."""
+    print(end="[", file=file)
+    for number, (record,) in enumerate(rows.select(record_json(rows.columns)).toLocalIterator()):
+        print("," if number else "", end=record, file=file)
+    print("]", file=file)

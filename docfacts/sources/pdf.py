@@ -8,18 +8,24 @@ misread; pass a full PDF library as the reader for such files.
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 # From a file's bytes to the text of each page, in order; None for a page without text.
 PageReader = Callable[[bytes], list[str | None]]
 
 _WHITE_SPACE = b"\x00\t\n\x0b\x0c\r "
-_MAX_STREAM_BYTES = 256 * 2**20
+
+# Content streams are inflated and read in pieces of this size.
+PIECE_BYTES = 4 * 2**20
+
+# The strings of a composite font are numbers of glyphs, not of characters.
+_COMPOSITE_FONT = re.compile(rb"/Subtype\s*/Type0\b|/Encoding\s*/Identity-[HV]\b")
 
 # What follows a backslash in a literal string, and the bytes it stands for.
 _ESCAPES = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f"}
 
 _POINTER = rb"(\d+)\s+\d+\s+R"
-_TOKEN = re.compile(rb"%[^\r\n]*|<<|<[0-9A-Fa-f\s]*>|\(|/[^\s()<>\[\]/%]*|[A-Za-z'\"*]+")
+_TOKEN = re.compile(rb"%[^\r\n]*|<<|<[0-9A-Fa-f\s]*(?:>|\Z)|\(|/[^\s()<>\[\]/%]*|[A-Za-z'\"*]+")
 _BRACKET = re.compile(rb"\\.|[()]", re.DOTALL)
 _ESCAPE = re.compile(rb"\\([0-7]{1,3})|\\(?:\r\n?|\n)|\\(.)|(\r\n?)", re.DOTALL)
 
@@ -33,6 +39,8 @@ def read_simple_pdf(content: bytes) -> list[str | None]:
     if re.search(rb"/(Encrypt|Prev)\b", trailer):
         raise ValueError("the PDF is encrypted or was updated in place")
     objects = _objects(content, table)
+    if any(_COMPOSITE_FONT.search(source.partition(b"stream")[0]) for source in objects.values()):
+        raise ValueError("the PDF uses a composite font")
     catalog = objects[int(_find(rb"/Root\s+" + _POINTER, trailer))]
     page_list = objects[int(_find(rb"/Pages\s+" + _POINTER, catalog))]
     kids = re.findall(_POINTER, _find(rb"/Kids\s*\[([^\]]*)\]", page_list))
@@ -68,12 +76,12 @@ def _page_text(page: bytes, objects: dict[int, bytes]) -> str | None:
         raise ValueError("the PDF's page list is nested or damaged")
     contents = re.search(rb"/Contents\s*(\[[^\]]*\]|" + _POINTER + rb")", page)
     numbers = re.findall(_POINTER, contents[1]) if contents else []
-    drawing = b"\n".join(_stream(objects[int(number)], objects) for number in numbers)
-    shown = list(_shown_strings(drawing))
+    streams = (chain(_stream(objects[int(number)], objects), [b"\n"]) for number in numbers)
+    shown = list(_shown_strings(chain.from_iterable(streams)))
     return b"\n".join(shown).decode("cp1252", errors="replace") if shown else None
 
 
-def _stream(source: bytes, objects: dict[int, bytes]) -> bytes:
+def _stream(source: bytes, objects: dict[int, bytes]) -> Iterator[bytes]:
     header, data = re.split(rb"stream\r?\n", source, maxsplit=1)
     if pointer := re.search(rb"/Length\s+" + _POINTER, header):
         length = int(_find(rb"obj\s+(\d+)", objects[int(pointer[1])]))
@@ -82,41 +90,62 @@ def _stream(source: bytes, objects: dict[int, bytes]) -> bytes:
     if not data[length:].lstrip(_WHITE_SPACE).startswith(b"endstream"):
         raise ValueError("a content stream is not of its stated length")
     if b"/Filter" not in header:
-        return data[:length]
+        yield data[:length]
+        return
     if not re.search(rb"/Filter\s*(/FlateDecode\b|\[\s*/FlateDecode\s*\])", header):
         raise ValueError("a content stream has a filter other than Flate")
-    inflater = zlib.decompressobj()
-    inflated = inflater.decompress(data[:length], _MAX_STREAM_BYTES)
+    inflater, rest = zlib.decompressobj(), data[:length]
+    while not inflater.eof and (piece := inflater.decompress(rest, PIECE_BYTES)):
+        yield piece
+        rest = inflater.unconsumed_tail
     if not inflater.eof:
-        raise ValueError("a content stream is cut or inflates beyond any plausible page")
-    return inflated
+        raise ValueError("a content stream is cut")
+
 
+def _tokens(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """The tokens of a drawing that ends with a line feed. One that may go on waits for the next piece."""
+    unfinished = b""
+    for piece in pieces:
+        drawing, unfinished, position = unfinished + piece, b"", 0
+        while token := _TOKEN.search(drawing, position):
+            position = _string_end(drawing, token.end()) if token[0] == b"(" else token.end()
+            if position == len(drawing):
+                unfinished = drawing[token.start() :]
+            else:
+                yield drawing[token.start() : position]
+    if unfinished:
+        raise ValueError("a string in a content stream is not closed")
 
-def _shown_strings(drawing: bytes) -> Iterator[bytes]:
+
+def _shown_strings(pieces: Iterator[bytes]) -> Iterator[bytes]:
     """The operands of the text-showing operators. The parts of a kerned string are joined."""
-    operands, position = [], 0
-    while token := _TOKEN.search(drawing, position):
-        word, position = token[0], token.end()
-        if word == b"(":
-            end = _closing_bracket(drawing, position)
-            operands.append(_ESCAPE.sub(_unescape, drawing[position:end]))
-            position = end + 1
-        elif word.endswith(b">") and word.startswith(b"<"):
-            digits = b"".join(word[1:-1].split()).decode()
-            operands.append(bytes.fromhex(digits + "0" * (len(digits) % 2)))
+    operands = []
+    for word in _tokens(pieces):
+        if word.startswith((b"(", b"<")) and word != b"<<":
+            operands.append(word)
         elif not word.startswith(b"%"):
             if operands and word in (b"Tj", b"TJ", b"'", b'"'):
-                yield b"".join(operands)
+                yield b"".join(map(_string_value, operands))
             operands = []
 
 
-def _closing_bracket(drawing: bytes, start: int) -> int:
+def _string_value(token: bytes) -> bytes:
+    if token.startswith(b"("):
+        return _ESCAPE.sub(_unescape, token[1:-1])
+    digits = b"".join(token[1:-1].split()).decode()
+    if 0 in (value := bytes.fromhex(digits + "0" * (len(digits) % 2))):
+        raise ValueError("the PDF shows the glyph numbers of a composite font")
+    return value
+
+
+def _string_end(drawing: bytes, start: int) -> int:
+    """The place after a literal string's closing bracket; the end of the drawing if there is none."""
     depth = 1
     for mark in _BRACKET.finditer(drawing, start):
         depth += (mark[0] == b"(") - (mark[0] == b")")
         if depth == 0:
-            return mark.start()
-    raise ValueError("a string in a content stream is not closed")
+            return mark.end()
+    return len(drawing)
 
 
 def _unescape(escape: re.Match) -> bytes:

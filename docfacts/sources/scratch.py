@@ -67,3 +67,16 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     with temporary_folder(spark, "staged") as folder:
         rows.write.parquet(folder)
         yield spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def bucketed(rows: DataFrame, key: str, n_buckets: int) -> Iterator[DataFrame]:
+    """Like ``staged``, but laid out by a key, so that no join on it has to shuffle these rows."""
+    spark, name = rows.sparkSession, f"docfacts_{uuid.uuid4().hex}"
+    with temporary_folder(spark, "bucketed") as folder:
+        writer = rows.repartition(n_buckets, key).write.bucketBy(n_buckets, key).sortBy(key)
+        writer.saveAsTable(name, format="parquet", path=files.qualified(spark, folder))
+        try:
+            yield spark.table(name)
+        finally:
+            spark.sql(f"DROP TABLE {name}")

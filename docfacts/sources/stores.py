@@ -8,16 +8,29 @@ from urllib.error import HTTPError
 from urllib.parse import urlsplit
 from urllib.request import Request, urlopen
 
+import pyarrow as pa
 from pyarrow import fs
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.operators.joins import having_keys
 from docfacts.operators.outcomes import as_outcomes
+from docfacts.operators.partitions import is_small
 from docfacts.operators.plugins import Model, apply_model
+from docfacts.operators.retries import Retries
+from docfacts.sources import files
 
 NOT_FOUND = "not_found"
 FETCH_FAILED = "fetch_failed"
+HIDDEN_NAME = "hidden_name"
+EMPTY_FILE = "empty_file"
+
+# By default a stream ignores files that are a week older than the newest it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
+# Up to this many URLs or file names are handed to a scan as a filter. More are only joined.
+_MAX_PUSHED_VALUES = 1_000
 
 # From a URL to the document's bytes. Raises FileNotFoundError if there is no such document.
 Fetcher = Callable[[str], bytes | None]
@@ -48,11 +61,30 @@ class TableStore:
     def fetch(self, urls: DataFrame) -> DataFrame:
         """Filter the table by the URLs; content is shuffled only if they are too many to send."""
         wanted = _distinct_urls(urls)
-        found = having_keys(self.files.select("file_url", "content"), wanted)
+        found = having_keys(self._pruned(wanted).select("file_url", "content"), wanted)
         missing = wanted.join(found.select("file_url"), "file_url", "left_anti")
         missing = missing.withColumn("reason", F.lit(NOT_FOUND))
         return as_outcomes(found).unionByName(missing, allowMissingColumns=True)
 
+    def _pruned(self, wanted: DataFrame) -> DataFrame:
+        """The table without the files, and for few URLs the row groups, that hold none of them.
+
+        A pass over the URL column alone tells which files those are.
+        """
+        if is_small(self.files):
+            return self.files
+        table = self.files
+        if len(urls := wanted.take(_MAX_PUSHED_VALUES + 1)) <= _MAX_PUSHED_VALUES:
+            table = table.where(F.col("file_url").isin([url for (url,) in urls]))
+        try:
+            path = table.metadataColumn("_metadata")["file_path"]
+        except AnalysisException:
+            return table
+        holders = having_keys(table.select("file_url", path), wanted).drop("file_url").distinct()
+        if len(paths := holders.take(_MAX_PUSHED_VALUES + 1)) <= _MAX_PUSHED_VALUES:
+            table = table.where(path.isin([name for (name,) in paths]))
+        return table
+
 
 @dataclass(frozen=True)
 class FetcherStore:
@@ -60,12 +92,13 @@ class FetcherStore:
 
     fetcher: Fetcher
     tasks: int | None = None
+    retries: Retries = Retries()
 
     def fetch(self, urls: DataFrame) -> DataFrame:
-        """Call the fetcher once per URL. Its errors become reasons; they do not stop the job."""
+        """Call the fetcher for each URL. Errors that retries do not cure become reasons; the job goes on."""
         tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
         wanted = _distinct_urls(urls).repartition(tasks, "file_url")
-        fetched = apply_model(wanted, F.col("file_url"), Model.of(self.fetcher), "binary")
+        fetched = apply_model(wanted, F.col("file_url"), Model.of(self.fetcher, self.retries), "binary")
         error = F.col("error")
         reason = F.when(error.startswith("FileNotFoundError"), NOT_FOUND)
         return fetched.select(
@@ -114,17 +147,47 @@ def web_fetcher(headers: dict[str, str] | None = None, timeout: float = 60.0) ->
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """Every non-empty file below a folder, as ``(file_url, modified_at, content)``."""
-    return _load_folder(spark.read, folder)
+    """The files below a folder, as ``(file_url, modified_at, content)``, but for ``overlooked_files``."""
+    return _load_folder(spark, spark.read, folder)
 
 
 def watch_folder(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The rows of ``read_folder`` as a stream that takes up files as they land."""
-    return _load_folder(spark.readStream.option("maxFilesPerTrigger", files_per_batch), folder)
+    """The rows of ``read_folder`` as a stream that takes up files as they land, whatever their age."""
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE)
+    return _load_folder(spark, reader, folder)
 
 
-def _load_folder(reader, folder: str) -> DataFrame:
+def overlooked_files(found: DataFrame) -> DataFrame | None:
+    """``(file_url, reason)`` for what Spark passes over in the folder of ``read_folder`` or ``watch_folder``.
+
+    Those are the empty files, and all whose name or folder starts with ``_`` or ``.``; checksum files
+    and success markers are no documents. Rows from any other source give ``None``.
+    """
+    if not (folder := found.schema["file_url"].metadata.get("folder")):
+        return None
+
+    def list_overlooked(_):
+        system, root = fs.FileSystem.from_uri(files.arrow_uri(folder))
+        pending = [root]
+        while pending:
+            cases = []
+            for entry in system.get_file_info(fs.FileSelector(pending.pop(), allow_not_found=True)):
+                name = entry.path.removeprefix(root)
+                is_hidden = "/_" in name or "/." in name
+                if entry.type == fs.FileType.Directory:
+                    pending.append(entry.path)
+                elif (is_hidden or entry.size == 0) and not name.endswith((".crc", "/_SUCCESS")):
+                    cases.append({"file_url": folder + name, "reason": HIDDEN_NAME if is_hidden else EMPTY_FILE})
+            if cases:
+                yield pa.RecordBatch.from_pylist(cases)
+
+    return found.sparkSession.range(0, 1, 1, 1).mapInArrow(list_overlooked, "file_url STRING, reason STRING")
+
+
+def _load_folder(spark: SparkSession, reader, folder: str) -> DataFrame:
     reader = reader.format("binaryFile").schema(_FOLDER_SCHEMA).option("recursiveFileLookup", True)
     return reader.load(folder).select(
-        F.col("path").alias("file_url"), F.col("modificationTime").alias("modified_at"), "content"
+        F.col("path").alias("file_url", metadata={"folder": files.qualified(spark, folder)}),
+        F.col("modificationTime").alias("modified_at"),
+        "content",
     )

@@ -11,8 +11,9 @@ from docfacts.operators.batches import requested_urls
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.ingestion import Extraction, ingest_files, ingest_new_urls
 from docfacts.plans.knowledge_base import KnowledgeBase
+from docfacts.plans.quarantine import record_once
 from docfacts.plans.results import upsert_newer_results
-from docfacts.sources.stores import DocumentStore
+from docfacts.sources.stores import DocumentStore, overlooked_files
 from docfacts.streaming.runner import start
 
 
@@ -32,7 +33,7 @@ def serve_requests(
     def ingest(batch: DataFrame, run_id: str) -> None:
         ingest_new_urls(database, requested_urls(batch), store, extract, run_id)
 
-    return start(requests, ingest, database.tables, progress, every)
+    return start(requests, ingest, [*database.tables, database.skipped], progress, every)
 
 
 def ingest_arrivals(
@@ -42,12 +43,23 @@ def ingest_arrivals(
     progress: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Ingest files ``(file_url, content)`` as they land; a run takes only what is new to it."""
+    """Ingest files ``(file_url, content)`` as they land; a run takes only what is new to it.
+
+    Files of a watched folder that Spark will not read are quarantined, at the start of each run and,
+    in a run that goes on, with each batch.
+    """
+
+    def quarantine_overlooked() -> None:
+        if (overlooked := overlooked_files(files)) is not None and not overlooked.isEmpty():
+            record_once(database.quarantine, overlooked)
 
     def ingest(batch: DataFrame, run_id: str) -> None:
         ingest_files(database, batch, extract, run_id)
+        if every:
+            quarantine_overlooked()
 
-    return start(files, ingest, database.tables, progress, every)
+    quarantine_overlooked()
+    return start(files, ingest, [*database.tables, database.skipped], progress, every)
 
 
 def keep_latest_filings(

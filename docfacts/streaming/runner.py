@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from docfacts.sources.stores import ANY_FILE_AGE
 from docfacts.sources.tables import Table
 
 # Called with a micro-batch and a run id that is the same whenever that batch is replayed.
@@ -25,6 +26,7 @@ def read_inbox(
         spark.readStream.schema(schema)
         .option("recursiveFileLookup", True)
         .option("maxFilesPerTrigger", files_per_batch)
+        .options(**ANY_FILE_AGE)
         .parquet(folder)
     )
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from docfacts.functions.dates import utc_hour
 from docfacts.operators.joins import narrow_to
+from docfacts.session import STATE_ON_DISK, configured
 from docfacts.sources.scratch import staged
 from docfacts.sources.tables import Table, TableSpec
 from docfacts.streaming.runner import start
@@ -36,7 +37,7 @@ def track_request_load(
     """Keep ``REQUEST_LOAD`` at the location: requests and their documents per UTC hour and channel.
 
     Spark's state remembers each request id, so a second delivery never counts and a late request
-    corrects its hour. ``build_session`` keeps that state in RocksDB, where it can outgrow memory.
+    corrects its hour. That state is kept in RocksDB, where it can outgrow memory.
     """
     table = Table.create(requests.sparkSession, location, REQUEST_LOAD)
     size = F.coalesce(F.array_size(F.array_distinct(F.array_compact("document_urls"))), F.lit(0))
@@ -56,7 +57,8 @@ def track_request_load(
         with staged(batch) as changed:
             table.merge(changed, changed, run_id)
 
-    return start(hourly, update, [table], progress, every, output_mode="update")
+    with configured(requests.sparkSession, STATE_ON_DISK):
+        return start(hourly, update, [table], progress, every, output_mode="update")
 
 
 def track_risk_distribution(

@@ -14,23 +14,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from docfacts.operators import joins
+from docfacts.session import configured
 from docfacts.sources.inputs import INPUT_SCHEMAS
 from docfacts.sources.tables import Table
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def large_table_paths(spark):
     """Make small tables take the paths of large ones: nothing is small, and many keys are hot."""

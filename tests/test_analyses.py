@@ -107,6 +107,9 @@ def test_sql_ignores_the_case_of_names_but_not_of_values(tables):
     assert tuples(reporting.run_sql(statement, *tables, {"wanted": "operational"})) == [("p. 2",)]
     with pytest.raises(AnalysisException):
         reporting.run_sql("SELECT no_such_column FROM ai_risk_filings", *tables)
+    nested = "WITH braces AS (SELECT '{x}' AS text FROM AI_RISKS) SELECT DISTINCT text FROM braces ORDER BY 1;"
+    assert tuples(reporting.run_sql(nested, *tables)) == [("{x}",)]
+    assert not tables[0].sparkSession.catalog.tableExists("ai_risks")
 
 
 def test_an_empty_table_still_has_a_grand_total(spark):

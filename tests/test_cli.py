@@ -1,8 +1,11 @@
 import json
+import sys
+from types import SimpleNamespace
 
 import pytest
 
 from docfacts.cli import main
+from docfacts.functions.formats import PNG_SIGNATURE
 from docfacts.sources.tables import Table
 
 
@@ -30,6 +33,23 @@ def test_ingest_maintain_and_query(run, tmp_path):
     ]
 
 
+def test_models_plug_in_by_name(run, tmp_path, monkeypatch):
+    # Scripted models; their replies are made up for the test.
+    plug_ins = SimpleNamespace(
+        ocr=lambda content: ["Scanned Ltd."],
+        model=lambda prompt: json.dumps({"page_classes": ["risk_factors"], "company_name": prompt.split("\n")[-3]}),
+    )
+    monkeypatch.setitem(sys.modules, "plug_ins", plug_ins)
+    (tmp_path / "a.png").write_bytes(PNG_SIGNATURE)
+    (tmp_path / "urls.txt").write_text("a.png")
+    options = "--folder", tmp_path, "--model", "plug_ins:model", "--ocr", "plug_ins:ocr"
+    run("ingest", tmp_path / "database", tmp_path / "urls.txt", *options)
+    names = run("sql", tmp_path / "database", "SELECT company_name FROM ai_risk_filings")
+    assert json.loads(names) == [{"company_name": "Scanned Ltd."}]
+    with pytest.raises(SystemExit, match="needs --model"):
+        run("run", "model_extract_facts", tmp_path)
+
+
 def test_refresh_a_knowledge_base(run, spark, odd_dir, tmp_path):
     run("refresh", tmp_path, f"{odd_dir}/crawled_pages.parquet", "--page-type", "places")
     assert [row.subject_name for row in Table(spark, str(tmp_path), "facts").read().collect()] == ["P"]

@@ -62,6 +62,14 @@ def test_the_content_chooses_the_reader(spark):
     assert outcome(pdf_reader=read_simple_pdf, ocr=ocr) == ["plain", "typed", "seen", "seen", "seen", *rest]
 
 
+def test_ocr_fills_only_the_pages_without_text(spark):
+    pdfs = files(spark, mixed=build_pdf(shown("cover"), b"", shown("end")), glyphs=build_pdf(b"<0024002C> Tj"))
+    ocr = Model.of(lambda content: ["one", "two", "three"] if b"cover" in content else ["AI"])
+    pages = bag(page_rows(parse_documents(pdfs, read_simple_pdf, ocr)))
+    assert pages == [("glyphs", 1, "AI"), ("mixed", 1, "cover"), ("mixed", 2, "two"), ("mixed", 3, "end")]
+    assert ("glyphs", "unreadable_pdf") in tuples(parse_documents(pdfs, read_simple_pdf), "file_url", "reason")
+
+
 def test_an_illegible_scan_is_quarantined(spark, tmp_path):
     ocr = Model.of(lambda content: [None, content[8:].decode()])
     scans = files(spark, good=PNG_SIGNATURE + b"ok", bad=PNG_SIGNATURE + b"\xff", text=b"not a scan")
@@ -221,7 +229,10 @@ def test_key_figures():
     assert extract_key_figures([{"page_text": unfit}])["unfit_fields"] == 4
 
 
-def test_too_many_rules_are_refused_rather_than_cut(spark):
-    classes = spark.range(30_000).selectExpr("string(id) page_class", "'' description", "array('a') lexicons")
-    with pytest.raises(ValueError, match="more than"):
-        lexicons.read_page_classes(classes)
+def test_very_many_terms_and_classes(spark):
+    classes = spark.range(21_000).selectExpr("string(id) page_class", "'' description", "array(string(id)) lexicons")
+    terms = spark.range(25_000).selectExpr("id term_id", "string(id % 21000) lexicon", "'word ' || id term", "'' label")
+    rules = lexicons.Rules.from_tables(classes, terms)
+    pages = page_rows(parse_documents(files(spark, a=b"Word 24999, word 7\fword 25000 sword 1\fword 20999")))
+    found = bag(lexicons.classify_pages(pages, rules), "page_number", "page_class")
+    assert found == [(1, "3999"), (1, "7"), (3, "20999")]

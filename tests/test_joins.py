@@ -27,6 +27,14 @@ def test_a_hot_key_is_spread_over_tasks(spark, at_scale, skewed):
     assert len(places) == 100 and max(map(places.count, places)) <= 50
 
 
+def test_a_hot_key_from_one_partition_is_spread_too(spark, at_scale):
+    rows = spark.range(0, 400, 1, 1).withColumn("key", F.floor(F.col("id") / 400))
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = joins.lookup_join(rows, spark.range(300).toDF("key"), ["key"])
+        places = tuples(joined.select(F.spark_partition_id()))
+    assert len(places) == 400 and max(map(places.count, places)) <= 150
+
+
 def test_keys_are_broadcast_only_if_they_fit(spark, at_scale, skewed, monkeypatch):
     def plan():
         return physical_plan(joins.having_keys(skewed, spark.range(9).toDF("key")))

@@ -107,6 +107,15 @@ def test_themes_follow_the_risk_and_not_the_boilerplate(spark):
     assert bag(trend) == per_year
 
 
+def test_a_theme_in_rare_terms_is_found_and_undated_mentions_count(spark):
+    wordy = " ".join(f"term{n}" for n in range(700))
+    rows = [(f"{wordy} case{n}", "Security", "2025") for n in range(60)]
+    rows += [(f"{wordy.replace('term', 'word')} item{n}", "Regulatory", "2025") for n in range(60)]
+    table = mentions(spark, rows + [(f"sunspots flare{n}", "Operational", "FY25") for n in range(8)])
+    trend = themes.theme_trend(table, themes.assign_themes(table, n_themes=3))
+    assert ("sunspots", None, 8) in tuples(trend, "theme", "fiscal_year", "mentions")
+
+
 def test_sample_themes_are_finer_than_the_categories(spark, data_root):
     rows = learning.risk_themes(spark, f"{data_root}/sf0.01").collect()
     assert len({row.theme_id for row in rows}) > 3 * len(RISK_CATEGORIES)

@@ -18,12 +18,15 @@ def test_pages_come_back_as_written(compress):
     assert read_simple_pdf(content + b" \r\n") == ["\n".join(lines) or None for lines in pages]
 
 
-def test_string_syntax_and_text_operators():
+@pytest.mark.parametrize("piece_bytes", [1, 7, 1000])
+def test_string_syntax_and_text_operators(piece_bytes, monkeypatch):
+    monkeypatch.setattr("docfacts.sources.pdf.PIECE_BYTES", piece_bytes)
     drawing = (
         b"(a (nested) \\101\\0601\\t\\q\\\nb) Tj % (comment) Tj\n"
         b"/Span << /Alt (not shown) >> BDC [(ker) -20 (ned)] TJ <48 69> ' 1 2 (x\r\ny) \""
     )
-    assert read_simple_pdf(build_pdf(drawing)) == ["a (nested) A01\tqb\nkerned\nHi\nx\ny"]
+    for compress in (False, True):
+        assert read_simple_pdf(build_pdf(drawing, compress=compress)) == ["a (nested) A01\tqb\nkerned\nHi\nx\ny"]
 
 
 # These files are damaged on purpose.

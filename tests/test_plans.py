@@ -5,16 +5,19 @@ import re
 import pytest
 
 from docfacts.operators.analyses import risk_evolution
+from docfacts.operators.answers import read_classified_pages
 from docfacts.operators.batches import requested_urls
+from docfacts.operators.crawl import current_versions
 from docfacts.plans.database import MENTIONS
 from docfacts.plans.ingestion import RuleExtraction
+from docfacts.plans.knowledge_base import read_fetches
 from docfacts.presets.ai_risk import AI_RISK_RULES
 from docfacts.queries import analyses, audits, knowledge, records
 from docfacts.sources.inputs import read_input, read_spread
 from docfacts.sources.pdf import read_simple_pdf
 from docfacts.sources.stores import TableStore
 from docfacts.sources.tables import Table
-from tests.support import physical_plan
+from tests.support import configured, physical_plan
 
 
 def test_the_distribution_reads_two_columns(spark, odd_dir):
@@ -64,3 +67,39 @@ def test_a_table_with_enough_files_is_not_spread(spark, odd_dir, tmp_path):
     rows = read_input(spark, odd_dir, "ai_risks")
     rows.repartition(spark.sparkContext.defaultParallelism).write.parquet(f"{tmp_path}/ai_risks.parquet")
     assert "Exchange" not in physical_plan(read_spread(spark, str(tmp_path), "ai_risks"))
+
+
+def test_a_few_urls_read_content_only_from_the_files_that_hold_them(spark, at_scale, tmp_path):
+    store = spark.range(0, 4000, 1, 40).selectExpr("md5(string(id)) AS file_url", "binary(string(id)) AS content")
+    store.write.parquet(str(tmp_path / "store"))
+    urls = spark.range(95, 105).selectExpr("md5(string(id)) AS file_url")
+    table = TableStore(spark.read.parquet(str(tmp_path / "store")))
+    assert sorted(int(row.content) for row in table.fetch(urls).collect()) == list(range(95, 105))
+    scan = table._pruned(urls)._jdf.queryExecution().sparkPlan().collectLeaves().head()
+    assert scan.selectedPartitions().totalNumberOfFiles() == 2
+
+
+@pytest.fixture
+def measured_broadcasts_only(spark):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        yield
+
+
+def exchanged_columns(rows):
+    """The names of the columns that cross any exchange of the plan."""
+    pending, names = [rows._jdf.queryExecution().executedPlan()], set()
+    while pending:
+        node = pending.pop()
+        names.update(node.schema().fieldNames() if "Exchange" in node.nodeName() else ())
+        pending += (node.children().apply(i) for i in range(node.children().size()))
+    return names
+
+
+def test_pages_are_chosen_and_html_is_parsed_where_they_lie(spark, odd_dir, measured_broadcasts_only):
+    files, answers, fetches = (
+        read_input(spark, odd_dir, name) for name in ("filing_files", "classify_results", "crawled_pages")
+    )
+    pages = exchanged_columns(read_classified_pages(files, answers, read_simple_pdf))
+    assert "file_url" in pages and not pages & {"content", "pages", "texts"}
+    articles = read_fetches(fetches, current_versions(fetches))
+    assert "html" not in exchanged_columns(articles) and physical_plan(articles).count("html:string") == 1

@@ -1,18 +1,18 @@
 """The language-model jobs, with scripted models. All prompts and replies are made up for the tests."""
 
 import json
+import re
 
-from docfacts.operators import extraction, prompting
+from pyspark import TaskContext
+
+from docfacts.operators import prompting
 from docfacts.operators.lexicons import PageClass
-from docfacts.operators.outcomes import succeeded
-from docfacts.operators.pages import parse_documents, select_pages
+from docfacts.operators.pages import parse_documents
 from docfacts.operators.plugins import Model
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.ingestion import ModelExtraction, ingest_files
-from docfacts.presets.ai_risk import AI_RISK_RULES
-from docfacts.presets.keyword_model import KEYWORD_MODEL
-from docfacts.queries import knowledge_sql, learning
-from docfacts.queries.common import read_text_documents
+from docfacts.queries import learning
+from docfacts.sources.tables import Table
 from tests.support import bag, frame, run_duckdb, tuples
 
 
@@ -22,6 +22,10 @@ def test_classes_are_offered_by_description_and_replies_are_checked(spark):
         "listed": '[{"page_classes": []}]',
         "chatty": "It is about apples, I think.",
         "scalar": "42",
+        "introduced": 'Here it is:\n```\n{"page_classes": ["a"]}\n```\nAnything else?',
+        "error": '{"error": "rate limit"}',
+        "misnamed": '{"classes": ["a"]}',
+        "mistyped": '{"page_classes": "a"}',
     }
 
     def reply(prompt):
@@ -34,8 +38,12 @@ def test_classes_are_offered_by_description_and_replies_are_checked(spark):
     outcomes = prompting.classify_with_model(pages, classes, Model.of(reply))
     assert bag(outcomes, "file_url", "page_classes", "reason") == [
         ("chatty", None, "unparseable"),
+        ("error", None, "off_schema"),
         ("fenced", ["a", "b"], None),
+        ("introduced", ["a"], None),
         ("listed", [], None),
+        ("misnamed", None, "off_schema"),
+        ("mistyped", None, "off_schema"),
         ("raises", None, "model_failed"),
         ("scalar", None, "unparseable"),
     ]
@@ -46,12 +54,19 @@ def test_long_documents_are_read_whole_in_several_prompts(spark):
     pages = [" ".join(sentences[:90]), "A (A); Form 10-K; Filed d; FY2025\nWe invest in AI.", *sentences[90:]]
     contents = [("long", "\f".join(pages).encode()), ("bad", None)]
     files = frame(spark, "file_url STRING, content BINARY", contents)
-    calls, answer = spark.sparkContext.accumulator(0), KEYWORD_MODEL.load("cpu")
+    calls = spark.sparkContext.accumulator(0)
 
     def reply(prompt):
         calls.add(1)
-        assert len(prompt.partition("<document>\n")[2].removesuffix("\n</document>")) <= 400
-        return answer([prompt])[0]
+        text = prompt.partition("<document>\n")[2].removesuffix("\n</document>")
+        assert len(text) <= 400
+        mentions = [
+            {"risk_description": sentence, "citation": f"p. {number}"}
+            for number, page in re.findall(r"\[Page (\d+)\]([^\[]*)", text)
+            for sentence in re.findall(r"AI risk number \d+\.", page)
+        ]
+        facts = {"ticker": "A" if "(A)" in text else None, "ai_investment_mentioned": "invest" in text}
+        return json.dumps({"ai_risk_mentions": mentions, "num_ai_risk_mentions": len(mentions), **facts})
 
     outcomes = prompting.extract_filings_with_model(parse_documents(files), Model.of(reply), max_chars=400)
     bad, record = sorted(outcomes.collect(), key=lambda row: row.file_url)
@@ -62,14 +77,6 @@ def test_long_documents_are_read_whole_in_several_prompts(spark):
     assert 7 <= calls.value <= 12
 
 
-def test_a_model_that_knows_the_rules_gives_the_records_of_the_rules(spark, data_root):
-    documents = read_text_documents(spark, f"{data_root}/sf0.01")
-    risk_pages = select_pages(documents, lambda text: AI_RISK_RULES.in_classes(text, "risk_factors"))
-    asked = prompting.extract_filings_with_model(risk_pages, KEYWORD_MODEL)
-    expected = bag(succeeded(extraction.extract_filings(documents, AI_RISK_RULES)))
-    assert expected and bag(succeeded(asked)) == expected
-
-
 def test_the_model_sees_only_the_classified_pages_and_fills_both_tables(spark, odd_dir):
     def reply(prompt):
         markers = [line for line in prompt.split("\n") if line.startswith("[Page")]
@@ -91,31 +98,37 @@ def test_a_model_picks_the_pages_and_then_reads_them(spark, tmp_path):
         assert "garbled" not in text
         if "- wanted: About pears." in instruction:
             return json.dumps({"page_classes": ["wanted"] if "pears" in text else []})
+        if "busy" in text:
+            return '{"error": "rate limit"}'
         return json.dumps({"company_name": " ".join(text.split()[:-1]), "ai_risk_mentions": [{}]})
 
-    contents = {"a": b"plums\fpears", "b": b"plums", "c": b"pears\fgarbled", "d": None}
+    contents = {"a": b"plums\fpears", "b": b"plums", "c": b"pears\fgarbled", "d": None, "e": b"busy pears"}
     database = FilingsDatabase.create(spark, str(tmp_path))
     extract = ModelExtraction(Model.of(reply), PageClass("wanted", "About pears."))
     ingest_files(database, frame(spark, "file_url STRING, content BINARY", contents.items()), extract)
     assert tuples(database.mentions.read(), "file_url", "company_name") == [("a", "[Page 2] pears")]
     failures = bag(database.quarantine.read(), "file_url", "reason")
-    assert failures == [("c", "model_failed"), ("d", "no_content")]
-    assert calls.value == 6
+    assert failures == [("c", "model_failed"), ("d", "no_content"), ("e", "off_schema")]
+    assert tuples(database.skipped.read(), "file_url", "reason") == [("b", "no_risk_page")]
+    assert calls.value == 8
+
 
+def test_the_prompts_of_one_long_filing_reach_several_tasks(spark):
+    def reply(prompt):
+        return json.dumps({"ai_risk_mentions": [{"citation": TaskContext.get().partitionId()}]})
+
+    files = frame(spark, "file_url STRING, content BINARY", [("long", b"A sentence. " * 2000)])
+    [record] = prompting.extract_filings_with_model(parse_documents(files), Model.of(reply), 400).collect()
+    assert len({mention.citation for mention in record.ai_risk_mentions}) >= 4
+
+
+def test_classifying_offers_every_class_and_quarantines_unreadable_files(spark, data_root, tmp_path, monkeypatch):
+    def reply(prompt):
+        return json.dumps({"page_classes": re.findall(r"(?m)^- (\w+): ", prompt.partition("<document>")[0])})
 
-def test_birth_dates_in_prose_agree_with_the_fact_tables(spark, data_root):
+    monkeypatch.setattr(learning, "new_folder", lambda *_: str(tmp_path))
     data_dir = f"{data_root}/sf0.01"
-    stated = dict(tuples(run_duckdb(knowledge_sql.LIVE_FACTS, data_dir), "url", "birth_date"))
-    read = tuples(learning.model_extract_facts(spark, data_dir), "url", "birth_date")
-    assert len(read) > 0.9 * len(stated)
-    assert sum(stated[url] == born for url, born in read) > 0.95 * len(read)
-
-
-def test_the_stand_in_classifies_and_ingests_the_sample(spark, data_root):
-    classified = learning.model_classify_pages(spark, f"{data_root}/sf0.001")
-    assert ("risk_factors",) in tuples(classified, "page_class")
-    stored = learning.model_ingest_documents(spark, f"{data_root}/sf0.001")
-    counts = tuples(stored, "num_ai_risk_mentions", "stored_mentions")
-    assert counts and all(reported == written for reported, written in counts)
-    with_risk_pages = classified.where("page_class = 'risk_factors'")
-    assert set(tuples(stored, "file_url")) <= set(tuples(with_risk_pages, "file_url"))
+    classified = learning.model_classify_pages(spark, data_dir, Model.of(reply))
+    assert set(tuples(classified, "page_class")) == set(tuples(run_duckdb("FROM page_class_specs", data_dir), "page_class"))
+    reasons = set(tuples(Table(spark, str(tmp_path), "quarantine").read(), "reason"))
+    assert reasons >= {("no_content",), ("not_utf8",)}

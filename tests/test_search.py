@@ -62,19 +62,51 @@ def test_blocks_and_batches_do_not_change_the_hits(spark, odd_dir, monkeypatch,
     assert_same_table(hits, run_duckdb(getattr(knowledge_sql, name.upper()), odd_dir))
 
 
-def test_asking_the_knowledge_base_finds_the_nearest_chunks(spark, data_root):
+def stored_chunks(data_dir):
+    """The chunks of all live pages, with their facts, numbered in order of URL and index."""
+    statement = f"""
+        SELECT row_number() OVER (ORDER BY url, chunk_index) - 1 AS passage_id, url, chunk_index, subject_name,
+               birth_date, chunk_text AS passage_text, string_split(url, '/')[4] AS page_type
+        FROM ({knowledge_sql.LIVE_FACTS}) JOIN ({knowledge_sql.ARTICLE_CHUNKS}) USING (fetch_id) ORDER BY 1
+    """
+    return run_duckdb(statement, data_dir)
+
+
+def test_asking_the_knowledge_base_gives_the_best_keyword_hits_with_their_facts(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    chunks = stored_chunks(data_dir)
+    described = tuples(chunks, "url", "subject_name", "birth_date", "chunk_index", "passage_text")
+    by_words = tuples(run_duckdb(knowledge_sql.KEYWORD_SEARCH, data_dir, kb_passages=chunks))
+    hits = {hit[:-1] for hit in tuples(knowledge.ask_knowledge_base(spark, data_dir))}
+    assert hits >= {(question, rank, *described[chunk]) for question, rank, chunk, _ in by_words if rank <= 5}
+    assert len(hits) == 5 * read_input(spark, data_dir, "kb_questions").count()
+
+
+def test_hybrid_search_filters_ranks_and_fuses(spark, data_root):
     data_dir, embed = f"{data_root}/sf0.01", hashing_embedder().load("cpu")
-    columns = ("url", "subject_name", "birth_date", "chunk_index", "chunk_text")
-    stored = f"FROM ({knowledge_sql.LIVE_FACTS}) JOIN ({knowledge_sql.ARTICLE_CHUNKS}) USING (fetch_id)"
-    chunks = tuples(run_duckdb(stored, data_dir), *columns)
-    vectors = embed([chunk[-1] for chunk in chunks])
-    hits = knowledge.ask_knowledge_base(spark, data_dir).orderBy("hit_rank").collect()
-    for question_id, question, *_ in tuples(read_input(spark, data_dir, "kb_questions")):
+    chunks = stored_chunks(data_dir)
+    numbers = {key: number for number, key in enumerate(tuples(chunks, "url", "chunk_index"))}
+    vectors, types = embed(chunks["passage_text"].to_pylist()), chunks["page_type"].to_numpy()
+    born = np.array([day.year if day else np.nan for day in chunks["birth_date"].to_pylist()])
+    by_words = sorted(tuples(run_duckdb(knowledge_sql.KEYWORD_SEARCH, data_dir, kb_passages=chunks)))
+    found, are_good = knowledge.hybrid_knowledge_search(spark, data_dir).collect(), []
+
+    for key, question, page_type, first, last, _ in tuples(read_input(spark, data_dir, "kb_questions")):
+        hits = {numbers[hit.url, hit.chunk_index]: hit for hit in found if hit.question_id == key}
+        words, near, fused = (
+            [number for _, number in sorted((hit[rank], number) for number, hit in hits.items() if hit[rank])]
+            for rank in ("keyword_rank", "vector_rank", "hit_rank")
+        )
+        eligible = (types == page_type) | (page_type is None)
+        eligible &= (first is None or born >= first) & (last is None or born <= last)
         cosines = vectors @ embed([question])[0]
-        answer = [hit for hit in hits if hit.question_id == question_id]
-        best = pytest.approx(sorted(cosines, reverse=True)[:5], abs=1e-6)
-        assert [hit.similarity for hit in answer] == best
-        assert [cosines[chunks.index(hit[2:-1])] for hit in answer] == best
+        assert all(eligible[n] and abs(hit.similarity - cosines[n]) < 1e-6 for n, hit in hits.items())
+        unfiltered = [chunk for other, _, chunk, _ in by_words if other == key and eligible[chunk]]
+        assert words[: len(unfiltered)] == unfiltered and len(near) == min(10, eligible.sum())
+        are_good += [cosines[n] >= np.sort(cosines[eligible])[-len(near)] - 1e-6 for n in near]
+        scores = {n: round(sum(1 / (61 + own.index(n)) for own in (words, near) if n in own), 9) for n in hits}
+        assert fused == sorted(hits, key=lambda n: (-scores[n], n))
+    assert np.mean(are_good) >= 0.95
 
 
 def test_the_index_finds_nearly_all_exact_hits(spark, data_root, odd_dir):

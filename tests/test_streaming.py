@@ -1,6 +1,7 @@
 """Streams with batches chosen by hand, and failures in the middle of a batch."""
 
 import itertools
+import os
 from unittest.mock import patch
 
 import pytest
@@ -83,6 +84,30 @@ def test_files_that_land_in_a_folder(spark, tmp_path, location, progress):
         assert bag(database.mentions.read(), "source_file") == [("a.txt",), ("b.txt",), ("b.txt",)]
 
 
+def test_old_hidden_and_empty_files_of_a_watched_folder_are_accounted_for(spark, tmp_path, location, progress):
+    database, landing = FilingsDatabase.create(spark, location), tmp_path / "landing zone"
+    (landing / ".sub").mkdir(parents=True)
+    for names in (["new.txt"], ["old.txt", "_x.txt", ".sub/y.txt", "empty.txt", "_SUCCESS"], []):
+        for name in names:
+            (landing / name).write_text("" if name == "empty.txt" else "AI risk")
+        if "old.txt" in names:
+            os.utime(landing / "old.txt", (1e9, 1e9))
+        loaders.ingest_arrivals(watch_folder(spark, str(landing)), database, EXTRACT, progress).awaitTermination()
+    assert bag(database.filings.read(), "source_file") == [("new.txt",), ("old.txt",)]
+    reasons = [(".sub/y.txt", "hidden_name"), ("_x.txt", "hidden_name"), ("empty.txt", "empty_file")]
+    assert bag(database.quarantine.read(), "file_url", "reason") == [(f"file:{landing}/{n}", r) for n, r in reasons]
+
+
+def test_an_old_file_that_lands_late_in_an_inbox_is_read(spark, tmp_path, location, progress):
+    database, inbox = FilingsDatabase.create(spark, location), Inbox(spark, tmp_path, "filing_files")
+    for url in ("new", "old"):
+        stream = inbox.deliver((url, at(0), None, b"AI risk"))
+        for path in inbox.folder.rglob("*") if url == "old" else []:
+            os.utime(path, (1e9, 1e9))
+        loaders.ingest_arrivals(stream, database, EXTRACT, progress).awaitTermination()
+    assert bag(database.filings.read(), "file_url") == [("new",), ("old",)]
+
+
 def test_a_stream_compacts_its_tables_and_survives_a_crash_while_it_does(
     spark, tmp_path, location, progress, monkeypatch
 ):

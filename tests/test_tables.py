@@ -1,11 +1,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import json
+
 import pytest
 from pyspark.sql import functions as F
 
 from docfacts.sources import scratch
-from docfacts.sources.json_records import json_array, read_json_records, write_json_records
+from docfacts.sources.json_records import print_json_array, read_json_records, write_json_records
 from docfacts.sources.tables import Table, TableNotFoundError, TableSpec
 from docfacts.sources.warehouse import configured_warehouse
 from tests.support import bag, frame
@@ -96,10 +98,11 @@ def test_json_records_keep_nulls_and_odd_text(spark, tmp_path, rows):
     assert bag(read_json_records(spark, str(tmp_path / "out"), SPEC.schema)) == bag(values)
 
 
-def test_a_json_array_is_whole_or_refused(rows):
-    assert json_array(rows(("a", None))) == '[{"key":"a","value":null}]'
-    with pytest.raises(ValueError):
-        json_array(rows(("a", 1), ("b", 2)), max_rows=1)
+def test_a_json_array_is_printed_whole(spark, rows, capsys):
+    print_json_array(rows(("a", None)))
+    assert capsys.readouterr().out == '[{"key":"a","value":null}]\n'
+    print_json_array(spark.range(25_000))
+    assert json.loads(capsys.readouterr().out) == [{"id": n} for n in range(25_000)]
 
 
 def test_a_warehouse_load_can_be_repeated(spark, rows):
