@@ -102,4 +102,5 @@ def test_pages_are_chosen_and_html_is_parsed_where_they_lie(spark, odd_dir, meas
     pages = exchanged_columns(read_classified_pages(files, answers, read_simple_pdf))
     assert "file_url" in pages and not pages & {"content", "pages", "texts"}
     articles = read_fetches(fetches, current_versions(fetches))
-    assert "html" not in exchanged_columns(articles) and physical_plan(articles).count("html:string") == 1
+    assert physical_plan(articles).count("html:string") == 1
+    assert "html" not in exchanged_columns(articles)
