@@ -4,6 +4,7 @@ Plain Parquet has neither transactions nor ``MERGE``, so every write becomes a n
 
     <database>/<table>/_table.json                    schema and layout
     <database>/<table>/load=0000000007-append-<run>/  one Spark write; counts once it has _SUCCESS
+    <database>/<table>/_begun/7/                      tells an open table that its listing is out of date
 
 No file is ever changed or removed. An interrupted write is therefore invisible, a DataFrame keeps
 showing the table as it was when read, and a write that repeats a ``run_id`` is skipped. A table
@@ -84,6 +85,7 @@ class Table:
         self.schema = StructType.fromJson(definition["schema"])
         self.merge_key: list[str] = definition["merge_key"]
         self.sort_by: list[str] = definition["sort_by"]
+        self._listed: list[Load] = []
 
     @classmethod
     def create(cls, spark: SparkSession, database: str, spec: TableSpec) -> "Table":
@@ -114,7 +116,7 @@ class Table:
 
         The last write of data is never among them, since a replay of its run has to find it.
         """
-        attempts, needed = self._attempts(), self.loads()
+        attempts, needed = self._list(), self.loads()
         newest = needed[-1].number if needed else 0
         writes = (load for load in reversed(attempts) if not load.run_id.startswith(_COMPACTION))
         needed += islice(filter(self._completed, writes), 1)
@@ -174,6 +176,15 @@ class Table:
             self.compact()
 
     def _attempts(self) -> list[Load]:
+        """All writes, complete or not. The folder is listed again only after a foreign or failed one."""
+        if not self._listed or files.exists(self.spark, self._mark(self._listed[-1].number + 1)):
+            self._listed = self._list()
+        return self._listed
+
+    def _mark(self, number: int) -> str:
+        return f"{self.path}/_begun/{number}"
+
+    def _list(self) -> list[Load]:
         names = map(_LOAD_FOLDER.fullmatch, files.list_names(self.spark, self.path))
         return [Load(int(n[1]), n[2], n[3], f"{self.path}/{n[0]}") for n in names if n]
 
@@ -196,10 +207,13 @@ class Table:
             raise ValueError(f"run id {run_id!r} cannot be part of a folder name")
         if earlier := self.find_load(run_id):
             return earlier
-        number = max((load.number for load in self._attempts()), default=0) + 1
+        attempts = self._attempts()
+        number = attempts[-1].number + 1 if attempts else 1
         load = Load(number, mode, run_id, f"{self.path}/load={number:010d}-{mode}-{run_id}")
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.sort_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        files.make_folder(self.spark, self._mark(number))
         writer.parquet(load.path)
+        self._listed = [*attempts, load]
         return load

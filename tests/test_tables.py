@@ -1,12 +1,12 @@
+import json
 from pathlib import Path
 from types import SimpleNamespace
-
-import json
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from docfacts.sources import scratch
+from docfacts.sources import files, scratch
 from docfacts.sources.json_records import print_json_array, read_json_records, write_json_records
 from docfacts.sources.tables import Table, TableNotFoundError, TableSpec
 from docfacts.sources.warehouse import configured_warehouse
@@ -49,6 +49,23 @@ def test_a_repeated_run_id_writes_once(table, rows):
         table.append(rows(), "../elsewhere")
 
 
+def test_a_writer_does_not_list_its_earlier_writes(table, rows):
+    table.append(rows(("a", 0)))
+    with patch.object(files, "list_names", wraps=files.list_names) as list_names:
+        table.rewrite(rows(("a", 1)))
+        table.append(rows(("b", 2)))
+        assert bag(table.read()) == bag(rows(("a", 1), ("b", 2)))
+    assert not list_names.called
+
+
+def test_writers_that_take_turns_see_each_other(spark, tmp_path, table, rows):
+    other = Table(spark, str(tmp_path / "a database"), SPEC.name)
+    loads = [writer.append(rows(("a", n)), f"run-{n}") for n, writer in enumerate([table, other] * 2)]
+    assert [load.number for load in loads] == [1, 2, 3, 4]
+    assert table.append(rows(("a", 9)), "run-3") == loads[3]
+    assert table.loads() == other.loads() == loads
+
+
 def test_merges_replace_delete_and_insert(table, rows):
     table.append(rows(("a", 1), ("a", 1), ("b", 2), ("c", 3), (None, 4)))
     before = table.read()
