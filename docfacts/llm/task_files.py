@@ -4,7 +4,6 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -38,4 +37,4 @@ def new_file(address: str) -> Iterator[pa.NativeFile]:
 
 
 def _resolve(address: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(address.replace("s3a://", "s3://", 1), safe=":/@"))
+    return FileSystem.from_uri(files.arrow_uri(address))
