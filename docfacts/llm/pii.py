@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from docfacts.functions.binding import built_once, let, literal, with_computed
 from docfacts.llm.corpus import whole_text
 from docfacts.llm.pii_labelers import DETECTORS, LABELERS, SHAPES, Detector, shapes
+from docfacts.sources.scratch import stored
 
 _CONTEXT_CHARS = 40
 
@@ -37,7 +38,10 @@ class SpanModel:
 
 def fit_span_model(docs: DataFrame) -> SpanModel:
     """Learn from all proposed spans of all texts, without labels. An empty corpus gives the prior."""
-    proposals = docs.select(whole_text().alias("text")).select(F.inline(_proposals()))
+    return _fit(docs.select(F.inline(_proposals())))
+
+
+def _fit(proposals: DataFrame) -> SpanModel:
     patterns = sorted(proposals.groupBy("detector", "features").count().collect())
     detectors = np.array([row["detector"] for row in patterns], int)
     features = np.array([row["features"] for row in patterns], float).reshape(-1, len(LABELERS) + len(SHAPES))
@@ -76,6 +80,22 @@ def find_spans(docs: DataFrame, model: SpanModel, output: str = "spans") -> Data
     a half, and is left out if it lies within another. A null or empty text has no spans. Every row,
     repeated or not, is searched on its own, and other columns stay as they are.
     """
+    return _judge(with_computed(docs, output, _proposals()), model, output)
+
+
+def learn_spans(docs: DataFrame, output: str = "spans", keep_text: bool = True) -> DataFrame:
+    """The result of ``find_spans`` with a model fitted to the same rows, for one search of the texts.
+
+    The rows are stored as Parquet with their proposals, from which the model learns and which it then
+    judges. Without ``keep_text``, the text is left out of that table and of the result.
+    """
+    proposed = with_computed(docs, output, _proposals())
+    proposed = stored(proposed if keep_text else proposed.drop("text"), "proposals")
+    return _judge(proposed, _fit(proposed.select(F.inline(output))), output)
+
+
+def _judge(proposed: DataFrame, model: SpanModel, output: str) -> DataFrame:
+    """Replace the proposals in the column ``output`` by the spans that stay."""
     kinds = literal([detector.kind for detector in DETECTORS], "array<string>")
     biases, weights = literal(model.biases, "array<double>"), literal(model.weights, "array<double>")
 
@@ -97,8 +117,7 @@ def find_spans(docs: DataFrame, model: SpanModel, output: str = "spans") -> Data
         return F.filter(output, lambda span, i: span["is_base"] | (span["end"] > _previous(reached, i)))
 
     accepted = F.filter(F.transform(output, scored), lambda span: span["is_base"] | (span["probability"] > 0.5))
-    found = with_computed(docs, output, _proposals())
-    found = with_computed(found, output, F.sort_array(accepted))
+    found = with_computed(proposed, output, F.sort_array(accepted))
     kept = let(_running(F.col(output)["end"], F.greatest), outermost)
     return with_computed(found, output, F.transform(kept, lambda span: span.dropFields("shortness")))
 
@@ -120,10 +139,13 @@ def redacted(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) > 0, changed).otherwise(text)
 
 
-def redact_documents(docs: DataFrame, model: SpanModel) -> DataFrame:
-    """The same rows and columns, with all personal data in ``text`` redacted. A null text stays null."""
+def redact_documents(docs: DataFrame, model: SpanModel | None = None) -> DataFrame:
+    """The same rows and columns, with all personal data in ``text`` redacted. A null text stays null.
+
+    Without a ``model``, one is learned from these rows, as by ``learn_spans``.
+    """
     unused_name = "spans".ljust(max(map(len, docs.columns)) + 1, "_")
-    found = find_spans(docs, model, unused_name)
+    found = find_spans(docs, model, unused_name) if model else learn_spans(docs, unused_name)
     return found.withColumn("text", redacted(F.col("text"), F.col(unused_name))).drop(unused_name)
 
 

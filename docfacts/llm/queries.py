@@ -89,8 +89,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    docs = read_documents(spark, data_dir)
-    return pii.find_spans(docs, pii.fit_span_model(docs)).select(
+    docs = read_documents(spark, data_dir).select("doc_id", "text")
+    return pii.learn_spans(docs, keep_text=False).select(
         "doc_id",
         *(count(detector.kind) for detector in DETECTORS if detector.is_base),
         F.sha2(listed(F.filter("spans", lambda span: span["is_base"])), 256).alias("base_sha256"),
