@@ -7,13 +7,14 @@ that it does not accept are merged exactly: the lexicon decides the speed, never
 """
 
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark import SparkFiles
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docfacts.llm.batches import ID_TYPE, cut, flat, joined, map_slices, offsets_of, per_worker, slices
@@ -81,9 +82,34 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, lexicon_path: str) -> DataFrame
     file names. A null text counts as empty and has no ids. Special strings in a text give their
     ids. Every row, repeated or not, is encoded on its own, and other columns stay as they are.
     """
-    docs.sparkSession.sparkContext.addFile(lexicon_path)
+    to_ids = _encoder(docs.sparkSession, vocabulary, lexicon_path)
+    return docs.withColumn("ids", map_slices(whole_text(), to_ids, "binary"))
+
+
+def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
+    """Add or replace ``decoded``, the text of the packed ``ids`` with special tokens spelled out.
+
+    Null ids give an empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
+    """
+    return encoded.withColumn("decoded", map_slices(F.coalesce("ids", F.lit(b"")), _decoder(vocabulary), "string"))
+
+
+def round_trip(docs: DataFrame, vocabulary: ByteBpe, lexicon_path: str) -> DataFrame:
+    """The result of ``encode`` and then ``decode``, from one Python worker per task instead of two."""
+    to_ids, to_text = _encoder(docs.sparkSession, vocabulary, lexicon_path), _decoder(vocabulary)
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = to_ids(texts)
+        return pa.StructArray.from_arrays([ids, to_text(ids)], ["ids", "decoded"])
+
+    paired = docs.withColumn("ids", map_slices(whole_text(), there_and_back, "ids binary, decoded string"))
+    return paired.withColumns({name: paired["ids"][name] for name in ("ids", "decoded")})
+
+
+def _encoder(spark: SparkSession, vocabulary: ByteBpe, lexicon_path: str) -> Callable[[pa.Array], pa.Array]:
+    spark.sparkContext.addFile(lexicon_path)
     name = os.path.basename(lexicon_path)
-    loaded = per_worker(docs.sparkSession, lambda: (vocabulary, Transducer.open(SparkFiles.get(name))))
+    loaded = per_worker(spark, lambda: (vocabulary, Transducer.open(SparkFiles.get(name))))
 
     def to_ids(texts: pa.Array) -> pa.Array:
         bpe, lexicon = loaded()
@@ -94,14 +120,10 @@ def encode(docs: DataFrame, vocabulary: ByteBpe, lexicon_path: str) -> DataFrame
         place = np.where(accepted, accepted.cumsum(), len(known) + (~accepted).cumsum()) - 1
         return joined(ids.take(place[coded.indices.to_numpy()]), bounds)
 
-    return docs.withColumn("ids", map_slices(whole_text(), to_ids, "binary"))
-
+    return to_ids
 
-def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
-    """Add or replace ``decoded``, the text of the packed ``ids`` with special tokens spelled out.
 
-    Null ids give an empty text, unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
-    """
+def _decoder(vocabulary: ByteBpe) -> Callable[[pa.Array], pa.Array]:
     spellings = pa.array([*vocabulary.tokens, b""], pa.large_binary())
 
     def to_text(packed: pa.Array) -> pa.Array:
@@ -110,7 +132,7 @@ def decode(encoded: DataFrame, vocabulary: ByteBpe) -> DataFrame:
         texts = joined(spellings.take(ids), offsets // ID_TYPE.itemsize).to_pylist()
         return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
-    return encoded.withColumn("decoded", map_slices(F.coalesce("ids", F.lit(b"")), to_text, "string"))
+    return to_text
 
 
 @dataclass(frozen=True)

@@ -63,8 +63,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document through a lexicon of the corpus, decode it again, and digest both."""
     docs, vocabulary = read_documents(spark, data_dir), load_byte_bpe(tokenizer_file(BYTE_TOKENIZER))
-    encoded = lexicon.encode(docs, vocabulary, lexicon.compile_lexicon(docs, vocabulary))
-    return lexicon.decode(encoded.select("doc_id", "ids"), vocabulary).select(
+    return lexicon.round_trip(docs, vocabulary, lexicon.compile_lexicon(docs, vocabulary)).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -95,9 +95,11 @@ def test_the_lexicon_holds_the_most_frequent_words(spark, vocabulary, tmp_path):
 def test_encoding_and_decoding_odd_rows(spark, vocabulary, max_words):
     rows = [*ODD_ROWS, *enumerate(fuzzed_texts(300), 100)]
     docs = with_clashing_columns(documents(spark, rows))
-    encoded = lexicon.encode(docs, vocabulary, lexicon.compile_lexicon(docs, vocabulary, max_words))
+    path = lexicon.compile_lexicon(docs, vocabulary, max_words)
+    encoded = lexicon.encode(docs, vocabulary, path)
     expected = [(key, packed(library_ids(BYTE_TOKENIZER, text)), text or "", "clash") for key, text in rows]
-    assert bag(lexicon.decode(encoded, vocabulary), "doc_id", "ids", "decoded", "row") == bag(expected)
+    for decoded in (lexicon.decode(encoded, vocabulary), lexicon.round_trip(docs, vocabulary, path)):
+        assert bag(decoded, "doc_id", "ids", "decoded", "row") == bag(expected)
     assert "Exchange" not in physical_plan(encoded)
 
 
