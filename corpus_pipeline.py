@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from docfacts.llm.corpus import read_documents
 from docfacts.llm.host_quality import drop_poor_documents
 from docfacts.llm.near_duplicates import drop_near_duplicates
-from docfacts.llm.pii import fit_span_model, redact_documents
+from docfacts.llm.pii import redact_documents
 from docfacts.llm.queries import packing_plan
 from docfacts.sources.scratch import stored
 
@@ -26,7 +26,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by its kind, and bring ``n_chars`` up to date. No document is dropped."""
-    cleaned = redact_documents(docs, fit_span_model(docs))
+    cleaned = redact_documents(docs)
     return cleaned.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else cleaned
 
 
