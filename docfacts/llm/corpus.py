@@ -36,9 +36,18 @@ def byte_chunks(data: Column, size: int) -> Column:
     return let(data, chunks)
 
 
-def without_documents(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is not in ``rejected``. Rows that share an id, or have none, go together."""
+def without_documents(docs: DataFrame, rejected: DataFrame, identity: Column | str = "doc_id") -> DataFrame:
+    """The rows whose ``identity`` is no ``doc_id`` of ``rejected``. Rows that share one, or have none, go together."""
+    return _matched(docs, rejected, identity, "left_anti")
+
+
+def only_documents(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows that ``without_documents`` leaves out."""
+    return _matched(docs, chosen, "doc_id", "left_semi")
+
+
+def _matched(docs: DataFrame, listed: DataFrame, identity: Column | str, how: str) -> DataFrame:
     # As a field of a struct, a null id equals a null id.
     key = F.struct("doc_id").alias("key")
-    rows = docs.select(key, F.struct("*").alias("row"))
-    return lookup_in_place(rows, rejected.select(key).distinct(), ["key"], "left_anti").select("row.*")
+    rows = docs.select(identity, F.struct("*")).toDF("doc_id", "row").select(key, "row")
+    return lookup_in_place(rows, listed.select(key).distinct(), ["key"], how).select("row.*")

@@ -70,8 +70,13 @@ def judge_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origi
 
 
 def drop_poor_documents(docs: DataFrame, rules: QualityRules = QualityRules(), origin: str = "source") -> DataFrame:
-    """The rows, with all their columns, of the documents that ``judge_documents`` keeps."""
-    return without_documents(docs, judge_documents(docs, rules, origin).where(~F.col("kept")))
+    """The rows, with all their columns, that ``judge_documents`` keeps.
+
+    Each row follows its own verdict, even if it has no id or shares one with a rejected row.
+    """
+    identity = F.struct("doc_id", F.xxhash64(whole_text(), origin).alias("content"))
+    identified = docs.select(identity, "text", origin).toDF("doc_id", "text", "source")
+    return without_documents(docs, judge_documents(identified, rules).where(~F.col("kept")), identity)
 
 
 def judge_hosts(measured: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:

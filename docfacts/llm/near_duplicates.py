@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docfacts.llm.batches import map_rows
-from docfacts.llm.corpus import whole_text, without_documents
+from docfacts.llm.corpus import only_documents, whole_text, without_documents
 from docfacts.llm.minhash import MinHash, Outline, parity_bitmap
 from docfacts.operators.graph import connected_components
 from docfacts.operators.joins import having_keys, lookup_join
@@ -69,8 +69,17 @@ def group_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash(), block_d
 
 
 def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows, with all their columns, of the first document of each group."""
-    return without_documents(docs, group_near_duplicates(docs, minhash).where(~F.col("kept")))
+    """The rows, with all their columns, of the first document of each group.
+
+    Of rows with the same text and the same id, or none, any one stays.
+    """
+    kept = F.col("kept")
+    verdicts = group_near_duplicates(docs, minhash).groupBy("doc_id", "kept").count()
+    set_aside = stored(verdicts.where(~kept | (F.col("count") > 1)), "copies")
+    single, repeated = without_documents(docs, set_aside), set_aside.where(kept)
+    if repeated.isEmpty():
+        return single
+    return single.union(only_documents(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
 def _sketch(texts: DataFrame, minhash: MinHash) -> DataFrame:

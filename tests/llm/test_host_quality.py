@@ -69,3 +69,9 @@ def test_dropping_keeps_columns_and_repeated_rows(spark):
     assert bag(drop_poor_documents(docs)) == bag(tuples(docs)[:3])
     assert drop_poor_documents(docs).columns == docs.columns
     assert drop_poor_documents(frame(spark, SCHEMA, [])).isEmpty()
+
+
+def test_a_clean_row_stays_when_a_poor_one_has_its_id(spark, at_scale):
+    clean = [(1, prose(1), "a"), (None, prose(2), "a"), (None, prose(3), None)]
+    poor = [(1, "buy now", "a"), (None, None, "a"), (None, "spam " * 100, None)]
+    assert bag(drop_poor_documents(frame(spark, SCHEMA, clean + poor))) == bag(clean)

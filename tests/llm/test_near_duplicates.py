@@ -80,10 +80,16 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(documents(spark, [*rows, (9, "twice"), (9, "twice"), (10, "Twice")]))
     components = [(5, -3), (-3, -3), (4, 4), (7, 7), (8, 8), (None, None), (9, 9), (9, 9), (10, 9)]
     assert bag(group_near_duplicates(docs), "doc_id", "component_id") == bag(components)
-    assert bag(drop_near_duplicates(docs)) == bag([row for row in tuples(docs) if row[0] not in (5, 10)])
+    assert bag(drop_near_duplicates(docs)) == bag([row for row in set(tuples(docs)) if row[0] not in (5, 10)])
     assert group_near_duplicates(documents(spark, [])).isEmpty()
 
 
+def test_a_repeated_row_stays_once(spark):
+    distinct = [(1, prose(1)), (1, prose(2)), (None, prose(3)), (None, prose(4)), (3, None)]
+    docs = documents(spark, [*distinct * 3, (2, prose(1)), (4, prose(5))])
+    assert bag(drop_near_duplicates(docs)) == bag([*distinct, (4, prose(5))])
+
+
 def test_the_job_equals_brute_force(spark, data_root):
     rows = tuples(pq.read_table(f"{data_root}/sf0.01/documents.parquet"), "doc_id", "text")
     assert bag(queries.near_duplicates(spark, f"{data_root}/sf0.01")) == bag(brute_force(rows, 2))
