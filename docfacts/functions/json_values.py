@@ -23,6 +23,11 @@ from docfacts.functions.binding import built_once, let, with_computed
 # Options for reading back JSON that this library wrote: damage is an error, a long string is not.
 STRICT_READING = {"mode": "FAILFAST", "maxStringLen": str(2**31 - 1)}
 
+# The variant parser refuses longer strings. The slower JSON reader takes them, and these options
+# make it as strict.
+_MAX_VARIANT_STRING = 20_000_000
+_LONG_READING = {"maxStringLen": str(2**31 - 1), "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # Variant types whose text stands in for a string.
 _TEXT_LIKE = ["STRING", "BOOLEAN", "BIGINT"]
 
@@ -54,13 +59,15 @@ def _parsed(source: str) -> Column:
     seal = F.xxhash64(source).cast("string")
     marked = F.regexp_replace(source, _UP_TO_LONG_NUMBER, f'$1"{_NUMBER_MARK}$2"')
     text = F.when(F.col(source).rlike("[0-9]{19}"), marked).otherwise(F.col(source))
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")))
+    wrapped = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    is_long = F.octet_length(source) > _MAX_VARIANT_STRING
+    if_long = F.when(is_long, F.from_json(wrapped, "array<variant>", _LONG_READING))
 
     def unwrap(pair: Column) -> Column:
         sealed = (F.size(pair) == 2) & (F.get(pair, 1).try_cast("string") == seal)
         return F.when(sealed, F.get(pair, 0))
 
-    return let(array_items(wrapped), unwrap)
+    return let(if_long.otherwise(array_items(F.try_parse_json(wrapped))), unwrap)
 
 
 def array_items(value: Column) -> Column:

@@ -1,7 +1,9 @@
-"""Numbers in model replies, made up for the tests, that are too long for a double or a decimal."""
+"""Numbers and strings in model replies, made up for the tests, that are too long for the usual parser."""
+
+from pyspark.sql import functions as F
 
 from docfacts.operators.records import normalize_payloads, parse_records
-from tests.support import frame, tuples
+from tests.support import bag, frame, tuples
 
 
 def results(spark, payloads):
@@ -21,3 +23,12 @@ def test_long_numbers_keep_their_value_and_make_nothing_valid(spark):
     valid, invalid = f'{{"a":[-1,{long},{long}.5]}}', [f"{{{long}: 1}}", f"[0{long}]", f"[{long}.]", f"{long} {long}"]
     found = tuples(normalize_payloads(results(spark, [valid, *invalid])), "outcome", "record_json")
     assert found == [("object", valid)] + [("unparseable", None)] * len(invalid)
+
+
+def test_very_long_strings_are_read_whole_and_as_strictly(spark):
+    forms = ['{"ticker":"A","ticker":"@"}', '{"ticker":"@"} done', "{'ticker':'@'}", '{"ticker":"@","a":NaN}']
+    payload = F.replace(F.col("structured_data")[0], F.lit("@"), F.repeat("filler", 21_000_000))
+    rows = results(spark, forms).repartition(len(forms)).withColumn("filler", F.explode(F.array(F.lit("x"))))
+    parsed = parse_records(rows.select(F.array(payload).alias("structured_data")))
+    found = parsed.select(F.length("ticker").alias("n_chars"), "reason")
+    assert bag(found) == bag([(21_000_000, None)] + [(None, "unparseable")] * 3)
