@@ -120,30 +120,28 @@ def ask_model(
         .when(json_values.object_fields(record).isNull(), _failure(UNPARSEABLE, "output"))
         .when(is_blank, _failure(OFF_SCHEMA, "output"))
     )
-    answer = F.struct("part", "record")
-    # A key has one answer per prompt, so its list is far shorter than the text it came from.
-    gathered = replies.groupBy(*keys).agg(
-        F.sort_array(F.collect_list(answer))["record"].alias("records"),
-        F.min(failure).alias("failure"),
-    )
-    complete = F.col("failure").isNull()
-    fields = (F.when(complete, _merged(F.col("records")[f.name], f)).alias(f.name) for f in schema)
-    return gathered.select(*keys, *fields, "failure.*")
+    merged = (_merged(f).alias(f.name) for f in schema)
+    gathered = replies.groupBy(*keys).agg(*merged, F.min(failure).alias("_failure"))
+    complete = F.col("_failure").isNull()
+    fields = (F.when(complete, F.col(f"`{name}`")).alias(name) for name in schema.names)
+    return gathered.select(*keys, *fields, "_failure.*")
 
 
 def _failure(reason: str, detail: str) -> Column:
     return F.struct(F.lit(reason).alias("reason"), F.col(detail).alias("detail"))
 
 
-def _merged(answers: Column, declared: StructField) -> Column:
-    given = F.array_compact(answers)
+def _merged(declared: StructField) -> Column:
+    """The aggregate of one field of the ``record`` of every part. Only the items of lists are gathered."""
+    value = F.col("record")[declared.name]
     if isinstance(declared.dataType, ArrayType):
-        return F.flatten(given)
+        given = F.when(F.size(value) > 0, F.struct("part", value.alias("items")))
+        return F.flatten(F.sort_array(F.collect_list(given))["items"])
     if isinstance(declared.dataType, BooleanType):
-        return F.array_max(given)
+        return F.max(value)
     if declared.metadata.get("additive"):
-        return F.when(F.size(given) > 0, F.aggregate(given, F.lit(0).cast(declared.dataType), F.try_add))
-    return F.get(given, 0)
+        return F.try_sum(value).try_cast(declared.dataType)
+    return F.min_by(value, F.when(value.isNotNull(), F.col("part")))
 
 
 def _text_parts(rows: DataFrame, keys: list[str], text: str, max_chars: int) -> DataFrame:

@@ -12,8 +12,9 @@ from docfacts.operators.plugins import Model
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.ingestion import ModelExtraction, ingest_files
 from docfacts.queries import learning
+from docfacts.schemas import FILING
 from docfacts.sources.tables import Table
-from tests.support import bag, frame, run_duckdb, tuples
+from tests.support import bag, frame, physical_plan, run_duckdb, tuples
 
 
 def test_classes_are_offered_by_description_and_replies_are_checked(spark):
@@ -132,3 +133,22 @@ def test_classifying_offers_every_class_and_quarantines_unreadable_files(spark,
     assert set(tuples(classified, "page_class")) == set(tuples(run_duckdb("FROM page_class_specs", data_dir), "page_class"))
     reasons = set(tuples(Table(spark, str(tmp_path), "quarantine").read(), "reason"))
     assert reasons >= {("no_content",), ("not_utf8",)}
+
+
+def test_replies_are_merged_field_by_field_in_order_of_their_parts(spark):
+    replies = [
+        ("a", 2, {"ticker": "LATE", "ai_risk_mentions": [{"citation": "2"}], "num_ai_risk_mentions": 1}),
+        ("a", 0, {"ai_risk_mentions": [{"citation": "0"}], "ai_risk_mentioned": False}),
+        ("a", 1, {"ticker": "SOON", "ai_risk_mentions": [], "ai_risk_mentioned": True, "num_ai_risk_mentions": 2}),
+        *[("b", part, {"num_ai_risk_mentions": 2**31 - 1}) for part in range(2)],
+        *[("c", 0, {"ticker": "C"}), ("c", 1, {"error": "rate limit"})],
+    ]
+    parts = frame(spark, "url STRING, part INT, text STRING", [(*key, json.dumps(said)) for *key, said in replies])
+    merged = prompting.ask_model(parts, ["url"], "", FILING, Model.of(lambda prompt: prompt.split("\n")[-2]))
+    shown = "url", "ticker", "ai_risk_mentions.citation", "ai_risk_mentioned", "num_ai_risk_mentions", "reason"
+    assert bag(merged.select(*shown)) == [
+        ("a", "SOON", ["0", "2"], True, 3, None),
+        ("b", None, [], None, None, None),
+        ("c", None, None, None, None, "off_schema"),
+    ]
+    assert "collect_list" not in physical_plan(merged.drop("ai_risk_mentions"))
