@@ -67,7 +67,7 @@ def classifier_agreement(pages: DataFrame, classifications: DataFrame, rules: Ru
     # Both sides are reduced to one entry per class before they meet; page text is not shuffled.
     by_rules = rules.memberships(F.col("page_text"))
     by_service = F.array(*map(class_page_numbers, names))
-    judged = pages.select("file_url", "page_number", by_rules.alias("rules"))
+    judged = rules.prepare(pages, F.array("page_text")).select("file_url", "page_number", by_rules.alias("rules"))
     listed = latest_classifications(classifications).select(
         "file_url", by_service.cast("array<array<int>>").alias("listed")
     )

@@ -8,8 +8,7 @@ from pyspark.sql.types import StructType
 
 from docfacts.functions.binding import built_once, with_computed
 from docfacts.functions.text import null_if_empty, sentences
-from docfacts.operators.lexicons import Rules
-from docfacts.operators.pages import select_pages
+from docfacts.operators.lexicons import Rules, select_class_pages
 from docfacts.operators.plugins import Model, apply_model
 from docfacts.schemas import FILING, HEADER_FIELDS, RISK_PAGE_CLASS
 
@@ -62,7 +61,7 @@ def extract_headers(documents: DataFrame, rules: Rules, context_pages: Sequence[
 
 def _with_header(documents: DataFrame, rules: Rules, context_pages: Sequence[int]) -> DataFrame:
     """Add ``risk_pages`` and ``header``; drop the readable documents without a risk page."""
-    read = with_computed(documents, "risk_pages", _risk_pages(rules))
+    read = with_computed(rules.prepare(documents, F.col("pages.page_text")), "risk_pages", _risk_pages(rules))
     read = read.where(F.col("reason").isNotNull() | (F.size("risk_pages") > 0))
     return with_computed(read, "header", _first_header(tuple(context_pages)))
 
@@ -162,7 +161,7 @@ def extract_custom(
     The result has ``file_url``, the fields of ``schema``, ``reason`` and ``detail``. An extractor
     that raises fails only that document; one that returns ``None`` drops it.
     """
-    selected = select_pages(documents, lambda text: rules.in_classes(text, *page_classes))
+    selected = select_class_pages(documents, rules, *page_classes)
     extracted = apply_model(selected, F.col("pages"), Model.of(extractor), schema)
     reason = F.coalesce("reason", F.when(F.col("error").isNotNull(), EXTRACTOR_FAILED))
     return extracted.where(reason.isNotNull() | F.col("output").isNotNull()).select(

@@ -1,6 +1,7 @@
 """The caller's page classes and word lists, as constants in a few Spark expressions.
 
 The size of a plan's expressions, and the work for each term found, do not depend on their number.
+Word lists that are too long to be constants stay in their table and are joined, with the same results.
 """
 
 from collections.abc import Collection, Iterable
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 
 from docfacts.functions.binding import hashed_lookup, let, literal
 from docfacts.functions.terms import find_terms, implied_values
+from docfacts.operators.pages import select_pages
+from docfacts.operators.term_index import TermIndex, contained_terms
+
+# The most terms that are read from a table into the plan.
+MAX_INLINE_TERMS = 50_000
 
 
 @dataclass(frozen=True)
@@ -38,12 +44,18 @@ class Rules:
     classes: tuple[PageClass, ...]
     terms: tuple[Term, ...]
 
-    @classmethod
-    def from_tables(cls, class_specs: DataFrame, terms: DataFrame) -> "Rules":
+    @staticmethod
+    def from_tables(class_specs: DataFrame, terms: DataFrame) -> "Rules":
         """Read classes, and terms ``(term_id, lexicon, term, label)``; lower ids take precedence."""
-        rows = sorted(terms.collect(), key=lambda row: row.term_id)
-        ordered = tuple(Term(row.lexicon, row.term, row.label) for row in rows)
-        return cls(read_page_classes(class_specs), ordered)
+        classes, rows = read_page_classes(class_specs), terms.take(MAX_INLINE_TERMS + 1)
+        if len(rows) > MAX_INLINE_TERMS:
+            return JoinedRules(classes, (), TermIndex(terms))
+        rows.sort(key=lambda row: row.term_id)
+        return Rules(classes, tuple(Term(row.lexicon, row.term, row.label) for row in rows))
+
+    def prepare(self, rows: DataFrame, texts: Column) -> DataFrame:
+        """The rows, ready for the methods below to search the list ``texts``, or sentences of them."""
+        return rows
 
     def scan(self, text: Column, lexicons: Collection[str | None]) -> Column:
         """The terms of these lexicons that the text contains. The methods below take it as ``found``."""
@@ -68,19 +80,23 @@ class Rules:
         needed = dict.fromkeys(lexicon for each in classes for lexicon in each.lexicons)
         numbers = {lexicon: number for number, lexicon in enumerate(needed)}
         demands = literal([[numbers[name] for name in each.lexicons] for each in classes], "array<array<int>>")
-        owners = ((term.text, numbers[term.lexicon]) for term in self.terms if term.lexicon in numbers)
 
         def satisfied(present: Column) -> Column:
             return F.transform(
                 demands, lambda own: (F.size(own) > 0) & F.forall(own, lambda n: F.array_contains(present, n))
             )
 
-        return let(self._values(self.scan(text, numbers), owners), satisfied)
+        return let(self._lexicons_in(text, numbers), satisfied)
 
     def in_classes(self, text: Column, *names: str) -> Column:
         """Whether the text belongs to any of the classes with these names."""
         return F.array_contains(self.memberships(text, names), True)
 
+    def _lexicons_in(self, text: Column, numbers: dict[str | None, int]) -> Column:
+        """The numbers of those lexicons of which the text has a term."""
+        owners = ((term.text, numbers[term.lexicon]) for term in self.terms if term.lexicon in numbers)
+        return self._values(self.scan(text, numbers), owners)
+
     def _values(self, found: Column, values: Iterable[tuple[str, int]]) -> Column:
         """The values of those ``(term, value)`` pairs whose term was found."""
         table = implied_values(values, (term.text for term in self.terms))
@@ -88,18 +104,49 @@ class Rules:
         return F.flatten(each)
 
 
+@dataclass(frozen=True)
+class JoinedRules(Rules):
+    """Rules whose terms are all in an ``index``. ``prepare`` gives each row those that it may contain."""
+
+    index: TermIndex
+
+    def prepare(self, rows: DataFrame, texts: Column) -> DataFrame:
+        return self.index.with_candidates(rows, texts)
+
+    def scan(self, text: Column, lexicons: Collection[str | None]) -> Column:
+        return F.filter(contained_terms(text), lambda term: term["lexicon"].isin(*lexicons))
+
+    def has_term(self, found: Column, lexicon: str | None) -> Column:
+        return F.exists(found, lambda term: term["lexicon"].eqNullSafe(lexicon))
+
+    def label(self, found: Column, lexicon: str) -> Column:
+        return F.array_min(F.filter(found, lambda term: term["lexicon"] == lexicon))["label"]
+
+    def _lexicons_in(self, text: Column, numbers: dict[str | None, int]) -> Column:
+        named = {lexicon: number for lexicon, number in numbers.items() if lexicon is not None}
+        each = F.transform(contained_terms(text), lambda term: hashed_lookup(named, term["lexicon"], "int"))
+        return F.array_compact(each)
+
+
 def read_page_classes(class_specs: DataFrame) -> tuple[PageClass, ...]:
     """The rows ``(page_class, description, lexicons)`` as page classes, by name."""
     rows = sorted(class_specs.collect(), key=lambda row: row.page_class)
     return tuple(PageClass(row.page_class, row.description, tuple(row.lexicons)) for row in rows)
 
 
+def select_class_pages(documents: DataFrame, rules: Rules, *names: str) -> DataFrame:
+    """Like ``select_pages``, for the pages that belong to any of the classes with these names."""
+    prepared = rules.prepare(documents, F.col("pages.page_text"))
+    return select_pages(prepared, lambda text: rules.in_classes(text, *names)).select(*documents.columns)
+
+
 def classify_pages(pages: DataFrame, rules: Rules) -> DataFrame:
     """One row ``(file_url, page_number, page_class)`` per page and class that it satisfies."""
     names = literal([each.name for each in rules.classes], "array<string>")
     verdicts = F.posexplode(rules.memberships(F.col("page_text"))).alias("position", "is_member")
     return (
-        pages.select("file_url", "page_number", verdicts)
+        rules.prepare(pages, F.array("page_text"))
+        .select("file_url", "page_number", verdicts)
         .where("is_member")
         .select("file_url", "page_number", F.get(names, F.col("position")).alias("page_class"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from docfacts.functions.formats import is_pdf
 from docfacts.operators import answers, batches, extraction, lexicons, plugins
 from docfacts.operators.outcomes import succeeded
-from docfacts.operators.pages import page_rows, parse_documents, select_pages
+from docfacts.operators.pages import page_rows, parse_documents
 from docfacts.operators.records import mention_rows
 from docfacts.plans.quarantine import QUARANTINE, keep_successes, screen_requests
 from docfacts.plans.scans import recognize_scans
@@ -76,7 +76,7 @@ def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_class_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that the word lists take for AI risk factors, with their text."""
     rules, documents = read_rules(spark, data_dir), read_text_documents(spark, data_dir)
-    return page_rows(select_pages(documents, lambda text: rules.in_classes(text, RISK_PAGE_CLASS)))
+    return page_rows(lexicons.select_class_pages(documents, rules, RISK_PAGE_CLASS))
 
 
 def page_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
