@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from docfacts.operators import lexicons
-from docfacts.queries import audits, documents, loading
+from docfacts.queries import audits, documents, loading, streams
 from tests.support import bag, frame, input_table
 from tests.test_jobs_against_sql import assert_agree, run_both
 
@@ -69,3 +69,7 @@ def test_word_list_jobs_agree_with_sql_on_odd_rows(spark, odd_dir, always_joined
 def test_word_list_jobs_agree_with_sql_on_the_sample(spark, data_root, always_joined):
     jobs = [documents.classify_pages, documents.extract_filings, documents.extract_mentions]
     assert_all_agree(spark, jobs, f"{data_root}/sf0.01")
+
+
+def test_a_stream_joins_each_of_its_batches(spark, odd_dir, always_joined):
+    assert_all_agree(spark, [streams.stream_file_arrivals], odd_dir)
