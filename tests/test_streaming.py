@@ -2,15 +2,18 @@
 
 import itertools
 import os
+from pathlib import Path
 from unittest.mock import patch
 
 import pytest
+from pyspark import SparkFiles
 from pyspark.errors import StreamingQueryException
 
 from docfacts.plans.database import VERSIONED_FILINGS, FilingsDatabase
 from docfacts.plans.ingestion import RuleExtraction
 from docfacts.plans.knowledge_base import KnowledgeBase
 from docfacts.presets.ai_risk import AI_RISK_RULES
+from docfacts.session import STATE_ON_DISK
 from docfacts.sources import tables
 from docfacts.sources.inputs import INPUT_SCHEMAS
 from docfacts.sources.stores import TableStore, watch_folder
@@ -189,6 +192,33 @@ def test_a_late_request_corrects_its_hour(spark, tmp_path, location, progress):
     ]
 
 
+def test_request_load_keeps_state_on_disk_in_a_session_not_set_up_for_it(spark, tmp_path, location, progress):
+    session = spark.newSession()
+    for key in STATE_ON_DISK:
+        session.conf.unset(key)
+    inbox = Inbox(session, tmp_path, "ingest_requests")
+    for number in (2, 3):
+        stream = inbox.deliver(request(1, ["a"], 10), request(number, ["a", "b"], 20))
+        summaries.track_request_load(stream, location, progress).awaitTermination()
+    assert bag(Table(session, location, "request_load").read()) == [(at(0), "http", 3, 5, 2)]
+    state_files = {path.suffix for path in Path(progress, "state").rglob("*")}
+    assert ".changelog" in state_files and ".delta" not in state_files
+    assert not STATE_ON_DISK.keys() & session.conf.getAll.keys()
+
+
+def test_a_small_request_state_takes_little_disk(spark, tmp_path, location, progress):
+    local_folder, manifests = Path(SparkFiles.getRootDirectory()).parent, "StateStoreId*/*/MANIFEST-*"
+    earlier = set(local_folder.glob(manifests))
+    stream = Inbox(spark, tmp_path, "ingest_requests").deliver(request(1, ["a"], 10))
+    query = summaries.track_request_load(stream, location, progress, every="1 second")
+    try:
+        query.processAllAvailable()
+        taken = [path.stat().st_blocks * 512 for path in set(local_folder.glob(manifests)) - earlier]
+    finally:
+        query.stop()
+    assert taken and max(taken) < 2**20
+
+
 def test_waits_open_and_close_in_any_order(spark, tmp_path, location, progress):
     monitor = StallMonitor(spark, location)
     classified, extracted = (Inbox(spark, tmp_path, f"{n}_results") for n in ("classify", "extraction"))
