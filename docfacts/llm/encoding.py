@@ -15,13 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from docfacts.llm.batches import ID_TYPE, SLICE_BYTES, cut, flat, joined, map_slices, offsets_of, per_worker
+from docfacts.llm.batches import (
+    ID_TYPE,
+    SLICE_BYTES,
+    cut,
+    flat,
+    joined,
+    map_slices,
+    offsets_of,
+    per_worker,
+    release_freed_memory,
+)
 from docfacts.llm.corpus import whole_text
 
 CACHE_BYTES = 48 * 2**20
 
 _OFFSET_BYTES = 16
 _WORDS_PER_CALL = 512
+_CACHE_CHUNKS = 64
 
 # Steps of a tokenizer under which a text may be cut between a word and the separator after it.
 _LOCAL_NORMALIZERS = [
@@ -80,29 +91,44 @@ class WordEncoder:
             self._separators = _separators()
             self._divider = next((token for token in parsed["added_tokens"] if not token["normalized"]), None)
         self._capacity = capacity
-        self._words = self._ids = pa.array([], pa.large_binary())
+        self._words = self._ids = pa.chunked_array([], pa.large_binary())
         self._uses = np.zeros(0, np.int64)
 
     def encode(self, texts: pa.Array) -> pa.Array:
-        """The packed ids of each text."""
+        """The packed ids of each text. Each step gives its working memory back before the next begins."""
+        words, occurrences, text_bounds = self._split(texts)
+        release_freed_memory()
+        ids = self._look_up(words, np.bincount(occurrences, minlength=len(words)))
+        ids = joined(ids.take(occurrences), text_bounds)
+        release_freed_memory()
+        self._trim_cache()
+        release_freed_memory()
+        return ids
+
+    def _split(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+        """The distinct words, the number of each word in reading order, and the texts' bounds in that order."""
         data, offsets = flat(texts)
         bounds = self._word_bounds(data, offsets)
         coded = cut(data, bounds).dictionary_encode()
-        words, occurrences = coded.dictionary, coded.indices.to_numpy()
+        return coded.dictionary, coded.indices.to_numpy(), np.searchsorted(bounds, offsets)
 
+    def _look_up(self, words: pa.Array, uses: np.ndarray) -> pa.Array:
+        """The ids of distinct words. New ones join the cache as a chunk, so that it is not copied."""
         # The cache is sought in the batch, whose hash table is far smaller, and not the other way round.
-        found = pc.index_in(self._words, words)
-        places = np.full(len(words), -1)
-        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        lots = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
-        ids = pa.concat_arrays([self._ids, *map(self._ask_library, lots)])
-
-        uses = np.pad(self._uses, (0, len(new)))
-        uses[places] += np.bincount(occurrences, minlength=len(words))
-        self._remember(pa.concat_arrays([self._words, new]), ids, uses)
-        return joined(ids.take(places).take(occurrences), np.searchsorted(bounds, offsets))
+        found = pc.index_in(self._words, words).combine_chunks()
+        cached, known = found.is_valid(), found.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(words)), known)
+        ids = self._ids.filter(cached).chunks
+        self._uses[np.flatnonzero(cached)] += uses[known]
+
+        if len(new := words.take(unknown)):
+            lots = (new[at : at + _WORDS_PER_CALL] for at in range(0, len(new), _WORDS_PER_CALL))
+            ids.append(pa.concat_arrays(map(self._ask_library, lots)))
+            self._words = pa.chunked_array([*self._words.chunks, new])
+            self._ids = pa.chunked_array([*self._ids.chunks, ids[-1]])
+            self._uses = np.concatenate([self._uses, uses[unknown]])
+        places = np.argsort(np.concatenate([known, unknown]))
+        return pa.chunked_array(ids, pa.large_binary()).combine_chunks().take(places)
 
     def _word_bounds(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where a text starts or ends, or a separator follows a character that it cannot join."""
@@ -129,14 +155,27 @@ class WordEncoder:
     def _encode(self, texts: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _remember(self, words: pa.Array, ids: pa.Array, uses: np.ndarray) -> None:
+    def _trim_cache(self) -> None:
         """Keep all that fits. A full cache is cut to the most used words that fill three quarters of it."""
-        if words.nbytes + ids.nbytes > self._capacity:
-            order = np.argsort(-uses, kind="stable")
-            sizes = np.diff(flat(words)[1] + flat(ids)[1]) + _OFFSET_BYTES
-            kept = np.sort(order[sizes[order].cumsum() <= 0.75 * self._capacity])
-            words, ids, uses = words.take(kept), ids.take(kept), uses[kept]
-        self._words, self._ids, self._uses = words, ids, uses
+        if self._words.nbytes + self._ids.nbytes > self._capacity:
+            kept = self._most_used(0.75 * self._capacity)
+            # One column at a time, so that the cache never exists twice.
+            self._uses = self._uses[kept]
+            self._words = self._words.filter(kept)
+            self._ids = self._ids.filter(kept)
+        if self._words.num_chunks > _CACHE_CHUNKS:
+            self._words = pa.chunked_array([self._words.combine_chunks()])
+            self._ids = pa.chunked_array([self._ids.combine_chunks()])
+
+    def _most_used(self, room: float) -> np.ndarray:
+        """For each cached word, whether it is among the most used ones that fit into ``room`` bytes."""
+        order = np.argsort(-self._uses, kind="stable")
+        sizes = np.full(len(order), _OFFSET_BYTES)
+        for column in (self._words, self._ids):
+            sizes += np.concatenate([np.diff(flat(chunk)[1]) for chunk in column.chunks])
+        kept = np.zeros(len(order), bool)
+        kept[order] = sizes[order].cumsum() <= room
+        return kept
 
 
 def _separators() -> dict[str, np.ndarray]:

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from docfacts.llm.batches import ID_TYPE
+from docfacts.llm.batches import ID_TYPE, SLICE_BYTES, bounded_batches
 from docfacts.llm.corpus import byte_chunks
 from docfacts.llm.encoding import with_token_ids
 from docfacts.sources.scratch import stored
@@ -54,7 +54,10 @@ def pack(
     """
     if fan_in < 2:
         raise ValueError("fan_in must be at least 2")
-    numbered = stored(pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row")), "pieces")
+    numbered = pieces.select(F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row"))
+    # Pieces are lazy, so this is where their texts are encoded.
+    with bounded_batches(pieces.sparkSession, 2 * SLICE_BYTES):
+        numbered = stored(numbered, "pieces")
     n_groups = width = max(1, math.ceil(numbered.count() / group_items))
     items = numbered.select(F.xxhash64("item"), "item", F.coalesce("row.length", F.lit(0)))
 

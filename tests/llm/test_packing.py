@@ -3,14 +3,17 @@ import random
 import zlib
 from collections import defaultdict
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from docfacts.llm import queries
 from docfacts.llm.encoding import tokenizer_file
 from docfacts.llm.packing import assemble_sequences, best_fit, cut_pieces, pack
 from docfacts.llm.queries import WORD_TOKENIZER
+from docfacts.session import configured
 from tests.llm.corpora import ODD_TEXTS, documents, library_ids, packed, prose, with_clashing_columns
 from tests.support import bag, frame, tuples
 
@@ -69,6 +72,24 @@ def test_odd_lengths_and_columns(spark):
         pack(lengths(spark, [11]), 10)
 
 
+def test_long_texts_reach_python_in_bounded_batches_when_they_are_packed(spark):
+    def batch_bytes(texts: pa.Array) -> pa.Array:
+        return pa.repeat(texts.nbytes, len(texts))
+
+    def largest_batch():
+        sizes = tuples(pack(pieces, 10), "batch_bytes")
+        assert len(sizes) == 300
+        return max(sizes)[0]
+
+    text = F.rpad(F.col("id").cast("string"), 100_000, "a")
+    pieces = spark.range(300, numPartitions=1).select(F.lit(1), F.arrow_udf(batch_bytes, "long")(text))
+    pieces, setting = pieces.toDF("length", "batch_bytes"), "spark.sql.execution.arrow.maxBytesPerBatch"
+    assert largest_batch() < 9 * 2**20
+    assert spark.conf.get(setting, None) is None
+    with configured(spark, {setting: "1m"}):
+        assert largest_batch() < 2 * 2**20
+
+
 def test_odd_documents_are_cut_packed_and_assembled(spark):
     rows = [*enumerate(ODD_TEXTS), (None, "no id"), *[(50, "a " * 63)] * 2, (51, "a " * 64), (52, prose(0, 20_000))]
     docs = with_clashing_columns(documents(spark, rows))

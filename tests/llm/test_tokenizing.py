@@ -53,6 +53,24 @@ def test_encoding_by_word_equals_encoding_whole_texts_while_words_are_evicted(na
         assert encoder.encode(pa.array(texts)).to_pylist() == [packed(library_ids(name, t)) for t in texts]
 
 
+def test_learning_a_word_does_not_copy_the_cache():
+    chance = random.Random(0)
+    words = ["".join(chance.choices("abcdefgh", k=60)) for _ in range(5000)]
+    encoder = WordEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text())
+    encoder.encode(pa.array(words))
+    pool, text = pa.default_memory_pool(), f"{words[7]} unheard"
+    before = pool.total_bytes_allocated()
+    assert encoder.encode(pa.array([text])).to_pylist() == [packed(library_ids(WORD_TOKENIZER, text))]
+    assert pool.total_bytes_allocated() - before < sum(map(len, words)) / 2
+
+
+@pytest.mark.parametrize("capacity", [0, 3000, 10**6])
+def test_encoding_stays_exact_over_many_small_batches(capacity):
+    encoder = WordEncoder(Path(tokenizer_file(WORD_TOKENIZER)).read_text(), capacity)
+    for text in TEXTS[:200] * 2:
+        assert encoder.encode(pa.array([text])).to_pylist() == [packed(library_ids(WORD_TOKENIZER, text))]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     definition = json.loads(Path(tokenizer_file(BYTE_TOKENIZER)).read_text())
     definition["pre_tokenizer"]["add_prefix_space"] = True
