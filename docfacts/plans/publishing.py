Publish a table of one write by copying its files

Symptom: publish_tables decoded and encoded every row of both tables at each publication, although after an import or a compaction the stored files already hold exactly the current rows.
Evidence: On 0.07 GB of input the four publishing scans read 1,866,240 of the job's 4,996,927 rows and took about a quarter of its CPU time.
Fix: A table that is one append or rewrite has its files copied into the draft, one task per file. Tables with merges or several writes, and stores that PyArrow cannot reach, are still written by Spark.
Effect: at 1 GB of input CPU 731 -> 687 s, shuffle 3.06 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 5.33 -> 2.85 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 2639 -> 2089 s, shuffle 18.73 -> 18.71 GB, spill 1.03 -> 0.21 GB, read 32.95 -> 17.52 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 1141 -> 1174 MB; with hot keys, at 1 GB of input CPU 647 -> 621 s, shuffle 3.08 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 5.35 -> 2.87 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.parallel import concurrently
 from docfacts.sources import files
+from docfacts.sources.copying import try_copy
 from docfacts.sources.tables import Table, new_run_id
 
 # Only a folder with this file is ever replaced.
@@ -20,6 +21,9 @@ def publish(database: FilingsDatabase, location: str) -> None:
     Both are written as drafts and then renamed into place, so no reader sees half of a write. The
     earlier publication stays below ``_earlier``, to roll back to. A folder that is no publication
     is refused.
+
+    A table that is a single write, as after compaction, has its files copied as they are. Any other
+    is read and written anew, which applies its merges and gathers its small files.
     """
     spark, run_id = database.spark, new_run_id()
     tables = database.filings, database.mentions
@@ -31,7 +35,10 @@ def publish(database: FilingsDatabase, location: str) -> None:
         return f"{location}/_drafts/{table.name}-{run_id}"
 
     def write_draft(table: Table) -> None:
-        table.read().write.parquet(draft_of(table))
+        if (stored := table.plain_files()) and try_copy(spark, stored, draft_of(table)):
+            files.write_text(spark, f"{draft_of(table)}/_SUCCESS", "")
+        else:
+            table.read().write.parquet(draft_of(table))
         files.write_text(spark, f"{draft_of(table)}/{_MARKER}", "")
 
     database.finish_interrupted()

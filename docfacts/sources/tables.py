@@ -140,6 +140,13 @@ class Table:
         """The rows that one write added."""
         return self._scan([load]).where(F.col(_RETIRES).isNull()).select(*self.schema.names)
 
+    def plain_files(self) -> list[str]:
+        """Files that hold exactly the present rows, if the table is one append or rewrite; else none."""
+        loads = self.loads()
+        if len(loads) != 1 or loads[0].mode == MERGE:
+            return []
+        return self.read_load(loads[0]).inputFiles()
+
     def append(self, rows: DataFrame, run_id: str | None = None) -> Load:
         """Add the rows, all of them or none."""
         return self._write(self._conform(rows), APPEND, run_id)

@@ -1,12 +1,18 @@
+from pathlib import Path
+from unittest.mock import patch
+
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from docfacts.plans import maintenance, results
+from docfacts.plans.database import FilingsDatabase
 from docfacts.plans.publishing import publish
 from docfacts.queries import loading
 from docfacts.queries.common import copied_database
+from docfacts.sources import copying, files
 from docfacts.sources.inputs import read_input
-from tests.support import assert_same_table, bag, run_duckdb
+from tests.support import assert_same_table, bag, frame, run_duckdb
 
 TOTALS = """
     SELECT file_url, fiscal_year, count(*) FILTER (is_filing) AS filing_rows,
@@ -17,6 +23,35 @@ TOTALS = """
     GROUP BY ALL
 """
 
+# Made up for the test: a repeated row, a row of nulls and a row of empty texts.
+ODD_ROWS = [
+    {"file_url": "a", "fiscal_year": "2025", "company_name": "é😀"},
+    {"file_url": "a", "fiscal_year": "2025", "company_name": "é😀"},
+    {},
+    {"file_url": "", "fiscal_year": ""},
+]
+
+
+@pytest.fixture
+def database(spark, tmp_path):
+    return FilingsDatabase.create(spark, str(tmp_path / "a data+base %41 #é"))
+
+
+def append_to_both(database, rows):
+    tables = database.filings, database.mentions
+    database.import_rows(*(frame(database.spark, table.schema, rows).repartition(2) for table in tables))
+
+
+def assert_published(database, location):
+    for table in (database.filings, database.mentions):
+        folder = location / table.name
+        assert_same_table(pq.read_table(folder), table.read().toArrow())
+        assert (folder / "_SUCCESS").exists()
+
+
+def contents(folder):
+    return {path.name: path.read_bytes() for path in Path(folder).glob("*.parquet")}
+
 
 def test_a_plain_reader_finds_the_current_rows_after_every_change(spark, odd_dir, tmp_path):
     database = copied_database(spark, odd_dir)
@@ -39,3 +74,51 @@ def test_a_folder_that_is_no_publication_is_left_alone(spark, odd_dir, tmp_path)
     with pytest.raises(FileExistsError):
         publish(copied_database(spark, odd_dir), str(tmp_path))
     assert [path.name for path in tmp_path.iterdir()] == ["ai_risks"]
+
+
+@pytest.mark.parametrize("rows", [ODD_ROWS, []])
+def test_a_table_of_one_write_is_published_without_writing_its_rows_again(database, tmp_path, rows):
+    location = tmp_path / "for read+ers %41 #é"
+    append_to_both(database, rows)
+    for change in (lambda: None, lambda: maintenance.remove_copies(database), lambda: None):
+        change()
+        with patch.object(DataFrameWriter, "parquet", side_effect=AssertionError("rows written again")):
+            publish(database, str(location))
+        assert_published(database, location)
+        for table in (database.filings, database.mentions):
+            assert contents(location / table.name) == contents(table.loads()[0].path)
+    assert not list((location / "_drafts").iterdir())
+
+
+def test_tables_of_no_or_several_writes_are_published_whole(database, tmp_path):
+    publish(database, str(tmp_path))
+    assert_published(database, tmp_path)
+    append_to_both(database, ODD_ROWS)
+    append_to_both(database, ODD_ROWS)
+    publish(database, str(tmp_path))
+    assert_published(database, tmp_path)
+
+
+def test_a_lone_merge_is_published_without_its_withdrawals(spark, database, tmp_path):
+    rows = frame(spark, database.filings.schema, ODD_ROWS)
+    Path(database.filings.append(rows).path, "_SUCCESS").unlink()
+    database.filings.merge(rows, rows)
+    publish(database, str(tmp_path))
+    assert_published(database, tmp_path)
+
+
+def test_a_file_that_tasks_cannot_reach_is_published_all_the_same(database, tmp_path):
+    append_to_both(database, ODD_ROWS)
+    arrow_uri = files.arrow_uri
+    with patch.object(files, "arrow_uri", lambda address: arrow_uri(address).replace("part-00000", "absent")):
+        publish(database, str(tmp_path))
+    assert_published(database, tmp_path)
+    assert contents(tmp_path / "ai_risks").keys().isdisjoint(contents(database.mentions.loads()[0].path))
+
+
+def test_a_store_that_only_spark_reaches_is_written_by_spark(database, tmp_path):
+    append_to_both(database, ODD_ROWS)
+    with patch.object(copying, "_SCHEMES", ()):
+        publish(database, str(tmp_path))
+    assert_published(database, tmp_path)
+    assert not list((tmp_path / "_drafts").iterdir())
